@@ -34,6 +34,7 @@ from shelfscope.session import broadcast_if_small, cut_lineage
 HAVERSINE = "haversine"
 PLANAR = "planar"
 KM_PER_DEGREE = math.pi * EARTH_RADIUS_KM / 180.0
+POLAR_MARGIN_DEG = 5.0
 
 
 def _distance(metric: str, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -61,36 +62,47 @@ def _candidate_keys(metric: str, d: float, ncols: int) -> tuple[Column, Column]:
     return F.floor(F.col("cx") / d).cast("long"), F.floor(F.col("cy") / d).cast("long")
 
 
-def _probe_cells(metric: str, r: float, d: float, ncols: int) -> tuple[Column, Column]:
-    """Arrays of cell keys, per axis, that cover the disc of radius r around (px, py)."""
+def _probe_cells(metric: str, r: float, d: float, ncols: int) -> tuple[Column, Column, Column]:
+    """Cell keys, per axis, covering the disc of radius r around (px, py), and a polar flag.
+
+    A probe whose disc comes within ``POLAR_MARGIN_DEG`` of a pole is *polar*: it is matched on
+    the latitude row alone, since near a pole a disc spans all longitudes. Every other probe
+    spans a short range of longitude columns, wrapped at 180 degrees.
+    """
     px, py = F.col("px"), F.col("py")
     if metric != HAVERSINE:
         return (
             F.sequence(F.floor((px - r) / d).cast("long"), F.floor((px + r) / d).cast("long")),
             F.sequence(F.floor((py - r) / d).cast("long"), F.floor((py + r) / d).cast("long")),
+            F.lit(False),
         )
     nrows = int(math.ceil(180.0 / d)) + 1
-    ang = r / EARTH_RADIUS_KM
-    if ang >= math.pi:
-        return F.sequence(F.lit(0).cast("long"), F.lit(nrows).cast("long")), F.sequence(
-            F.lit(0).cast("long"), F.lit(ncols - 1).cast("long")
-        )
+    ang = min(r / EARTH_RADIUS_KM, math.pi)
     r_deg = math.degrees(ang)
     lo_lat, hi_lat = px - r_deg, px + r_deg
     rows = F.sequence(
         F.greatest(F.floor((lo_lat + 90.0) / d), F.lit(0)).cast("long"),
         F.least(F.floor((hi_lat + 90.0) / d), F.lit(nrows)).cast("long"),
     )
+    polar = (hi_lat >= 90.0 - POLAR_MARGIN_DEG) | (lo_lat <= -90.0 + POLAR_MARGIN_DEG)
     # Widest longitude offset of a spherical cap of angular radius ang centred at latitude px.
-    near_pole = (hi_lat >= 90.0) | (lo_lat <= -90.0)
-    ratio = F.lit(math.sin(ang)) / F.cos(F.radians(px))
-    dlon = F.when(near_pole | (ratio >= 1.0), F.lit(180.0)).otherwise(F.degrees(F.asin(ratio)))
-    all_cols = F.sequence(F.lit(0).cast("long"), F.lit(ncols - 1).cast("long"))
+    dlon = F.degrees(F.asin(F.least(F.lit(math.sin(ang)) / F.cos(F.radians(px)), F.lit(1.0))))
     first = F.floor((py - dlon + 180.0) / d).cast("long")
     last = F.floor((py + dlon + 180.0) / d).cast("long")
-    some_cols = F.transform(F.sequence(first, last), lambda c: F.pmod(c, F.lit(ncols)))
-    cols = F.when((dlon >= 180.0) | (last - first + 1 >= ncols), all_cols).otherwise(F.array_distinct(some_cols))
-    return rows, cols
+    cols = F.when(polar, F.array().cast("array<bigint>")).otherwise(
+        F.array_distinct(F.transform(F.sequence(first, last), lambda c: F.pmod(c, F.lit(ncols))))
+    )
+    return rows, cols, polar
+
+
+def _gap_to_box(metric: str, box) -> Column:
+    """Distance from (px, py) to the nearest point of the candidates' bounding box (0 inside it)."""
+    cx = F.least(F.greatest(F.col("px"), F.lit(box["x0"])), F.lit(box["x1"]))
+    cy = F.least(F.greatest(F.col("py"), F.lit(box["y0"])), F.lit(box["y1"]))
+    if metric == HAVERSINE:
+        # Clamping is a close under-estimate on the sphere; shrink it so it stays a lower bound.
+        return haversine_km(F.col("px"), F.col("py"), cx, cy) * 0.5
+    return F.sqrt(F.pow(F.col("px") - cx, 2) + F.pow(F.col("py") - cy, 2))
 
 
 def knn(
@@ -102,7 +114,7 @@ def knn(
     probe_cols: tuple[str, str, str] = ("pid", "px", "py"),
     candidate_cols: tuple[str, str, str] = ("cid", "cx", "cy"),
     exclude_self: bool = False,
-    growth: float = 4.0,
+    growth: float = 8.0,
     materialize: Callable[[DataFrame], DataFrame] = cut_lineage,
     max_broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
@@ -128,6 +140,7 @@ def knn(
     stats = cands.agg(
         F.count(F.lit(1)).alias("n"), F.min("cx").alias("x0"), F.max("cx").alias("x1"), F.min("cy").alias("y0"),
         F.max("cy").alias("y1"),
+        F.percentile_approx("cx", [0.01, 0.99], 1000).alias("qx"), F.percentile_approx("cy", [0.01, 0.99], 1000).alias("qy"),
     ).first()
     pstats = points.agg(F.min("px").alias("x0"), F.max("px").alias("x1"), F.min("py").alias("y0"), F.max("py").alias("y1")).first()
     empty = probes.sparkSession.createDataFrame([], "pid long, rank int, cid long, distance double")
@@ -138,9 +151,7 @@ def knn(
 
     # Radius covering everything, and a first radius from the candidate density of the central
     # 98% box (far-off points would otherwise inflate the box and the first radius with it).
-    q = cands.agg(
-        F.percentile_approx("cx", [0.01, 0.99], 1000).alias("qx"), F.percentile_approx("cy", [0.01, 0.99], 1000).alias("qy")
-    ).first()
+    q = stats
     if metric == HAVERSINE:
         r_all = math.pi * EARTH_RADIUS_KM
         lat_mid = math.radians((q["qx"][0] + q["qx"][1]) / 2)
@@ -161,13 +172,19 @@ def knn(
     while True:
         last = r >= r_all
         d, ncols = _cells(metric, r)
-        rows, cols = _probe_cells(metric, r, d, ncols)
-        probe_cells = pending.select("px", "py", F.explode(rows).alias("kx"), cols.alias("_cols")).select(
-            "px", "py", "kx", F.explode("_cols").alias("ky")
-        )
+        rows, cols, polar = _probe_cells(metric, r, d, ncols)
         kx, ky = _candidate_keys(metric, d, ncols)
         cand_cells = cands.select("cid", "cx", "cy", kx.alias("kx"), ky.alias("ky"))
-        pairs = broadcast_if_small(probe_cells, max_broadcast_rows).join(cand_cells, ["kx", "ky"])
+        base = pending.select("px", "py", polar.alias("_polar"), F.explode(rows).alias("kx"), cols.alias("_cols"))
+        flat = base.where(~F.col("_polar")).select("px", "py", "kx", F.explode("_cols").alias("ky"))
+        pairs = broadcast_if_small(flat, max_broadcast_rows).join(cand_cells, ["kx", "ky"])
+        if metric == HAVERSINE:
+            polar_rows = base.where(F.col("_polar")).select("px", "py", "kx")
+            pairs = pairs.select("px", "py", "cid", "cx", "cy").unionByName(
+                broadcast_if_small(polar_rows, max_broadcast_rows).join(cand_cells.drop("ky"), ["kx"]).select(
+                    "px", "py", "cid", "cx", "cy"
+                )
+            )
         pairs = pairs.select("px", "py", "cid", _distance(metric, F.col("px"), F.col("py"), F.col("cx"), F.col("cy")).alias("distance"))
         if not last:
             pairs = pairs.where(F.col("distance") <= r)
@@ -179,10 +196,13 @@ def knn(
         settled_parts.append(done)
         if last:
             break
-        pending = materialize(pending.join(done.select("px", "py").distinct(), ["px", "py"], "left_anti"))
-        if pending.isEmpty():
+        # Both inputs are already written tables, so the pending set needs no lineage cut of its own.
+        pending = pending.join(done.select("px", "py"), ["px", "py"], "left_anti")
+        gap = pending.agg(F.min(_gap_to_box(metric, stats)).alias("g")).first()["g"]
+        if gap is None:
             break
-        r = min(r * growth, r_all)
+        # No candidate lies nearer than the gap to the candidates' box, so skip straight to it.
+        r = min(max(r * growth, gap * 1.000001), r_all)
 
     settled = settled_parts[0]
     for part in settled_parts[1:]:
