@@ -106,3 +106,25 @@ def create_tables(spark: SparkSession, root: str, schemas: dict[str, T.StructTyp
             spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
             created.append(name)
     return created
+
+
+def write_snapshot(df: DataFrame, path: str) -> None:
+    """Write the next version of a table to a new path; an existing path is never overwritten."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def append_new(df: DataFrame, path: str, key: str) -> int:
+    """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``; returns rows added.
+
+    Rerunning with the same rows adds nothing, so a retried or restarted load is idempotent.
+    """
+    spark = df.sparkSession
+    pending = df
+    if table_exists(spark, path):
+        pending = df.join(spark.read.parquet(path).select(key), key, "left_anti")
+    pending = pending.cache()
+    n = pending.count()
+    if n:
+        pending.write.mode("append").parquet(path)
+    pending.unpersist()
+    return n

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -59,6 +60,8 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "nan"
         return round(v, digits) + 0.0
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
