@@ -67,19 +67,31 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of_spark(df, digits: int = 6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+def _key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
 
 
-def rows_of_duck(con, sql: str, digits: int = 6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same_rows(df, con, sql: str, digits: int = 6):
-    """The Spark result equals the SQL result as a multiset of rows, doubles rounded."""
+def rows_of_spark(df, digits: int = 9):
+    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=_key)
+
+
+def rows_of_duck(con, sql: str, digits: int = 9):
+    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def assert_same_rows(df, con, sql: str, digits: int = 9):
+    """The Spark result equals the SQL result as a multiset of rows, doubles within 1e-6."""
     got = rows_of_spark(df, digits)
     want = rows_of_duck(con, sql, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    if got != want:
-        diff = [(g, w) for g, w in zip(got, want) if g != w][:5]
-        raise AssertionError(f"rows differ, first mismatches: {diff}")
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    if bad:
+        raise AssertionError(f"{len(bad)} rows differ, first mismatches: {bad[:5]}")
