@@ -123,3 +123,41 @@ SELECT DISTINCT st.user_id, st.outlet_id, st.distance_km, st.status, s.name
 FROM st JOIN s ON s.outlet_id = st.outlet_id
 WHERE st.status = 'alternative' AND (st.n_same = 0 OR s.category = st.fav_cat)
 """
+
+
+def interaction_double_taps(spark: SparkSession, root: str) -> DataFrame:
+    """Interaction-log rows that repeat the same tap within five seconds."""
+    from shelfscope.operators.activity import interaction_double_taps as taps
+
+    return taps(read_table(spark, root, "user_interactions"), 5)
+
+
+def outlet_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings per outlet: counts, raters, mean, five-star share and latest rating."""
+    from shelfscope.operators.activity import outlet_rating_summary as summary
+
+    return summary(read_table(spark, root, "outlet_ratings"), read_table(spark, root, "outlets"))
+
+
+INTERACTION_DOUBLE_TAPS_SQL = """
+WITH k AS (SELECT interaction_id, user_id, outlet_id, action, brand_id, timestamp, epoch_us(timestamp) / 1e6 AS t
+           FROM user_interactions WHERE user_id IS NOT NULL AND outlet_id IS NOT NULL AND timestamp IS NOT NULL),
+g AS (SELECT *, t - lag(t) OVER w AS gap FROM k
+      WINDOW w AS (PARTITION BY user_id, outlet_id, action, brand_id ORDER BY timestamp, interaction_id)),
+s AS (SELECT *, CASE WHEN gap IS NULL OR gap > 5 THEN 1 ELSE 0 END AS starts FROM g),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY user_id, outlet_id, action, brand_id ORDER BY timestamp, interaction_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM s),
+f AS (SELECT *, first(interaction_id) OVER w2 AS repeat_of, first(t) OVER w2 AS t0 FROM r
+      WINDOW w2 AS (PARTITION BY user_id, outlet_id, action, brand_id, run ORDER BY timestamp, interaction_id))
+SELECT interaction_id, repeat_of, t - t0 AS seconds_after FROM f WHERE starts = 0
+"""
+
+OUTLET_RATING_SUMMARY_SQL = """
+WITH p AS (SELECT outlet_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_raters, avg(rating) AS m,
+                  count(*) FILTER (WHERE rating = 5) AS fives, max(timestamp) AS last_rated
+           FROM outlet_ratings WHERE outlet_id IS NOT NULL GROUP BY 1)
+SELECT p.outlet_id, o.name, p.n_ratings::BIGINT AS n_ratings, p.n_raters::BIGINT AS n_raters,
+       round_even(m * 100, 0) / 100 AS mean_rating, round_even(100e0 * fives / n_ratings * 10, 0) / 10 AS pct_five_star,
+       p.last_rated
+FROM p LEFT JOIN outlets o ON o.outlet_id = p.outlet_id
+"""

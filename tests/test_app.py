@@ -16,6 +16,8 @@ PAIRS = [
     (A.explore_brand_outlets, A.EXPLORE_BRAND_OUTLETS_SQL),
     (A.normalize_outlet_type, A.NORMALIZE_OUTLET_TYPE_SQL),
     (A.consumer_recommendations, A.CONSUMER_RECOMMENDATIONS_SQL),
+    (A.interaction_double_taps, A.INTERACTION_DOUBLE_TAPS_SQL),
+    (A.outlet_rating_summary, A.OUTLET_RATING_SUMMARY_SQL),
 ]
 
 
@@ -66,3 +68,15 @@ def test_all_stocked_when_no_category_match(spark):
 def test_available_and_empty_outlet(spark):
     assert (10, "available", "Pepsi") in _recs(spark, [1, 2])
     assert (10, "none", None) in _recs(spark, [])
+
+
+def test_double_tap_runs(spark):
+    from shelfscope.operators.activity import interaction_double_taps
+
+    # Made-up taps: 1-2-3 form one run (gaps 3 s, 4 s), 4 comes 10 s later, 5 is another outlet.
+    rows = [(1, 7, 9, "patronize", None, 0), (2, 7, 9, "patronize", None, 3), (3, 7, 9, "patronize", None, 7),
+            (4, 7, 9, "patronize", None, 17), (5, 7, 8, "patronize", None, 18)]
+    df = spark.createDataFrame(rows, "interaction_id long, user_id long, outlet_id long, action string, brand_id long, t long")
+    df = df.withColumn("timestamp", F.timestamp_seconds("t"))
+    got = {(r.interaction_id, r.repeat_of, r.seconds_after) for r in interaction_double_taps(df).collect()}
+    assert got == {(2, 1, 3.0), (3, 1, 7.0)}
