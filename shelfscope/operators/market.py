@@ -60,8 +60,6 @@ def _bb(a: str, b: str) -> str:
 def dashboard_summary(
     survey: DataFrame,
     *,
-    brand_packages: bool = False,
-    pairs: bool = False,
     brands: Sequence[str] = BRAND_COLUMNS,
     packages: Sequence[str] = PACKAGE_COLUMNS,
     displays: Sequence[str] = DISPLAY_COLUMNS,
@@ -69,8 +67,8 @@ def dashboard_summary(
     """Group the survey by the dashboard's category keys and sum every flag.
 
     Columns: the four KEYS, ``n``, ``brands_sum``, ``packages_sum`` and one sum per flag
-    (``b__``, ``p__``, ``d__``); with ``brand_packages`` also ``bp__brand__package``; with
-    ``pairs`` also ``bb__a__b`` for each unordered brand pair.
+    (``b__``, ``p__``, ``d__``). The aggregate stays narrow enough for whole-stage code
+    generation; products of flags live in ``dashboard_pairs``.
     """
     df = with_assortment(survey, brands, packages, displays).select(
         "type_of_outlet",
@@ -83,32 +81,54 @@ def dashboard_summary(
         *packages,
         *displays,
     )
-    aggs: list[Column] = [
-        F.count(F.lit(1)).alias("n"),
-        F.sum("num_brands_present").alias("brands_sum"),
-        F.sum("num_package_types").alias("packages_sum"),
-    ]
-    aggs += [F.sum(c).alias(_b(c)) for c in brands]
-    aggs += [F.sum(c).alias(_p(c)) for c in packages]
-    aggs += [F.sum(c).alias(_d(c)) for c in displays]
-    if brand_packages:
-        aggs += [F.sum(F.col(b) * F.col(p)).alias(_bp(b, p)) for b in brands for p in packages]
-    if pairs:
-        aggs += [F.sum(F.col(a) * F.col(b)).alias(_bb(a, b)) for a, b in combinations(brands, 2)]
-    return df.groupBy(*KEYS).agg(*aggs)
+    # Wide aggregates are written as SQL strings: one parse instead of several JVM calls per column.
+    exprs = ["count(1) AS n", "sum(num_brands_present) AS brands_sum", "sum(num_package_types) AS packages_sum"]
+    exprs += [f"sum(`{c}`) AS `{_b(c)}`" for c in brands]
+    exprs += [f"sum(`{c}`) AS `{_p(c)}`" for c in packages]
+    exprs += [f"sum(`{c}`) AS `{_d(c)}`" for c in displays]
+    return df.groupBy(*KEYS).agg(*[F.expr(e) for e in exprs])
+
+
+def dashboard_pairs(
+    survey: DataFrame, brands: Sequence[str] = BRAND_COLUMNS, packages: Sequence[str] = PACKAGE_COLUMNS
+) -> DataFrame:
+    """Co-stocking counts in long form: (KEYS..., kind, a, b, n).
+
+    ``kind`` 'bb' counts outlets stocking brands a and b (a before b in catalogue order);
+    'bp' counts outlets stocking brand a and offering package b. Each row emits only the pairs it
+    has (a few on average, at most the catalogue size squared), and partial aggregation folds
+    them per partition before the shuffle, so the work follows what outlets actually stock.
+    """
+    present_b = "filter(array(" + ", ".join(f"IF(`{b}` = 1, {i}, NULL)" for i, b in enumerate(brands)) + "), x -> x IS NOT NULL)"
+    present_p = "filter(array(" + ", ".join(f"IF(`{p}` = 1, {i}, NULL)" for i, p in enumerate(packages)) + "), x -> x IS NOT NULL)"
+    bnames = "array(" + ", ".join(f"'{b}'" for b in brands) + ")"
+    n_brands = "(" + " + ".join(f"`{b}`" for b in brands) + ")"
+    pnames = "array(" + ", ".join(f"'{p}'" for p in packages) + ")"
+    items = (
+        f"concat("
+        f"flatten(transform(pb, (x, i) -> transform(slice(pb, i + 2, {len(brands)}), "
+        f"y -> named_struct('kind', 'bb', 'a', element_at({bnames}, x + 1), 'b', element_at({bnames}, y + 1))))), "
+        f"flatten(transform(pb, x -> transform(pp, "
+        f"y -> named_struct('kind', 'bp', 'a', element_at({bnames}, x + 1), 'b', element_at({pnames}, y + 1))))))"
+    )
+    rows = survey.select(
+        "type_of_outlet", "stock_condition", F.col("higher_presence_product").alias("leader"),
+        F.expr(f"CASE WHEN {n_brands} <= 1 THEN 0 WHEN {n_brands} = 2 THEN 1 ELSE 2 END").alias("variety_code"),
+        F.expr(present_b).alias("pb"), F.expr(present_p).alias("pp"),
+    )
+    exploded = rows.select(*KEYS, F.expr(f"inline({items})"))
+    return exploded.groupBy(*KEYS, "kind", "a", "b").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _totals(summary: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row: the total row count and the total of each summary column (0 when empty)."""
-    return summary.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols],
-    )
+    exprs = ["coalesce(sum(n), 0) AS total"] + [f"CAST(coalesce(sum(`{c}`), 0) AS BIGINT) AS `{c}`" for c in cols]
+    return summary.agg(*[F.expr(e) for e in exprs])
 
 
 def _melt(df: DataFrame, ids: Sequence[str], columns: Mapping[str, str], key: str, value: str) -> DataFrame:
     """Unpivot ``columns`` (summary column -> key label) into (ids..., key, value) rows."""
-    renamed = df.select(*ids, *[F.col(src).alias(label) for src, label in columns.items()])
+    renamed = df.selectExpr(*[f"`{c}`" for c in ids], *[f"`{src}` AS `{label}`" for src, label in columns.items()])
     return renamed.unpivot(list(ids), list(columns.values()), key, value)
 
 
@@ -262,19 +282,18 @@ def display_by_outlet_type(summary: DataFrame, displays: Sequence[str] = DISPLAY
 
 
 def package_by_top_brands(
-    summary: DataFrame, k: int = 5, brands: Sequence[str] = BRAND_COLUMNS, packages: Sequence[str] = PACKAGE_COLUMNS
+    summary: DataFrame, pairs: DataFrame, k: int = 5, brands: Sequence[str] = BRAND_COLUMNS,
+    packages: Sequence[str] = PACKAGE_COLUMNS,
 ) -> DataFrame:
     """For each of the k most present brands, outlets stocking it that offer each package."""
     top = brand_presence(summary, brands).where(F.col("rank") <= k).select("brand", "rank")
-    cols = {_bp(b, p): f"{b}|{p}" for b in brands for p in packages}
-    tot = _totals(summary, list(cols))
-    long = _melt(tot, [], cols, "pair", "n")
-    split = long.select(
-        F.split_part("pair", F.lit("|"), F.lit(1)).alias("brand"),
-        F.split_part("pair", F.lit("|"), F.lit(2)).alias("package"),
-        F.col("n").cast("bigint").alias("n"),
+    grid = top.select("brand", "rank", F.explode(F.array(*[F.lit(p) for p in packages])).alias("package"))
+    counts = pairs.where(F.col("kind") == "bp").groupBy(F.col("a").alias("brand"), F.col("b").alias("package")).agg(
+        F.sum("n").alias("n")
+    )
+    return grid.join(counts, ["brand", "package"], "left").select(
+        "brand", "rank", "package", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
-    return top.join(split, "brand").select("brand", "rank", "package", "n")
 
 
 def _label_summary(summary: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
@@ -284,33 +303,29 @@ def _label_summary(summary: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
 
 def package_by_dominant_brand(
     summary: DataFrame,
+    pairs: DataFrame,
     k: int = 3,
     aliases: Mapping[str, str] = LEADER_ALIASES,
-    brands: Sequence[str] = BRAND_COLUMNS,
     packages: Sequence[str] = PACKAGE_COLUMNS,
 ) -> DataFrame:
     """For the k most frequent aliased labels (not merged), packages where the label leads and its brand is stocked."""
     labelled = _label_summary(summary, aliases).where(F.col("brand_column").isNotNull())
-
-    def stocked(p: str) -> Column:
-        """Rows that offer package p and stock the brand of their own label."""
-        expr = F.when(F.col("brand_column") == brands[0], F.col(_bp(brands[0], p)))
-        for b in brands[1:]:
-            expr = expr.when(F.col("brand_column") == b, F.col(_bp(b, p)))
-        return expr
-
-    per_label = labelled.groupBy("label").agg(
-        F.sum("n").alias("n_label"), *[F.coalesce(F.sum(stocked(p)), F.lit(0)).alias(p) for p in packages]
+    top = (
+        labelled.groupBy("label", "brand_column").agg(F.sum("n").alias("n_label"))
+        .withColumn("rank", _rank([F.desc("n_label"), F.asc("label")]).cast("int"))
+        .where(F.col("rank") <= k)
+    )
+    led = (
+        _label_summary(pairs.where(F.col("kind") == "bp"), aliases)
+        .where(F.col("a") == F.col("brand_column"))
+        .groupBy("label", F.col("b").alias("package"))
+        .agg(F.sum("n").alias("n"))
     )
-    top = per_label.withColumn("rank", _rank([F.desc("n_label"), F.asc("label")]).cast("int")).where(F.col("rank") <= k)
-    long = top.unpivot(["label", "rank"], list(packages), "package", "n")
+    grid = top.select("label", "rank", F.explode(F.array(*[F.lit(p) for p in packages])).alias("package"))
+    long = grid.join(led, ["label", "package"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     label_total = F.sum("n").over(Window.partitionBy("label"))
     return long.select(
-        "label",
-        "rank",
-        "package",
-        F.col("n").cast("bigint").alias("n"),
-        pct(F.col("n"), F.when(label_total > 0, label_total)).alias("pct"),
+        "label", "rank", "package", "n", pct(F.col("n"), F.when(label_total > 0, label_total)).alias("pct")
     )
 
 
@@ -333,20 +348,17 @@ def packages_by_variety(summary: DataFrame) -> DataFrame:
     return row.select(F.inline(rows))
 
 
-def brand_cooccurrence(summary: DataFrame, brands: Sequence[str] = BRAND_COLUMNS) -> DataFrame:
-    """Full symmetric brand x brand matrix of outlets stocking both; diagonal 0."""
-    pair_cols = sorted({_bb(a, b) for a, b in combinations(brands, 2)})
-    tot = _totals(summary, pair_cols)
-    cells = [
-        F.struct(
-            F.lit(a).alias("brand_a"),
-            F.lit(b).alias("brand_b"),
-            (F.lit(0).cast("bigint") if a == b else F.col(_bb(a, b))).alias("n"),
-        )
-        for a in brands
-        for b in brands
-    ]
-    return tot.select(F.inline(F.array(*cells)))
+def brand_cooccurrence(pairs: DataFrame, brands: Sequence[str] = BRAND_COLUMNS) -> DataFrame:
+    """Full symmetric brand x brand matrix of outlets stocking both; diagonal 0, absent pairs 0."""
+    counts = pairs.where(F.col("kind") == "bb").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    mirrored = counts.select(F.col("a").alias("brand_a"), F.col("b").alias("brand_b"), "n").unionByName(
+        counts.select(F.col("b").alias("brand_a"), F.col("a").alias("brand_b"), "n")
+    )
+    cells = ", ".join(f"named_struct('brand_a', '{a}', 'brand_b', '{b}')" for a in brands for b in brands)
+    grid = pairs.sparkSession.range(1).select(F.expr(f"inline(array({cells}))"))
+    return grid.join(F.broadcast(mirrored), ["brand_a", "brand_b"], "left").select(
+        "brand_a", "brand_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
+    )
 
 
 def dominance_by_brand(summary: DataFrame, aliases: Mapping[str, str] = LEADER_ALIASES) -> DataFrame:
@@ -374,12 +386,12 @@ def presence_vs_dominance(
 
 
 def brand_scorecard(
-    summary: DataFrame, aliases: Mapping[str, str] = LEADER_ALIASES, brands: Sequence[str] = BRAND_COLUMNS
+    summary: DataFrame, pairs: DataFrame, aliases: Mapping[str, str] = LEADER_ALIASES, brands: Sequence[str] = BRAND_COLUMNS
 ) -> DataFrame:
     """One row per brand: presence and share, dominance and ratio, and its most frequent partner."""
     pres = brand_presence(summary, brands)
     dom = dominance_by_brand(summary, aliases)
-    co = brand_cooccurrence(summary, brands).where(F.col("brand_a") != F.col("brand_b"))
+    co = brand_cooccurrence(pairs, brands).where(F.col("brand_a") != F.col("brand_b"))
     best = co.groupBy(F.col("brand_a").alias("brand")).agg(
         F.min_by(F.struct(F.col("brand_b"), F.col("n")), F.struct(-F.col("n"), F.col("brand_b"))).alias("best")
     )
@@ -433,14 +445,14 @@ def category_suggestions(summary: DataFrame, taxonomy=SURVEY_TAXONOMY) -> DataFr
     """Brands ranked within each drink category by outlets stocking them; ties keep taxonomy order."""
     brands = [b for _, members in taxonomy for b in members]
     tot = _totals(summary, [_b(b) for b in brands])
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(cat).alias("category"), F.lit(pos).alias("position"), F.lit(b).alias("brand"), F.col(_b(b)).alias("n")
-            )
+    rows = F.expr(
+        "array("
+        + ", ".join(
+            f"named_struct('category', '{cat}', 'position', {pos}, 'brand', '{b}', 'n', `{_b(b)}`)"
             for cat, members in taxonomy
             for pos, b in enumerate(members)
-        ]
+        )
+        + ")"
     )
     long = tot.select(F.inline(rows))
     return long.select(
@@ -486,10 +498,12 @@ def dashboard_facts(
     so the survey is scanned once however many figures are derived.
     """
     filtered = filter_outlets(survey, outlet_types, stock_conditions)
-    summary = dashboard_summary(filtered, brand_packages=True, pairs=True)
+    summary = dashboard_summary(filtered)
+    pairs = dashboard_pairs(filtered)
     if materialize is not None:
         summary = materialize(summary)
-    options = filter_options(dashboard_summary(survey))
+        pairs = materialize(pairs)
+    options = filter_options(summary if not outlet_types and not stock_conditions else dashboard_summary(survey))
     parts = [
         _facts("overview_kpis", overview_kpis(summary), []),
         _facts("stock_condition_distribution", stock_condition_distribution(summary), ["value"]),
@@ -501,10 +515,10 @@ def dashboard_facts(
         _facts("variety_distribution", variety_distribution(summary), ["variety"]),
         _facts("package_distribution", package_distribution(summary), ["package"]),
         _facts("package_by_outlet_type", package_by_outlet_type(summary), ["outlet_type", "package"]),
-        _facts("package_by_top_brands", package_by_top_brands(summary), ["brand", "package"]),
-        _facts("package_by_dominant_brand", package_by_dominant_brand(summary), ["label", "package"]),
+        _facts("package_by_top_brands", package_by_top_brands(summary, pairs), ["brand", "package"]),
+        _facts("package_by_dominant_brand", package_by_dominant_brand(summary, pairs), ["label", "package"]),
         _facts("packages_by_variety", packages_by_variety(summary), ["variety"]),
-        _facts("brand_cooccurrence", brand_cooccurrence(summary), ["brand_a", "brand_b"]),
+        _facts("brand_cooccurrence", brand_cooccurrence(pairs), ["brand_a", "brand_b"]),
         _facts("presence_vs_dominance", presence_vs_dominance(summary), ["brand"]),
         _facts("display_by_outlet_type", display_by_outlet_type(summary), ["outlet_type", "display"]),
         _facts("outlet_type_profile", outlet_type_profile(summary), ["outlet_type"]),

@@ -17,9 +17,16 @@ from shelfscope.operators import features, market
 from shelfscope.sources.tables import read_table
 
 
-def _summary(spark: SparkSession, root: str, outlet_types=(), stock_conditions=(), **parts) -> DataFrame:
-    survey = features.filter_outlets(read_table(spark, root, "outlet_survey"), outlet_types, stock_conditions)
-    return market.dashboard_summary(survey, **parts)
+def _filtered(spark: SparkSession, root: str, outlet_types=(), stock_conditions=()) -> DataFrame:
+    return features.filter_outlets(read_table(spark, root, "outlet_survey"), outlet_types, stock_conditions)
+
+
+def _summary(spark: SparkSession, root: str, outlet_types=(), stock_conditions=()) -> DataFrame:
+    return market.dashboard_summary(_filtered(spark, root, outlet_types, stock_conditions))
+
+
+def _pairs(spark: SparkSession, root: str, outlet_types=(), stock_conditions=()) -> DataFrame:
+    return market.dashboard_pairs(_filtered(spark, root, outlet_types, stock_conditions))
 
 
 def overview_kpis(spark: SparkSession, root: str, outlet_types: Sequence[str] = (), stock_conditions: Sequence[str] = ()) -> DataFrame:
@@ -74,12 +81,16 @@ def package_by_outlet_type(spark: SparkSession, root: str, outlet_types=(), stoc
 
 def package_by_top_brands(spark: SparkSession, root: str, outlet_types=(), stock_conditions=()) -> DataFrame:
     """Package types at the outlets stocking each of the five most present brands."""
-    return market.package_by_top_brands(_summary(spark, root, outlet_types, stock_conditions, brand_packages=True))
+    return market.package_by_top_brands(
+        _summary(spark, root, outlet_types, stock_conditions), _pairs(spark, root, outlet_types, stock_conditions)
+    )
 
 
 def package_by_dominant_brand(spark: SparkSession, root: str, outlet_types=(), stock_conditions=()) -> DataFrame:
     """Package types where one of the three most frequent aliased labels leads and its brand is stocked."""
-    return market.package_by_dominant_brand(_summary(spark, root, outlet_types, stock_conditions, brand_packages=True))
+    return market.package_by_dominant_brand(
+        _summary(spark, root, outlet_types, stock_conditions), _pairs(spark, root, outlet_types, stock_conditions)
+    )
 
 
 def packages_by_variety(spark: SparkSession, root: str, outlet_types=(), stock_conditions=()) -> DataFrame:
@@ -89,7 +100,7 @@ def packages_by_variety(spark: SparkSession, root: str, outlet_types=(), stock_c
 
 def brand_cooccurrence(spark: SparkSession, root: str, outlet_types=(), stock_conditions=()) -> DataFrame:
     """Outlets stocking both brands, for every ordered brand pair."""
-    return market.brand_cooccurrence(_summary(spark, root, outlet_types, stock_conditions, pairs=True))
+    return market.brand_cooccurrence(_pairs(spark, root, outlet_types, stock_conditions))
 
 
 def presence_vs_dominance(spark: SparkSession, root: str, outlet_types=(), stock_conditions=()) -> DataFrame:
@@ -104,7 +115,9 @@ def display_by_outlet_type(spark: SparkSession, root: str, outlet_types=(), stoc
 
 def brand_scorecard(spark: SparkSession, root: str, outlet_types=(), stock_conditions=()) -> DataFrame:
     """Per brand: presence, dominance and most frequent co-stocked partner."""
-    return market.brand_scorecard(_summary(spark, root, outlet_types, stock_conditions, pairs=True))
+    return market.brand_scorecard(
+        _summary(spark, root, outlet_types, stock_conditions), _pairs(spark, root, outlet_types, stock_conditions)
+    )
 
 
 def outlet_type_profile(spark: SparkSession, root: str, outlet_types=(), stock_conditions=()) -> DataFrame:

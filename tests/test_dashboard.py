@@ -55,7 +55,7 @@ def _survey(spark, rows):
 def test_cooccurrence_example(spark):
     # Outlets {A, B}, {A, B, C}, {A}: AB 2, AC 1, BC 1, mirrored, diagonal 0.
     df = _survey(spark, [((1, 1, 0), "All Equal"), ((1, 1, 1), "All Equal"), ((1, 0, 0), "All Equal")])
-    co = market.brand_cooccurrence(market.dashboard_summary(df, pairs=True))
+    co = market.brand_cooccurrence(market.dashboard_pairs(df))
     got = {(r.brand_a, r.brand_b): r.n for r in co.collect()}
     assert got[("coca_cola", "pepsi")] == 2 and got[("pepsi", "coca_cola")] == 2
     assert got[("coca_cola", "rc_cola")] == 1 and got[("pepsi", "rc_cola")] == 1
@@ -66,8 +66,8 @@ def test_cooccurrence_example(spark):
 def test_leader_aliases_split_and_merge(spark):
     # Leaders Coke and Coca-Cola: two rows in the per-label figure, one brand when merged.
     df = _survey(spark, [((1, 0, 0), "Coke"), ((1, 0, 0), "coca-cola"), ((1, 0, 0), "Coca-Cola")])
-    s = market.dashboard_summary(df, brand_packages=True)
-    labels = {r.label for r in market.package_by_dominant_brand(s).collect()}
+    s = market.dashboard_summary(df)
+    labels = {r.label for r in market.package_by_dominant_brand(s, market.dashboard_pairs(df)).collect()}
     assert labels == {"Coke", "Coca-Cola"}
     dom = {r.brand: r.dominance for r in market.presence_vs_dominance(s).collect()}
     assert dom["coca_cola"] == 3
