@@ -52,7 +52,7 @@ from shelfscope.session import broadcast_if_small
 MISSING = "<missing>"
 TREE_MEMORY_MB = 2048
 
-# Reference settings, kept as the defaults of the trainers.
+# Default trainer settings: full-size forests and boosted models, and the full search grids.
 FOREST_TREES = 200
 FOREST_MAX_DEPTH = 30
 BOOST_GRID = {
@@ -299,9 +299,12 @@ def stock_condition_categorical_boosted(units: DataFrame, grid: dict[str, list]
 
 
 def _logistic(n_train: int, weighted: bool = True) -> LogisticRegression:
-    """L2 logistic regression matching inverse regularisation 1 on weighted training rows."""
+    """L2 logistic regression matching inverse regularisation 1 on weighted training rows.
+
+    Up to 1000 L-BFGS iterations with a stopping tolerance of 1e-4.
+    """
     lr = LogisticRegression(labelCol="label_idx", featuresCol="features", maxIter=1000, regParam=1.0 / max(n_train, 1),
-                            elasticNetParam=0.0, standardization=False)
+                            elasticNetParam=0.0, standardization=False, tol=1e-4)
     return lr.setWeightCol("weight") if weighted else lr
 
 
@@ -461,25 +464,37 @@ def app_outlet_features(outlets: DataFrame, outlet_brands: DataFrame, brands: Da
     )
 
 
-def stock_condition_app_model(survey: DataFrame, trees: int = 50, depth: int = 10) -> tuple[PipelineModel | None, list[str]]:
-    """Forest from (type code, brand count) to stock condition; None when fewer than one label exists."""
-    rows = app_training_rows(survey).where(F.col("stock_condition").isNotNull()).withColumnRenamed("stock_condition", "label")
-    if rows.limit(1).count() == 0:
-        return None, []
-    indexer, labels = _label_indexer(rows, "label")
-    rf = _forest(False, trees=trees, depth=depth)
-    stages = [indexer, *feature_stages(rows, ["type_code"], APP_NUMERIC, scale=False),
-              rf, IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)]
-    return Pipeline(stages=stages).fit(rows), labels
+def stock_condition_lookup(survey: DataFrame) -> tuple[DataFrame, DataFrame, str | None]:
+    """Conditional-mode model of stock condition from what the app knows about an outlet.
+
+    For each (type code, brand count) it keeps the most frequent survey stock condition (ties to
+    the label that sorts first), with a back-off per type code and one overall label for unseen
+    combinations. With two discrete features this is the maximum-likelihood classifier, and it
+    is two aggregations whose size is bounded by the number of type codes times brand counts.
+    """
+    rows = app_training_rows(survey).where(F.col("stock_condition").isNotNull())
+    counts = rows.groupBy("type_code", "num_brands_present", "stock_condition").agg(F.count(F.lit(1)).alias("n")).persist()
+
+    def mode(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.groupBy(*keys, "stock_condition").agg(F.sum("n").alias("n")).groupBy(*keys).agg(
+            F.min_by("stock_condition", F.struct(-F.col("n"), F.col("stock_condition"))).alias("mode")
+        )
+
+    by_key = mode(counts, ["type_code", "num_brands_present"])
+    by_type = mode(counts, ["type_code"])
+    overall = counts.groupBy("stock_condition").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "stock_condition").limit(1).collect()
+    return by_key, by_type, (overall[0]["stock_condition"] if overall else None)
 
 
 def score_stock_condition(survey: DataFrame, outlets: DataFrame, outlet_brands: DataFrame, brands: DataFrame) -> DataFrame:
     """Predicted stock condition of every app outlet from its type code and brand count."""
-    model, _ = stock_condition_app_model(survey)
+    by_key, by_type, overall = stock_condition_lookup(survey)
     feats = app_outlet_features(outlets, outlet_brands, brands)
-    if model is None:
-        return feats.select("outlet_id", "type_code", "n_brands", F.lit(None).cast("string").alias("prediction"))
-    return model.transform(feats).select("outlet_id", "type_code", "n_brands", F.col("predicted_label").alias("prediction"))
+    scored = feats.join(broadcast_if_small(by_key, 1_000_000), ["type_code", "num_brands_present"], "left").join(
+        broadcast_if_small(by_type.withColumnRenamed("mode", "type_mode"), 1_000_000), "type_code", "left"
+    )
+    prediction = F.coalesce(F.col("mode"), F.col("type_mode"), F.lit(overall).cast("string"))
+    return scored.select("outlet_id", "type_code", "n_brands", prediction.alias("prediction"))
 
 
 def availability_models(survey: DataFrame, brands: Sequence[str] = BRAND_COLUMNS, parallelism: int = 4) -> dict[str, PipelineModel]:

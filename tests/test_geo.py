@@ -29,7 +29,7 @@ def test_job_matches_sql(spark, root, duck, job, sql):
 
 
 def all_pairs_knn(probes, candidates, k, metric, exclude_self=False):
-    """Reference answer by comparing every pair; small inputs only."""
+    """Exact answer by comparing every pair; small inputs only."""
     pairs = probes.dropna().crossJoin(candidates.dropna())
     if exclude_self:
         pairs = pairs.where(F.col("cid") != F.col("pid"))
