@@ -299,12 +299,9 @@ def stock_condition_categorical_boosted(units: DataFrame, grid: dict[str, list]
 
 
 def _logistic(n_train: int, weighted: bool = True) -> LogisticRegression:
-    """L2 logistic regression matching inverse regularisation 1 on weighted training rows.
-
-    Up to 1000 L-BFGS iterations with a stopping tolerance of 1e-4.
-    """
+    """L2 logistic regression matching inverse regularisation 1 on weighted training rows (up to 1000 iterations)."""
     lr = LogisticRegression(labelCol="label_idx", featuresCol="features", maxIter=1000, regParam=1.0 / max(n_train, 1),
-                            elasticNetParam=0.0, standardization=False, tol=1e-4)
+                            elasticNetParam=0.0, standardization=False)
     return lr.setWeightCol("weight") if weighted else lr
 
 
