@@ -42,6 +42,14 @@ def filter_outlets(df: DataFrame, outlet_types: Sequence[str] = (), stock_condit
     return df
 
 
+def coerce_indicators(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Parse flag columns read back as text: numbers truncate to int (1.9 gives 1, no clamping);
+    anything unparsable or missing gives 0."""
+    return df.withColumns(
+        {c: F.coalesce(F.col(c).cast("string").try_cast("double").try_cast("int"), F.lit(0)) for c in cols}
+    )
+
+
 def variety_code(n_brands: Column) -> Column:
     """0 for zero or one brand, 1 for two, 2 for more."""
     return F.when(n_brands <= 1, 0).when(n_brands == 2, 1).otherwise(2).cast("int")

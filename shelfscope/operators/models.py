@@ -129,14 +129,16 @@ def feature_stages(
     return stages
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a training set at least one partition per core, so iterative fits use every core.
+def spread(df: DataFrame, share: int = 1) -> DataFrame:
+    """Give a training set its share of the cores as partitions, so iterative fits use them.
 
-    Aggregated unit tables of a small survey come out of adaptive execution as one partition;
-    a large survey already has more partitions than cores and is left as it is.
+    Aggregated unit tables of a small survey come out of adaptive execution as one partition; a
+    fit running alone gets one partition per core, and each of ``share`` concurrent fits gets
+    cores / share, so concurrent iterations do not queue behind each other's tasks. A large
+    survey already has more partitions and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    want = max(1, df.sparkSession.sparkContext.defaultParallelism // max(share, 1))
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
 def _label_indexer(units: DataFrame, label: str) -> tuple[StringIndexer, list[str]]:
@@ -170,6 +172,7 @@ def fit_classifier(
     scale: bool = True,
     one_hot: bool = True,
     split: DataFrame | None = None,
+    share: int = 1,
 ) -> Trained:
     """Split units by label, fit feature stages + estimator on training units, predict test units."""
     units = units.where(F.col(label).isNotNull())
@@ -183,7 +186,7 @@ def fit_classifier(
         return Trained(target, None, empty, labels=labels, info={"skipped": "one class"})
     if weighted:
         train = _with_weights(train, split, label)
-    train = spread(train).persist()
+    train = spread(train, share).persist()
     stages = [indexer, *feature_stages(train, categorical, numeric, scale=scale, one_hot=one_hot), estimator,
               IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)]
     model = Pipeline(stages=stages).fit(train)
@@ -310,13 +313,14 @@ def _binary_units(units: DataFrame, label: str) -> DataFrame:
 
 
 def fit_binary(units: DataFrame, label_col: str, drop: Sequence[str], estimator_for: Callable[[int], object], *,
-               weighted: bool, target: str) -> Trained:
+               weighted: bool, target: str, share: int = 1) -> Trained:
     """Binary presence model for one 0/1 column; numbers exclude the label and ``drop``."""
     rows = _binary_units(units, label_col)
     numeric = [c for c in STOCK_NUMERIC if c != label_col and c not in drop]
     split = stratified_split(rows.select("sn", "label"), "sn", "label")
     n_train = split.where(F.col("split") == "train").count()
-    t = fit_classifier(rows, "label", estimator_for(n_train), STOCK_CATEGORICAL, numeric, target=target, weighted=weighted, split=split)
+    t = fit_classifier(rows, "label", estimator_for(n_train), STOCK_CATEGORICAL, numeric, target=target, weighted=weighted,
+                       split=split, share=share)
     if t.model is None:
         return t
     one = t.labels.index("1") if "1" in t.labels else None
@@ -337,11 +341,13 @@ def multi_brand_classifier(units: DataFrame) -> Trained:
 def presence_models(units: DataFrame, columns: Sequence[str], kind: str, parallelism: int = 8) -> list[Trained]:
     """One binary model per flag column, fitted concurrently over the persisted units."""
 
+    share = min(parallelism, len(columns))
+
     def one(col: str) -> Trained:
         if kind == "logistic":
-            return fit_binary(units, col, [], lambda n: _logistic(n), weighted=True, target=col)
+            return fit_binary(units, col, [], lambda n: _logistic(n), weighted=True, target=col, share=share)
         gbt = GBTClassifier(labelCol="label_idx", featuresCol="features", seed=SEED, **PRESENCE_BOOST)
-        return fit_binary(units, col, [], lambda n: gbt, weighted=False, target=col)
+        return fit_binary(units, col, [], lambda n: gbt, weighted=False, target=col, share=share)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(one, columns))

@@ -119,3 +119,25 @@ def test_load_is_idempotent(spark, small_root, tmp_path):
     again = S.load_survey_exports(spark, lines, sink)
     assert first > 0 and again == 0
     assert spark.read.parquet(sink).count() == cleaning.long_fields(lines).count()
+
+
+def test_export_csv_round_trip(spark, small_root, tmp_path):
+    from shelfscope.sources.survey_files import read_export_csv
+
+    lines = spark.read.parquet(f"{small_root}/survey_export.parquet")
+    ids = [r[0] for r in lines.select("export_id").distinct().collect()]
+    for i in ids:
+        rows = lines.where(F.col("export_id") == i).orderBy("line_no").drop("export_id", "line_no")
+        rows.coalesce(1).write.option("header", False).option("quoteAll", True).option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / f"f{i}"))
+    back = read_export_csv(spark, str(tmp_path / "f*"))
+    assert back.where("line_no = 2").count() == len(ids)
+    got = cleaning.long_fields(back).select("position", "name", "value")
+    want = cleaning.long_fields(lines).select("position", "name", "value")
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted((tuple(r) for r in want.collect()), key=repr)
+
+
+def test_coerce_indicators(spark):
+    from shelfscope.operators.features import coerce_indicators
+
+    df = spark.createDataFrame([("1",), ("1.9",), ("x",), (None,), ("2",)], "f string")
+    assert [r.f for r in coerce_indicators(df, ["f"]).collect()] == [1, 1, 0, 0, 2]
