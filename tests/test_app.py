@@ -35,6 +35,7 @@ def test_outlet_type_codes(spark):
 
 
 def _app(spark, stocked):
+    # Made-up brands, consumers and one outlet for the recommendation rules.
     brands = spark.createDataFrame(
         [(1, "Pepsi", "cola"), (2, "RC Cola", "cola"), (3, "Fanta", "fruit soda"), (4, "Bigi", "other")],
         "brand_id long, name string, category string",

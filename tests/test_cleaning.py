@@ -69,6 +69,7 @@ def _lines(spark, header, rows):
 
 
 def test_binary_sparse_and_constant_rules(spark):
+    # Made-up export lines exercising the drop and 0/1 rules.
     header = [f"H{i}" for i in range(1, 37)]
     header[5], header[6], header[7] = "Others", " Others ", "Others"
     rows = []

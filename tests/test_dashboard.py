@@ -42,6 +42,7 @@ def test_job_matches_sql(spark, root, duck, job, sql):
 
 
 def _survey(spark, rows):
+    """Made-up survey rows: three brand flags and a shelf leader per row."""
     cols = ["coca_cola", "pepsi", "rc_cola"]
     base = {c: 0 for c in market.BRAND_COLUMNS + market.PACKAGE_COLUMNS + market.DISPLAY_COLUMNS}
     data = []
