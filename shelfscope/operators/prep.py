@@ -224,8 +224,16 @@ def regression_report(pred: DataFrame, actual: str = "actual", prediction: str =
 
 
 def stand_in_stock_predictions(survey: DataFrame) -> DataFrame:
-    """A rule prediction on the test units: Well stocked with 3 or more brands, else Partially stocked."""
-    units = stock_units(survey)
+    """A rule prediction on the test units: Well stocked with 3 or more brands, else Partially stocked.
+
+    A unit's brand count is the smallest among its rows that carry its class (its smallest
+    stock condition), so repeated serial numbers with differing rows give one answer.
+    """
+    units = (
+        with_assortment(survey).where(F.col("stock_condition").isNotNull()).groupBy("sn")
+        .agg(F.min(F.struct("stock_condition", "num_brands_present")).alias("u"))
+        .select("sn", F.col("u.stock_condition").alias("label"), F.col("u.num_brands_present").alias("num_brands_present"))
+    )
     split = stratified_split(units.select("sn", "label"), "sn", "label")
     test = split.where(F.col("split") == "test").join(units.select("sn", "num_brands_present"), "sn")
     return test.select(
