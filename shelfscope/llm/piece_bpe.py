@@ -23,7 +23,7 @@ from shelfscope.llm.arrow_columns import with_arrow_columns
 SPACE = "\u2581"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 LONG_WORD = 400
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 UNKNOWN, BEGIN, END = 0, 1, 2
 
 
