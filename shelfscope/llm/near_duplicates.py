@@ -27,8 +27,8 @@ WORDS = 5
 LEADERS = 8
 #: N-grams that a task counts before it reports the repeated ones, and the most that are ordered by count.
 COUNTED_AT_ONCE, ORDERED = 4_000_000, 200_000
-#: Parts into which the suffix bound divides the n-grams.
-PARTS = 256
+#: 64-bit words of parities that bound how much two sets differ.
+PARITY_WORDS = 16
 
 
 def shingle_sets(column: pa.StringArray) -> list[np.ndarray]:
@@ -148,7 +148,7 @@ def prefix_entries(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> Da
 
 
 def full_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``cls``, its packed n-grams and how many fall in each part, from the document named for each class."""
+    """``cls``, its packed n-grams and their parities, from the document named for each class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -159,33 +159,37 @@ def full_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
                 fits = [len(s) > 0 and c not in seen and set_digest(s) == c for s, c in zip(sets, part.column("cls").to_pylist(), strict=True)]
                 part, sets = part.filter(pa.array(fits, pa.bool_())), [s for s, fit in zip(sets, fits, strict=True) if fit]
                 seen.update(part.column("cls").to_pylist())
-                parts = [np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=PARTS), 65535) for s in sets]
-                columns = [part.column("cls"), pa.array([s.tobytes() for s in sets]), pa.array([p.astype("<u2").tobytes() for p in parts])]
-                yield pa.RecordBatch.from_arrays(columns, names=["cls", "grams", "parts"])
+                columns = [part.column("cls"), pa.array([s.tobytes() for s in sets], pa.binary())]
+                columns.append(pa.array([parities(s) for s in sets], pa.list_(pa.int64())))
+                yield pa.RecordBatch.from_arrays(columns, names=["cls", "grams", "parity"])
 
-    return docs.join(classes, "doc_id").select("text", "cls").mapInArrow(run, "cls bigint, grams binary, parts binary")
+    return docs.join(classes, "doc_id").select("text", "cls").mapInArrow(run, "cls bigint, grams binary, parity array<bigint>")
 
 
-def keep_pairs(pairs: DataFrame, column: str, overlap) -> DataFrame:
-    """The pairs whose overlap, or a bound of it from ``column``, suffices for a link."""
+def parities(grams: np.ndarray) -> np.ndarray:
+    """Whether an odd number of n-grams falls in each of 1024 parts, as bits."""
+    odd = np.bincount((grams >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            values = zip(*sizes, batch.column(f"{column}_a"), batch.column(f"{column}_b"), strict=True)
-            near = [9 * overlap(a.as_buffer(), b.as_buffer()) >= 4 * (int(n) + int(m)) for n, m, a, b in values]
-            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(near, pa.bool_()))
 
-    return pairs.mapInArrow(run, "a bigint, b bigint, n_a int, n_b int")
+def close_suffixes(x: Column, y: Column, n: Column, m: Column) -> Column:
+    """Whether the parities allow a link: each part of different parity holds an n-gram of one set only."""
+    differ = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return 9 * differ <= n + m
 
 
-def parts_bound(a: pa.Buffer, b: pa.Buffer) -> int:
-    return int(np.minimum(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")).sum(dtype=np.int64))
+def overlapping(pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets ``grams_a``, ``grams_b`` have a Jaccard similarity of 0.8 or more."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for a, b in zip(batch.column("grams_a"), batch.column("grams_b"), strict=True):
+                both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), "<u8") for x in (a, b)]))
+                near.append(9 * int((both[1:] == both[:-1]).sum()) >= 4 * len(both))
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-def exact_overlap(a: pa.Buffer, b: pa.Buffer) -> int:
-    both = np.sort(np.concatenate([np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")]))
-    return int((both[1:] == both[:-1]).sum())
+    return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -194,10 +198,11 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def with_sets(some: DataFrame, column: str) -> DataFrame:
         for side in "ab":
             some = some.join(sets.select(F.col("cls").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-        return some.select("a", "b", "n_a", "n_b", f"{column}_a", f"{column}_b")
+        return some
 
-    near = cut_lineage(keep_pairs(with_sets(pairs, "parts"), "parts", parts_bound))
-    return cut_lineage(keep_pairs(with_sets(near, "grams"), "grams", exact_overlap).select("a", "b"))
+    near = close_suffixes(F.col("parity_a"), F.col("parity_b"), F.col("n_a"), F.col("n_b"))
+    close = cut_lineage(with_sets(pairs, "parity").where(near).select("a", "b"))
+    return cut_lineage(overlapping(with_sets(close, "grams")))
 
 
 def may_link(x: Column, y: Column) -> Column:
@@ -238,12 +243,17 @@ def pairs_with_leaders(entries: DataFrame) -> DataFrame:
 
 
 def pairs_across(entries: DataFrame) -> DataFrame:
-    """Distinct pairs of classes that share an n-gram and are not in one component."""
-    entry = F.struct("cls", "n", "place", "component")
-    x, y = (entries.select("gram", entry.alias(side)) for side in "xy")
-    x_, y_ = F.col("x"), F.col("y")
-    apart = (x_["cls"] < y_["cls"]) & (x_["component"] != y_["component"])
-    return x.join(y, "gram").where(apart & may_link(x_, y_)).select(*as_pair(x_, y_)).distinct()
+    """Distinct pairs of classes that share an n-gram, are not in one component and pass all bounds.
+
+    In every such pair one class is outside the n-gram's largest component, so the others never meet
+    each other.
+    """
+    largest = entries.groupBy("gram").agg(F.mode("component").alias("_largest"))
+    entry = F.struct("cls", "n", "place", "component", "parity").alias
+    outside = entries.join(largest, "gram").where("component != _largest").select("gram", entry("x"))
+    x, y = F.col("x"), F.col("y")
+    met = (x["component"] != y["component"]) & may_link(x, y) & close_suffixes(x["parity"], y["parity"], x["n"], y["n"])
+    return outside.join(entries.select("gram", entry("y")), "gram").where(met).select(*as_pair(x, y)).distinct()
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -272,7 +282,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     )
     open_ = labelled.groupBy("gram").agg(F.count("*").alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
     rest = cut_lineage(labelled.join(open_.where((F.col("_n") > LEADERS + 1) & (F.col("_low") != F.col("_high"))).select("gram"), "gram"))
-    untried = pairs_across(rest).join(tried, ["a", "b"], "left_anti").select("a", "b", "n_a", "n_b")
+    untried = pairs_across(rest.join(sets.select("cls", "parity"), "cls")).join(tried, ["a", "b"], "left_anti").select("a", "b", "n_a", "n_b")
     more = verified(cut_lineage(untried), sets)
     if more.take(1):
         reached = connected_components(links.unionByName(more))
