@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numeric import round_half_even
+from shelfscope.functions.text import strip_ws
 
 
 def interaction_double_taps(interactions: DataFrame, gap_seconds: int = 5) -> DataFrame:
@@ -34,6 +35,55 @@ def interaction_double_taps(interactions: DataFrame, gap_seconds: int = 5) -> Da
     )
 
 
+def drop_double_taps(interactions: DataFrame, gap_seconds: int = 5) -> DataFrame:
+    """The log without rows that follow one of the same user, outlet, action and brand within ``gap_seconds``.
+
+    Of a run of quick taps only the first stays. Rows with a null user or time always stay; null
+    outlets equal each other, as do null brands.
+    """
+    alike = Window.partitionBy("user_id", "outlet_id", "action", "brand_id").orderBy("timestamp", "interaction_id")
+    known = F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+    time = F.unix_micros("timestamp")
+    taps = interactions.where(known).withColumn("_gap", time - F.lag(time).over(alike))
+    first = taps.where(F.col("_gap").isNull() | (F.col("_gap") > gap_seconds * 1_000_000)).drop("_gap")
+    return first.unionByName(interactions.where(~known))
+
+
+def outlet_activity_trend(interactions: DataFrame) -> DataFrame:
+    """Visits and accepted alternatives of each outlet by week, which starts on Monday in UTC."""
+    counted = drop_double_taps(interactions).where(
+        F.col("outlet_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("action").isin("patronize", "accepted_alternative")
+    )
+    return counted.groupBy("outlet_id", F.date_trunc("week", "timestamp").cast("date").alias("week_start")).agg(
+        F.count_if(F.col("action") == "patronize").alias("n_patronize"),
+        F.count_if(F.col("action") == "accepted_alternative").alias("n_accepted"),
+    )
+
+
+def brand_switching(interactions: DataFrame, users: DataFrame, brands: DataFrame) -> DataFrame:
+    """How often each consumer accepted each brand instead of their favourite, and the brand's rank for that favourite.
+
+    Favourites and brand names are compared in lower case without outer white space. The rank orders
+    the brands that replaced a favourite by their switches over all consumers who share it.
+    """
+    plain = lambda c: F.lower(strip_ws(c))
+    fans = users.where(F.col("role") == "consumer").select("user_id", plain("favourite_drink").alias("favourite"))
+    accepted = drop_double_taps(interactions.where(F.col("action") == "accepted_alternative"))
+    switches = (
+        accepted.groupBy("user_id", "brand_id").agg(F.count("*").alias("n_switches"))
+        .join(fans.where(F.col("favourite") != ""), "user_id")
+        .join(brands.select("brand_id", F.col("name").alias("brand")), "brand_id")
+        .where(plain("brand") != F.col("favourite"))
+    )
+    best_first = Window.partitionBy("favourite").orderBy(F.desc("_all"), "brand_id")
+    ranks = switches.groupBy("favourite", "brand_id").agg(F.sum("n_switches").alias("_all")).select(
+        "favourite", "brand_id", F.row_number().over(best_first).alias("win_rank")
+    )
+    return switches.join(ranks, ["favourite", "brand_id"]).select(
+        "user_id", "favourite", "brand_id", "brand", "n_switches", "win_rank"
+    )
+
+
 def outlet_rating_summary(ratings: DataFrame, outlets: DataFrame) -> DataFrame:
     """Per rated outlet: name, number of ratings, distinct raters, mean rating (2 decimals,
     half-to-even), share of 5-star ratings (1 decimal) and the latest rating time."""

@@ -88,6 +88,19 @@ def survey_units(survey: DataFrame, with_stock: bool = False) -> DataFrame:
     return df.groupBy("sn").agg(F.min(F.struct(*cols)).alias("u")).select("sn", "u.*")
 
 
+def survey_rows(survey: DataFrame) -> DataFrame:
+    """Every survey row with its derived features; each model picks its own row per sn by ``unit_rows``."""
+    cols = ["stock_condition", *NUMERIC_BASE, "type_of_outlet", *FLAG_COLUMNS, *DERIVED, "dominant_brand", "footfall_score"]
+    return with_features(survey).select("sn", *cols)
+
+
+def unit_rows(rows: DataFrame, target: str) -> DataFrame:
+    """One row per sn: the one with the smallest known value of ``target``, so a repeated sn has one label."""
+    others = [c for c in rows.columns if c not in ("sn", target)]
+    known = rows.where(F.col(target).isNotNull())
+    return known.groupBy("sn").agg(F.min(F.struct(target, *others)).alias("u")).select("sn", "u.*")
+
+
 def feature_stages(
     train: DataFrame,
     categorical: Sequence[str],
@@ -212,7 +225,7 @@ def stock_condition_forest(units: DataFrame, trees: int = FOREST_TREES, depth: i
 
 def dominant_brand_forest(units: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_MAX_DEPTH) -> Trained:
     """Balanced forest for the shelf-leading label (aliases not merged); empty with under two labels."""
-    rows = units.where(F.col("dominant_brand") != "Unknown").withColumn("label", F.col("dominant_brand"))
+    rows = unit_rows(units.where(F.col("dominant_brand") != "Unknown"), "dominant_brand").withColumn("label", F.col("dominant_brand"))
     t = fit_classifier(rows, "label", _forest(True, trees=trees, depth=depth), ["type_of_outlet", "stock_condition"],
                        STOCK_NUMERIC, target="dominant_brand_forest", weighted=True)
     if len(t.labels) < 2:
@@ -315,7 +328,7 @@ def _binary_units(units: DataFrame, label: str) -> DataFrame:
 def fit_binary(units: DataFrame, label_col: str, drop: Sequence[str], estimator_for: Callable[[int], object], *,
                weighted: bool, target: str, share: int = 1) -> Trained:
     """Binary presence model for one 0/1 column; numbers exclude the label and ``drop``."""
-    rows = _binary_units(units, label_col)
+    rows = _binary_units(unit_rows(units, label_col), label_col)
     numeric = [c for c in STOCK_NUMERIC if c != label_col and c not in drop]
     split = stratified_split(rows.select("sn", "label"), "sn", "label")
     n_train = split.where(F.col("split") == "train").count()
@@ -366,7 +379,7 @@ def stack_presence(trained: list[Trained], name: str) -> DataFrame:
 
 def footfall_model(units: DataFrame, estimator, target: str) -> Trained:
     """Regressor on the synthetic footfall score; variety code one-hot too; plain 25% split."""
-    rows = units.withColumn("variety", F.col("brand_variety_code").cast("string"))
+    rows = unit_rows(units, "footfall_score").withColumn("variety", F.col("brand_variety_code").cast("string"))
     split = stratified_split(rows.select("sn").withColumn("_all", F.lit(0)), "sn", "_all").drop("_all")
     train = spread(rows.join(split.where(F.col("split") == "train").select("sn"), "sn")).persist()
     test = rows.join(split.where(F.col("split") == "test").select("sn"), "sn")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators import catalog, recommend
+from shelfscope.operators import activity, catalog, recommend
 from shelfscope.plans.geo import _hav
 from shelfscope.sources.tables import read_table
 
@@ -139,6 +139,41 @@ def outlet_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary(read_table(spark, root, "outlet_ratings"), read_table(spark, root, "outlets"))
 
 
+def outlet_activity_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly visits and accepted alternatives per outlet, without double taps."""
+    return activity.outlet_activity_trend(read_table(spark, root, "user_interactions"))
+
+
+def brand_switching(spark: SparkSession, root: str) -> DataFrame:
+    """Which brands each consumer took instead of their favourite, ranked per favourite."""
+    return activity.brand_switching(*_t(spark, root, "user_interactions", "users", "brands"))
+
+
+_SINGLE_TAPS = """
+WITH t AS (SELECT *, lag(timestamp) OVER (PARTITION BY user_id, outlet_id, action, brand_id
+                                          ORDER BY timestamp, interaction_id) AS before FROM user_interactions),
+s AS (SELECT * FROM t WHERE user_id IS NULL OR timestamp IS NULL OR before IS NULL
+      OR epoch_us(timestamp) - epoch_us(before) > 5000000)
+"""
+
+OUTLET_ACTIVITY_TREND_SQL = _SINGLE_TAPS + """
+SELECT outlet_id, date_trunc('week', timestamp)::DATE AS week_start,
+       count(*) FILTER (WHERE action = 'patronize') AS n_patronize,
+       count(*) FILTER (WHERE action = 'accepted_alternative') AS n_accepted
+FROM s WHERE outlet_id IS NOT NULL AND timestamp IS NOT NULL AND action IN ('patronize', 'accepted_alternative')
+GROUP BY ALL
+"""
+
+BRAND_SWITCHING_SQL = _SINGLE_TAPS + """
+, f AS (SELECT user_id, lower(trim(favourite_drink)) AS favourite FROM users WHERE role = 'consumer'),
+n AS (SELECT s.user_id, f.favourite, s.brand_id, b.name AS brand, count(*) AS n_switches
+      FROM s JOIN f USING (user_id) JOIN brands b ON b.brand_id = s.brand_id
+      WHERE action = 'accepted_alternative' AND favourite <> '' AND lower(trim(b.name)) <> favourite GROUP BY ALL),
+a AS (SELECT favourite, brand_id, sum(n_switches) AS total FROM n GROUP BY favourite, brand_id),
+r AS (SELECT favourite, brand_id, row_number() OVER (PARTITION BY favourite ORDER BY total DESC, brand_id) AS win_rank FROM a)
+SELECT user_id, favourite, brand_id, brand, n_switches, win_rank::INT AS win_rank FROM n JOIN r USING (favourite, brand_id)
+"""
+
 INTERACTION_DOUBLE_TAPS_SQL = """
 WITH k AS (SELECT interaction_id, user_id, outlet_id, action, brand_id, timestamp, epoch_us(timestamp) / 1e6 AS t
            FROM user_interactions WHERE user_id IS NOT NULL AND outlet_id IS NOT NULL AND timestamp IS NOT NULL),

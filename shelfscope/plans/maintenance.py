@@ -1,7 +1,6 @@
 """App-table maintenance jobs, taking ``(spark, root)`` and returning the per-change outcome.
 
-The ``run_*`` functions also write the next tables under an output folder (new paths only,
-never over their input). The ``*_SQL`` constants state results in DuckDB SQL where plain SQL can
+Jobs that change tables write the next ones under a new folder, never over their input. The ``*_SQL`` constants state results in DuckDB SQL where plain SQL can
 state them; the sequential form jobs are checked against a one-form-at-a-time replay instead.
 """
 
@@ -10,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import tables as ops
+from shelfscope.session import cut_lineage, new_folder
 from shelfscope.sources.tables import append_new, create_tables, read_table, table_path, write_snapshot
 
 
@@ -17,76 +17,64 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def setup_app_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The next brands table: existing brands unchanged plus absent seed brands."""
-    return ops.insert_missing_brands(read_table(spark, root, "brands"))
+def output_folder(spark: SparkSession, out: str | None) -> str:
+    return out or new_folder(spark, "next-tables")
 
 
-def run_setup_app_tables(spark: SparkSession, root: str, out: str) -> list[str]:
-    """Create absent app tables under ``out`` and write the next brands table beside them."""
-    created = create_tables(spark, out)
-    write_snapshot(setup_app_tables(spark, root), table_path(out, "brands_next"))
-    return created
+def setup_app_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Create absent app tables and write the next brands table: existing brands plus absent seed brands.
 
-
-def register_consumers(spark: SparkSession, root: str) -> DataFrame:
-    """Status of every consumer sign-up form; accepted forms get a user id and a home."""
-    users, forms, gaz = _t(spark, root, "users", "form_submissions", "gazetteer")
-    status, _ = ops.register_users(users, forms, gaz)
-    return status
+    Like every job here that changes tables, it writes them to the new folder ``out``, or to one in the
+    shared scratch folder, and never over its input.
+    """
+    out = output_folder(spark, out)
+    create_tables(spark, out)
+    path = table_path(out, "brands_next")
+    write_snapshot(ops.insert_missing_brands(read_table(spark, root, "brands")), path)
+    return spark.read.parquet(path)
 
 
-def run_register_consumers(spark: SparkSession, root: str, out: str) -> None:
+def register_consumers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Status of every consumer sign-up form; accepted ones are users with a home in the next users table."""
     users, forms, gaz = _t(spark, root, "users", "form_submissions", "gazetteer")
     status, next_users = ops.register_users(users, forms, gaz)
-    write_snapshot(next_users, table_path(out, "users"))
-
-
-def register_owners(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every owner sign-up form: the owner's user id, whether inserted or updated, outlet and links."""
-    forms, users, brands, gaz = _t(spark, root, "form_submissions", "users", "brands", "gazetteer")
-    return ops.owner_signups(forms, users, brands, gaz)["status"]
+    write_snapshot(next_users, table_path(output_folder(spark, out), "users"))
+    return status
 
 
-def run_register_owners(spark: SparkSession, root: str, out: str) -> None:
+def register_owners(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outcome of every owner sign-up form; writes the next users, outlets and outlet_brands tables."""
     forms, users, brands, gaz, outlets, links = _t(
         spark, root, "form_submissions", "users", "brands", "gazetteer", "outlets", "outlet_brands"
     )
     res = ops.owner_signups(forms, users, brands, gaz)
+    out = output_folder(spark, out)
     write_snapshot(res["users"], table_path(out, "users"))
     write_snapshot(outlets.unionByName(res["outlets"]), table_path(out, "outlets"))
     write_snapshot(links.unionByName(res["outlet_brands"]), table_path(out, "outlet_brands"))
+    return res["status"]
 
 
-def apply_profile_edits(spark: SparkSession, root: str) -> DataFrame:
-    """Status of every profile-edit form, applied one at a time in submission order."""
-    forms, users = _t(spark, root, "form_submissions", "users")
-    return ops.profile_edit_status(forms, users).select("submission_id", "user_id", "status")
-
-
-def run_apply_profile_edits(spark: SparkSession, root: str, out: str) -> None:
+def apply_profile_edits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Status of every profile-edit form, applied one at a time; writes the next users, outlets and outlet_brands."""
     forms, users, outlets, links, brands = _t(spark, root, "form_submissions", "users", "outlets", "outlet_brands", "brands")
     res = ops.apply_profile_edits(forms, users, outlets, links, brands)
+    out = output_folder(spark, out)
     for name in ("users", "outlets", "outlet_brands"):
         write_snapshot(res[name], table_path(out, name))
+    return res["status"].select("submission_id", "user_id", "status")
 
 
-def conform_app_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Columns of the users and outlets tables after bringing them to the current schema."""
-    users, outlets = _t(spark, root, "users", "outlets")
-    conformed = {
-        "users": ops.conform_schema(users, ops.CONFORM_ADD["users"], ops.CONFORM_DROP["users"]),
-        "outlets": ops.conform_schema(outlets, ops.CONFORM_ADD["outlets"], ops.CONFORM_DROP["outlets"]),
-    }
+def conform_app_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write users and outlets in the current schema and list their columns."""
+    out = output_folder(spark, out)
+    conformed = {}
+    for name in ("users", "outlets"):
+        conformed[name] = ops.conform_schema(read_table(spark, root, name), ops.CONFORM_ADD[name], ops.CONFORM_DROP[name])
+        write_snapshot(conformed[name], table_path(out, name))
     return ops.schema_rows(spark, conformed)
 
 
-def run_conform_app_schema(spark: SparkSession, root: str, out: str) -> None:
-    users, outlets = _t(spark, root, "users", "outlets")
-    write_snapshot(ops.conform_schema(users, ops.CONFORM_ADD["users"], ops.CONFORM_DROP["users"]), table_path(out, "users"))
-    write_snapshot(ops.conform_schema(outlets, ops.CONFORM_ADD["outlets"], ops.CONFORM_DROP["outlets"]), table_path(out, "outlets"))
-
-
 APP_TABLES = ["users", "outlets", "brands", "outlet_brands", "user_interactions", "favourite_outlets", "outlet_ratings"]
 
 
@@ -95,25 +83,19 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return ops.constraint_violations({n: read_table(spark, root, n) for n in APP_TABLES})
 
 
-def load_app_actions(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct pending app action with the table it loads into (or rejected)."""
-    actions, brands = _t(spark, root, "app_actions", "brands")
-    return ops.classify_actions(actions, brands)
+def load_app_actions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every distinct pending app action with the table it loads into (or rejected).
 
-
-def run_load_app_actions(spark: SparkSession, root: str, out: str) -> dict[str, int]:
-    """Append new interactions and ratings (ids from action_id) and keep rejected actions apart.
-
-    Actions already loaded are skipped, so a rerun or a restart adds no action twice.
+    Appends new interactions and ratings (ids from action_id) to the tables in ``out`` and keeps rejected
+    actions apart. Actions already there are skipped, so a rerun or a restart adds no action twice.
     """
-    classified = load_app_actions(spark, root).cache()
-    added = {
-        "user_interactions": append_new(ops.interaction_rows(classified), table_path(out, "user_interactions"), "interaction_id"),
-        "outlet_ratings": append_new(ops.rating_rows(classified), table_path(out, "outlet_ratings"), "rating_id"),
-        "rejected": append_new(classified.where("target = 'rejected'"), table_path(out, "rejected_actions"), "action_id"),
-    }
-    classified.unpersist()
-    return added
+    actions, brands = _t(spark, root, "app_actions", "brands")
+    classified = cut_lineage(ops.classify_actions(actions, brands))
+    out = output_folder(spark, out)
+    append_new(ops.interaction_rows(classified), table_path(out, "user_interactions"), "interaction_id")
+    append_new(ops.rating_rows(classified), table_path(out, "outlet_ratings"), "rating_id")
+    append_new(classified.where("target = 'rejected'"), table_path(out, "rejected_actions"), "action_id")
+    return classified
 
 
 # ------------------------------------------------------------------------------------------

@@ -19,14 +19,6 @@ from shelfscope.session import scratch_dir
 from shelfscope.sources.tables import read_table
 
 
-# Grids of the registered search jobs. Every grid point costs three fold fits and a refit of one
-# boosted model per class, so the full grids (``BOOST_GRID``: 48 points of 200-300 trees;
-# ``CATEGORICAL_BOOST_GRID``: 8 points) stay the trainers' defaults for offline runs, and the
-# routine jobs search two points of 20 trees.
-QUICK_BOOST_GRID = {"maxIter": [20], "maxDepth": [3, 4], "stepSize": [0.1], "subsamplingRate": [0.8], "featureSubsetStrategy": ["all"]}
-QUICK_CATEGORICAL_GRID = {"maxIter": [20], "maxDepth": [4, 6], "stepSize": [0.1]}
-
-
 def _survey(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "outlet_survey")
 
@@ -42,7 +34,8 @@ def _store(spark: SparkSession, *trained: M.Trained) -> None:
 
 
 def _units(spark: SparkSession, root: str, with_stock: bool) -> DataFrame:
-    return M.survey_units(_survey(spark, root), with_stock=with_stock).persist()
+    survey = _survey(spark, root)
+    return (M.survey_units(survey, with_stock=True) if with_stock else M.survey_rows(survey)).persist()
 
 
 def stock_condition_forest(spark: SparkSession, root: str) -> DataFrame:
@@ -54,14 +47,14 @@ def stock_condition_forest(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_condition_boosted(spark: SparkSession, root: str, grid: dict | None = None) -> DataFrame:
     """Grid-searched one-vs-rest boosting for stock condition; held-out predictions."""
-    t = M.stock_condition_boosted(_units(spark, root, True), grid or QUICK_BOOST_GRID)
+    t = M.stock_condition_boosted(_units(spark, root, True), grid or M.BOOST_GRID)
     _store(spark, t)
     return t.predictions
 
 
 def stock_condition_categorical_boosted(spark: SparkSession, root: str, grid: dict | None = None) -> DataFrame:
     """Grid-searched balanced boosting on raw categories; held-out predictions."""
-    t = M.stock_condition_categorical_boosted(_units(spark, root, True), grid or QUICK_CATEGORICAL_GRID)
+    t = M.stock_condition_categorical_boosted(_units(spark, root, True), grid or M.CATEGORICAL_BOOST_GRID)
     _store(spark, t)
     return t.predictions
 
@@ -161,7 +154,7 @@ def save_and_load_models(spark: SparkSession, root: str) -> DataFrame:
     """
     units = _units(spark, root, True)
     units_all = _units(spark, root, False)
-    trained = [M.stock_condition_forest(units, trees=50), M.multi_brand_classifier(units_all),
+    trained = [M.stock_condition_forest(units), M.multi_brand_classifier(units_all),
                *M.presence_models(units_all, PACKAGE_COLUMNS, "logistic")]
     path = f"{model_dir(spark)}/suite"
     M.save_models(trained, path)
@@ -176,11 +169,11 @@ def train_model_suite(spark: SparkSession, root: str, boost_grid: dict | None =
     """Train and evaluate every survey model from one load; store them and return a metrics table."""
     survey = _survey(spark, root).persist()
     units = M.survey_units(survey, with_stock=True).persist()
-    units_all = M.survey_units(survey, with_stock=False).persist()
+    units_all = M.survey_rows(survey).persist()
     trained = [
         M.stock_condition_forest(units),
-        M.stock_condition_boosted(units, boost_grid or QUICK_BOOST_GRID),
-        M.stock_condition_categorical_boosted(units, categorical_grid or QUICK_CATEGORICAL_GRID),
+        M.stock_condition_boosted(units, boost_grid or M.BOOST_GRID),
+        M.stock_condition_categorical_boosted(units, categorical_grid or M.CATEGORICAL_BOOST_GRID),
         M.dominant_brand_forest(units_all),
         M.multi_brand_classifier(units_all),
         M.footfall_forest(units_all),

@@ -30,7 +30,7 @@ def scratch_dir(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every executor can
     reach. Only when the session leaves it unset (a local run or a test) is a private folder
-    made and registered as the checkpoint folder.
+    made and registered as the checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,11 +38,18 @@ def scratch_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="shelfscope-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared scratch folder that no other run uses."""
+    return f"{scratch_dir(spark).rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet into the shared scratch folder and read it back.
 

@@ -12,6 +12,10 @@ import pytest
 
 from shelfscope.session import build_session
 
+# Python workers import the library by the same path as the tests.
+REPOSITORY = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([REPOSITORY, *filter(None, [os.environ.get("PYTHONPATH")])])
+
 TABLES = [
     "survey_export", "outlet_survey", "gazetteer", "brands", "users", "outlets", "outlet_brands",
     "user_interactions", "favourite_outlets", "outlet_ratings", "app_actions", "form_submissions",

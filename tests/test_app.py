@@ -18,6 +18,8 @@ PAIRS = [
     (A.consumer_recommendations, A.CONSUMER_RECOMMENDATIONS_SQL),
     (A.interaction_double_taps, A.INTERACTION_DOUBLE_TAPS_SQL),
     (A.outlet_rating_summary, A.OUTLET_RATING_SUMMARY_SQL),
+    (A.outlet_activity_trend, A.OUTLET_ACTIVITY_TREND_SQL),
+    (A.brand_switching, A.BRAND_SWITCHING_SQL),
 ]
 
 
@@ -81,3 +83,22 @@ def test_double_tap_runs(spark):
     df = df.withColumn("timestamp", F.timestamp_seconds("t"))
     got = {(r.interaction_id, r.repeat_of, r.seconds_after) for r in interaction_double_taps(df).collect()}
     assert got == {(2, 1, 3.0), (3, 1, 7.0)}
+
+
+def test_weekly_activity_and_switches_by_hand(spark):
+    from shelfscope.operators.activity import brand_switching, outlet_activity_trend
+
+    # Made-up taps: 2 and 3 repeat 1 within 5 s of each other, 4 is a new visit, 5 falls in the next week.
+    monday = 1_704_067_200  # 2024-01-01 UTC
+    taps = [(1, 7, 9, "patronize", None, 0), (2, 7, 9, "patronize", None, 5), (3, 7, 9, "patronize", None, 9),
+            (4, 7, 9, "patronize", None, 15), (5, 7, 9, "patronize", None, 7 * 86400), (6, None, 9, "patronize", None, 0),
+            (7, 7, None, "accepted_alternative", 2, 0), (8, 7, 9, "accepted_alternative", 2, 1), (9, 7, 9, "accepted_alternative", 1, 2),
+            (10, 8, 9, "accepted_alternative", 3, 3), (11, 7, 9, "rarely view", None, 3)]
+    log = spark.createDataFrame(taps, "interaction_id long, user_id long, outlet_id long, action string, brand_id long, t long")
+    log = log.withColumn("timestamp", F.timestamp_seconds(F.col("t") + monday))
+    weeks = {(r.outlet_id, str(r.week_start), r.n_patronize, r.n_accepted) for r in outlet_activity_trend(log).collect()}
+    assert weeks == {(9, "2024-01-01", 3, 3), (9, "2024-01-08", 1, 0)}
+    users = spark.createDataFrame([(7, "consumer", " pepsi"), (8, "consumer", "PEPSI"), (9, "owner", None)], "user_id long, role string, favourite_drink string")
+    brands = spark.createDataFrame([(1, "Pepsi"), (2, "Fanta"), (3, "Teem")], "brand_id long, name string")
+    got = {tuple(r) for r in brand_switching(log, users, brands).collect()}
+    assert got == {(7, "pepsi", 2, "Fanta", 2, 1), (8, "pepsi", 3, "Teem", 1, 2)}

@@ -106,8 +106,8 @@ def test_setup_is_idempotent(spark, root, tmp_path):
     once = ops.insert_missing_brands(brands)
     twice = ops.insert_missing_brands(once)
     assert sorted(once.collect()) == sorted(twice.collect())
-    created = M.run_setup_app_tables(spark, root, str(tmp_path))
-    assert len(created) == 7 and M.run_setup_app_tables.__name__
+    assert sorted(M.setup_app_tables(spark, root, str(tmp_path)).collect()) == sorted(once.collect())
+    assert spark.read.parquet(str(tmp_path / "outlet_ratings.parquet")).count() == 0
     assert ops.insert_missing_brands(spark.read.parquet(str(tmp_path / "brands_next.parquet"))).count() == once.count()
 
 
@@ -122,18 +122,24 @@ def test_conform_schema_is_idempotent(spark, root):
 
 
 def test_action_load_is_idempotent(spark, small_root, tmp_path):
-    first = M.run_load_app_actions(spark, small_root, str(tmp_path))
-    again = M.run_load_app_actions(spark, small_root, str(tmp_path))
-    assert first["user_interactions"] > 0 and first["outlet_ratings"] > 0
-    assert again == {"user_interactions": 0, "outlet_ratings": 0, "rejected": 0}
-    ids = spark.read.parquet(str(tmp_path / "user_interactions.parquet")).select("interaction_id")
-    assert ids.count() == ids.distinct().count()
+    written = {"user_interactions": "user_interactions", "outlet_ratings": "outlet_ratings", "rejected": "rejected_actions"}
+    for _ in range(2):
+        loaded = {r.target: r["count"] for r in M.load_app_actions(spark, small_root, str(tmp_path)).groupBy("target").count().collect()}
+        assert loaded["user_interactions"] > 0 and loaded["outlet_ratings"] > 0
+        for target, name in written.items():
+            assert spark.read.parquet(str(tmp_path / f"{name}.parquet")).count() == loaded[target]
 
 
 def test_owner_jobs_write_next_tables(spark, small_root, tmp_path):
-    M.run_register_owners(spark, small_root, str(tmp_path / "owners"))
-    M.run_apply_profile_edits(spark, small_root, str(tmp_path / "edits"))
-    M.run_register_consumers(spark, small_root, str(tmp_path / "consumers"))
+    M.register_owners(spark, small_root, str(tmp_path / "owners"))
+    M.apply_profile_edits(spark, small_root, str(tmp_path / "edits"))
+    status = M.register_consumers(spark, small_root, str(tmp_path / "consumers"))
+    added = spark.read.parquet(str(tmp_path / "consumers" / "users.parquet")).join(
+        spark.read.parquet(f"{small_root}/users.parquet"), "user_id", "left_anti"
+    )
+    accepted = {r.user_id for r in status.where("status = 'accepted'").collect()}
+    assert accepted and {r.user_id for r in added.collect()} == accepted
+    assert {r.role for r in added.collect()} == {"consumer"}
     users = spark.read.parquet(str(tmp_path / "owners" / "users.parquet"))
     assert users.count() == users.select("user_id").distinct().count()
     for name in ("users", "outlets", "outlet_brands"):

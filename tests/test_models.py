@@ -104,3 +104,10 @@ def test_save_and_load_round_trip(spark, small_root, tmp_path):
     assert loaded["never_stored"] is None
     rows = P.save_and_load_models(spark, small_root).collect()
     assert {r.target: r.loaded for r in rows}["dominant_brand_forest"] is False
+
+
+def test_unit_keeps_its_smallest_target(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, "a"), (1, 0, "z"), (2, None, "a"), (2, 1, "b"), (3, None, "c")], "sn long, coca_cola int, other string"
+    )
+    assert {tuple(r) for r in M.unit_rows(rows, "coca_cola").collect()} == {(1, 0, "z"), (2, 1, "b")}
