@@ -159,13 +159,26 @@ def full_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
                 fits = [len(s) > 0 and c not in seen and set_digest(s) == c for s, c in zip(sets, part.column("cls").to_pylist(), strict=True)]
                 part, sets = part.filter(pa.array(fits, pa.bool_())), [s for s, fit in zip(sets, fits, strict=True) if fit]
                 seen.update(part.column("cls").to_pylist())
-                columns = [part.column("cls"), pa.array([s.tobytes() for s in sets], pa.binary())]
+                columns = [part.column("cls"), pa.array([pack(s) for s in sets], pa.binary())]
                 columns.append(pa.array([parities(s) for s in sets], pa.list_(pa.int64())))
                 yield pa.RecordBatch.from_arrays(columns, names=["cls", "grams", "parity"])
 
     return docs.join(classes, "doc_id").select("text", "cls").mapInArrow(run, "cls bigint, grams binary, parity array<bigint>")
 
 
+def pack(grams: np.ndarray) -> bytes:
+    """The upper 48 bits of each n-gram: full sets are most of what the join stores and moves.
+
+    Two different n-grams of a pair of texts of a thousand words agree in them once in 280 million pairs.
+    """
+    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    six = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 6)
+    return np.pad(six, ((0, 0), (2, 0))).view("<u8").ravel()
+
+
 def parities(grams: np.ndarray) -> np.ndarray:
     """Whether an odd number of n-grams falls in each of 1024 parts, as bits."""
     odd = np.bincount((grams >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
@@ -185,7 +198,7 @@ def overlapping(pairs: DataFrame) -> DataFrame:
         for batch in batches:
             near = []
             for a, b in zip(batch.column("grams_a"), batch.column("grams_b"), strict=True):
-                both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), "<u8") for x in (a, b)]))
+                both = np.sort(np.concatenate([unpack(a), unpack(b)]))
                 near.append(9 * int((both[1:] == both[:-1]).sum()) >= 4 * len(both))
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
