@@ -12,11 +12,16 @@ fits (one per brand, one per grid point) run as concurrent Spark jobs.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from functools import reduce
 from itertools import product
+from operator import add
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -28,7 +33,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.constants import BRAND_COLUMNS, FLAG_COLUMNS, LEADER_ALIASES
@@ -403,12 +408,13 @@ def footfall_boosted(units: DataFrame) -> Trained:
 # ------------------------------------------------------------------ segmentation
 
 
-def segment_outlets(survey: DataFrame, k: int = 5, seed: int = SEED, max_rounds: int = 100) -> Trained:
+def segment_outlets(survey: DataFrame, k: int = 5, seed: int = SEED, max_rounds: int = 1000) -> Trained:
     """K-means on the standardised segmentation features, refined until no point changes cluster.
 
-    Spark's k-means|| gives the start; Lloyd rounds then recompute each centre as the mean of its
-    points and reassign every point to the nearest centre (ties to the lower number) until stable,
-    so the partition is converged. The centres and the scaling are kept in ``info``.
+    Spark's k-means|| gives the start; rounds then recompute each centre as the mean of its points and
+    reassign every point to the nearest centre (ties to the lower number) until stable. Points that
+    still move after ``max_rounds`` are an error. The report holds the cluster sizes, ``info`` the
+    centres and the scaling.
     """
     pts = segment_points(survey)
     stats = population_stats(pts, list(SEGMENT_FEATURES.values()))
@@ -417,38 +423,36 @@ def segment_outlets(survey: DataFrame, k: int = 5, seed: int = SEED, max_rounds:
     assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(z)
     km = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(assembled)
     centres = [list(map(float, c)) for c in km.clusterCenters()]
+    centres += [centres[0]] * (k - len(centres))
+
+    def distance(centre: list[float]) -> Column:
+        return reduce(add, [(F.col(f) - F.lit(x)) ** 2 for f, x in zip(feats, centre)])
+
+    def nearest(cs: list[list[float]]) -> Column:
+        distances = F.array(*[distance(c) for c in cs])
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
-    def assign(cs: list[list[float]]):
-        dists = [sum((F.col(f) - F.lit(c[j])) ** 2 for j, f in enumerate(feats)) for c in cs]
-        best = F.lit(0)
-        best_d = dists[0]
-        for i in range(1, len(cs)):
-            better = dists[i] < best_d
-            best = F.when(better, F.lit(i)).otherwise(best)
-            best_d = F.when(better, dists[i]).otherwise(best_d)
-        return best
-
-    labelled = z.withColumn("cluster", assign(centres)).persist()
     n_points = z.select(*feats).distinct().limit(k).count()
     for _ in range(max_rounds):
-        means = {r["cluster"]: [float(r[f]) for f in feats] for r in labelled.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in feats]).collect()}
+        grouped = z.groupBy(nearest(centres).alias("cluster")).agg(*[F.avg(f).alias(f) for f in feats]).collect()
+        means = {r["cluster"]: [float(r[f]) for f in feats] for r in grouped}
         new = [means.get(i, centres[i]) for i in range(k)]
-        empty = [i for i in range(k) if i not in means]
-        if empty and n_points >= k:
-            # Re-seed an empty cluster at the point farthest from its own centre.
-            own = sum((F.col(f) - F.element_at(F.array(*[F.lit(c[j]) for c in new]), F.col("cluster") + 1)) ** 2 for j, f in enumerate(feats))
-            far = labelled.orderBy(own.desc(), F.col("sn")).limit(len(empty)).collect()
-            for i, r in zip(empty, far):
+        empty = [i for i in range(k) if i not in means] if n_points >= k else []
+        if empty:
+            # An empty cluster starts again at the point farthest from its own centre.
+            own = F.array_min(F.array(*[distance(c) for c in means.values()]))
+            for i, r in zip(empty, z.orderBy(own.desc(), "sn").limit(len(empty)).collect()):
                 new[i] = [float(r[f]) for f in feats]
-        nxt = labelled.withColumn("prev", F.col("cluster")).withColumn("cluster", assign(new)).persist()
-        moved = nxt.where(F.col("prev") != F.col("cluster")).limit(1).count()
-        labelled.unpersist()
-        labelled, centres = nxt.drop("prev"), new
-        if not moved and not (empty and n_points >= k):
+        moved = bool(empty) or bool(z.where(nearest(new) != nearest(centres)).take(1))
+        centres = new
+        if not moved:
             break
+    else:
+        raise RuntimeError(f"segments still changed after {max_rounds} rounds")
+    labelled = z.select("sn", nearest(centres).alias("cluster"))
     sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
     info = {"centres": centres, "scaling": {c: list(v) for c, v in stats.items()}}
-    return Trained("segment_outlets", None, labelled.select("sn", F.col("cluster").cast("int").alias("cluster")), sizes, info=info)
+    return Trained("segment_outlets", None, labelled, sizes, info=info)
 
 
 # ------------------------------------------------------------------ app scoring
@@ -563,29 +567,44 @@ def score_brand_availability(
 # ------------------------------------------------------------------ storage
 
 
-def save_models(trained: Sequence[Trained], path: str) -> DataFrame:
-    """Save every fitted pipeline under ``path`` by target name (``/`` and spaces become ``_``), with a manifest."""
-    rows = []
-    for t in trained:
-        if t.model is None:
-            continue
-        key = t.target.replace("/", "_").replace(" ", "_")
-        t.model.write().overwrite().save(f"{path.rstrip('/')}/{key}")
-        rows.append((t.target, key, json.dumps(t.labels), json.dumps(t.info, default=str)))
-    spark = trained[0].predictions.sparkSession
-    manifest = spark.createDataFrame(rows, "target string, key string, labels string, info string")
-    manifest.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}/_manifest")
-    return manifest
-
-
-def load_models(spark, path: str, targets: Sequence[str]) -> dict[str, PipelineModel | None]:
-    """Reload models by target name; a target that was never stored (or is missing) maps to None."""
-    out: dict[str, PipelineModel | None] = {}
-    for target in targets:
-        key = target.replace("/", "_").replace(" ", "_")
-        try:
-            out[target] = PipelineModel.load(f"{path.rstrip('/')}/{key}")
-        except Exception:
-            out[target] = None
-    return out
+MODEL_RECORD = "target string, version string, saved_at timestamp, fitted boolean, labels string, info string, report string"
+
 
+def _model_folder(path: str, target: str) -> str:
+    return f"{path.rstrip('/')}/{target.replace('/', '_').replace(' ', '_')}"
+
+
+def save_models(trained: Sequence[Trained], path: str) -> None:
+    """Save each model as a new version under ``path`` by target name (``/`` and spaces become ``_``).
+
+    A version is the fitted pipeline and, written last, its record: labels, settings and report rows as
+    JSON. Earlier versions and other models' records stay as they are.
+    """
+    for t in trained:
+        spark, version = t.predictions.sparkSession, uuid.uuid4().hex
+        folder = f"{_model_folder(path, t.target)}/{version}"
+        if t.model is not None:
+            t.model.save(f"{folder}/pipeline")
+        report = [r.asDict() for r in t.report.collect()] if t.report is not None else []
+        row = (t.target, version, datetime.now(UTC), t.model is not None, json.dumps(t.labels), json.dumps(t.info, default=str), json.dumps(report))
+        spark.createDataFrame([row], MODEL_RECORD).coalesce(1).write.json(f"{folder}/record")
+
+
+def model_record(spark: SparkSession, path: str, target: str) -> Row | None:
+    """The record of the newest version of a model, or None if it was never stored."""
+    try:
+        records = spark.read.schema(MODEL_RECORD).json(f"{_model_folder(path, target)}/*/record")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return records.orderBy(F.desc("saved_at")).first()
+
+
+def load_models(spark: SparkSession, path: str, targets: Sequence[str]) -> dict[str, PipelineModel | None]:
+    """The newest stored pipeline of each target; one that was never stored maps to None."""
+    records = {t: model_record(spark, path, t) for t in targets}
+    return {
+        t: PipelineModel.load(f"{_model_folder(path, t)}/{r.version}/pipeline") if r and r.fitted else None
+        for t, r in records.items()
+    }

@@ -1,12 +1,13 @@
 """Model jobs over the survey and the app tables, taking ``(spark, root)``.
 
-Training jobs return held-out predictions and store the fitted pipeline, with its label mapping,
-under ``<scratch>/models/<target>`` (the session's shared checkpoint folder). Scoring jobs return
+Training jobs return held-out predictions and store the fitted pipeline, with its label mapping and
+report, under ``<scratch>/models/<target>`` (the session's shared checkpoint folder). Scoring jobs return
 one prediction per app outlet or consumer.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,7 @@ def model_dir(spark: SparkSession) -> str:
 
 
 def _store(spark: SparkSession, *trained: M.Trained) -> None:
-    fitted = [t for t in trained if t.model is not None]
-    if fitted:
-        M.save_models(fitted, model_dir(spark))
+    M.save_models(trained, model_dir(spark))
 
 
 def _units(spark: SparkSession, root: str, with_stock: bool) -> DataFrame:
@@ -112,8 +111,10 @@ def footfall_boosted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_outlets(spark: SparkSession, root: str) -> DataFrame:
-    """Five k-means segments of all surveyed outlets with coordinates."""
-    return M.segment_outlets(_survey(spark, root)).predictions
+    """Five k-means segments of all surveyed outlets with coordinates; centres, scaling and sizes are stored."""
+    t = M.segment_outlets(_survey(spark, root))
+    _store(spark, t)
+    return t.predictions
 
 
 def score_stock_condition(spark: SparkSession, root: str) -> DataFrame:
@@ -160,8 +161,8 @@ def save_and_load_models(spark: SparkSession, root: str) -> DataFrame:
     M.save_models(trained, path)
     wanted = [t.target for t in trained] + ["dominant_brand_forest"]
     loaded = M.load_models(spark, path, wanted)
-    labels = {t.target: ", ".join(t.labels) for t in trained}
-    rows = [(t, loaded[t] is not None, labels.get(t)) for t in wanted]
+    records = {t: M.model_record(spark, path, t) for t in wanted}
+    rows = [(t, loaded[t] is not None, ", ".join(json.loads(r.labels)) if r else None) for t, r in records.items()]
     return spark.createDataFrame(rows, "target string, loaded boolean, labels string")
 
 
@@ -185,7 +186,7 @@ def train_model_suite(spark: SparkSession, root: str, boost_grid: dict | None =
         t.target = f"{t.target}_boosted"
     packages = M.presence_models(units_all, PACKAGE_COLUMNS, "logistic")
     segments = M.segment_outlets(survey)
-    M.save_models([t for t in trained + logistic + boosted + packages if t.model is not None], f"{model_dir(spark)}/suite")
+    M.save_models([*trained, *logistic, *boosted, *packages, segments], f"{model_dir(spark)}/suite")
     metrics = []
     for t in trained:
         if t.report is None:

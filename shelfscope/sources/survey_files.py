@@ -4,10 +4,9 @@
 operators take (``export_id``, ``line_no``, ``c01``..``c36``). Every value is read as text with
 a positional schema, so repeated header names such as ``Others`` cannot collide. Spark's header
 option drops the first line of every file (the grouping banner) even when a file is split
-across tasks; the real header, now the first record of each file, is recognised by matching the
-header text of the first file. Line numbers are not exposed by the CSV reader, so ``line_no``
-is 2 for a header and otherwise an increasing number from 3 that keeps the file's order and is
-unique within the file.
+across tasks; the first record left in each file is its header. Line numbers are not exposed by
+the CSV reader, so ``line_no`` is 2 for a header and otherwise an increasing number from 3 that
+keeps the file's order and is unique within the file.
 """
 
 from __future__ import annotations
@@ -16,49 +15,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.functions.constants import EXPORT_FIELDS
+from shelfscope.functions.constants import EXPORT_FIELDS, FLAG_COLUMNS
+from shelfscope.operators.features import coerce_indicators
 
 
 def export_schema(n_fields: int = EXPORT_FIELDS) -> T.StructType:
     return T.StructType([T.StructField(f"c{i:02d}", T.StringType(), True) for i in range(1, n_fields + 1)])
 
 
-def read_export_csv(
-    spark: SparkSession, path: str, n_fields: int = EXPORT_FIELDS, header: list[str] | None = None, multi_line: bool = False
-) -> DataFrame:
-    """Raw export CSV files as export lines, banner dropped and header marked with line_no 2.
+def read_export_csv(spark: SparkSession, path: str, n_fields: int = EXPORT_FIELDS, multi_line: bool = False) -> DataFrame:
+    """Raw export CSV files as export lines, banner dropped and each file's own header marked with line_no 2.
 
-    ``header`` (the real header fields) is read from the first file's second record when not
-    given; only those two records of one file are read for it. ``multi_line`` allows quoted
-    values with line breaks, at the cost of reading each file in one task.
+    ``multi_line`` allows quoted values with line breaks, at the cost of reading each file in one task.
     """
     schema = export_schema(n_fields)
-    reader = (
+    rows = (
         spark.read.schema(schema).option("header", True).option("enforceSchema", True).option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+        .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_at"))
     )
-    rows = reader.csv(path).withColumn("_file", F.input_file_name())
-    if header is None:
-        first_file = rows.select("_file").limit(1).collect()
-        if not first_file:
-            return rows.select(F.lit(None).cast("bigint").alias("export_id"), F.lit(None).cast("bigint").alias("line_no"),
-                               *schema.fieldNames()).limit(0)
-        sample = reader.csv(first_file[0]["_file"]).limit(1).collect()
-        header = [sample[0][c] for c in schema.fieldNames()] if sample else []
-    is_header = F.lit(True)
-    for c, h in zip(schema.fieldNames(), header):
-        is_header = is_header & (F.col(c).eqNullSafe(F.lit(h)))
-    return rows.select(
+    headers = rows.groupBy("_file").agg(F.min(F.when(F.col("_block") == 0, F.col("_at"))).alias("_header"))
+    return rows.join(headers, "_file").select(
         F.xxhash64("_file").alias("export_id"),
-        F.when(is_header, F.lit(2)).otherwise(F.monotonically_increasing_id() + 3).cast("bigint").alias("line_no"),
+        F.when(F.col("_at") == F.col("_header"), 2).otherwise(F.col("_at") + 3).cast("bigint").alias("line_no"),
         *schema.fieldNames(),
     )
 
 
+def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A clean survey written as CSV: numbers typed, flags as whole numbers (missing or unparsable as 0), the rest text."""
+    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    numbers = {"sn": "bigint", "latitude": "double", "longitude": "double"}
+    return coerce_indicators(df.withColumns({c: F.col(c).try_cast(t) for c, t in numbers.items()}), FLAG_COLUMNS)
+
+
 def write_clean_survey(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write the clean survey to a new path, as Parquet (default) or CSV with a header row."""
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        writer.options(header=True, escape='"', **kept).csv(path)
     else:
         writer.parquet(path)

@@ -31,7 +31,7 @@ def start_survey_export_stream(
     """Stream export files (one whole export per file) into the long field table at ``sink``.
 
     Banner and header lines are resolved within each batch, since a file carries its own header.
-    The sink is partitioned by export_id, and exports already present are skipped.
+    Exports already present in the sink are skipped.
     """
     lines = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
@@ -43,7 +43,7 @@ def start_survey_export_stream(
         if table_exists(spark, sink):
             loaded = spark.read.parquet(sink).select("export_id").distinct()
             pending = batch.join(loaded, "export_id", "left_anti")
-        cleaning.long_fields(pending).write.mode("append").partitionBy("export_id").parquet(sink)
+        cleaning.long_fields(pending).write.mode("append").parquet(sink)
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -60,24 +60,21 @@ def start_app_action_stream(
     sink_root: str,
     checkpoint: str,
     schema: T.StructType,
-    resend_window: str = "30 days",
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream app actions, in arrival order, into the interaction log, the ratings and a record of
     every loaded action under ``sink_root``.
 
-    Resends (same action_id, later arrival) are dropped by streaming state kept for
-    ``resend_window`` of arrival time; the sinks' key checks catch any resend arriving later
-    still. Lateness is measured on arrival, not on event time, so an event days late loads like
-    any other.
+    Resends (same action_id, later arrival) are dropped by streaming state that keeps every action_id,
+    so an action loads however late it arrives. ``build_session`` keeps such state on disk.
     """
     known = broadcast_if_small(brands.groupBy("name").agg(F.min("brand_id").alias("known_id")), 1_000_000)
     actions = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
         .parquet(source)
     )
-    first = actions.withWatermark("received_at", resend_window).dropDuplicatesWithinWatermark(["action_id"])
+    first = actions.dropDuplicates(["action_id"])
 
     def load(batch: DataFrame, batch_id: int) -> None:
         classified = label_actions(batch.join(known, F.col("brand_name") == F.col("name"), "left")).persist()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import normalize_name, protect_and_split, title_case
 from shelfscope.operators import cleaning
 from shelfscope.plans import survey as S
+from shelfscope.sources.survey_files import read_clean_csv, read_export_csv, write_clean_survey
 
 PAIRS = [
     (S.export_header_names, S.EXPORT_HEADER_NAMES_SQL),
@@ -107,10 +108,23 @@ def test_clean_survey_keeps_every_line(spark, root):
     lines = spark.read.parquet(f"{root}/survey_export.parquet")
     clean = S.clean_survey(spark, root)
     assert clean.count() == lines.where("line_no >= 3").count()
-    cols = set(clean.columns) - {"export_id", "line_no"}
+    cols = set(clean.columns)
     assert {"S/N", "Latitude", "Longitude", "Type_Of_Outlet", "Coca_Cola", "7up", "Product_Others",
             "In_Refrigerator/Cooler", "Stock_Condition"} <= cols
-    assert len(cols) == 30
+    assert len(clean.columns) == 30
+
+
+def test_clean_survey_names_every_field(spark):
+    # Made-up export lines: a repeated header is an error, a header missing in one export is taken from the next.
+    header = [f"H{i}" for i in range(1, 37)]
+    rows = [[str(i + p) for p in range(36)] for i in range(3)]
+    with pytest.raises(ValueError, match="repeated header"):
+        cleaning.clean_survey(_lines(spark, [*header[:-1], "h1"], rows))
+    unnamed = _lines(spark, [None, *header[1:]], rows)
+    with pytest.raises(ValueError, match="no header"):
+        cleaning.clean_survey(unnamed)
+    both = unnamed.unionByName(_lines(spark, header, rows).withColumn("export_id", F.lit(2).cast("long")))
+    assert cleaning.clean_survey(both).columns == [f"H{i}" for i in range(1, 37)]
 
 
 def test_load_is_idempotent(spark, small_root, tmp_path):
@@ -122,9 +136,24 @@ def test_load_is_idempotent(spark, small_root, tmp_path):
     assert spark.read.parquet(sink).count() == cleaning.long_fields(lines).count()
 
 
-def test_export_csv_round_trip(spark, small_root, tmp_path):
-    from shelfscope.sources.survey_files import read_export_csv
+def test_clean_csv_round_trip(spark, small_root, tmp_path):
+    survey = spark.read.parquet(f"{small_root}/outlet_survey.parquet")
+    write_clean_survey(survey, str(tmp_path / "clean"), "csv")
+    back = read_clean_csv(spark, str(tmp_path / "clean"))
+    some = ["sn", "latitude", "type_of_outlet", "coca_cola", "can_33cl", "stock_condition"]
+    assert back.columns == survey.columns
+    assert sorted(map(repr, back.select(some).collect())) == sorted(map(repr, survey.select(some).collect()))
 
+
+def test_csv_headers_are_per_file(spark, tmp_path):
+    # Made-up exports whose headers differ.
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text(f"banner,,\n{name}1,{name}2,{name}3\n1,2,3\n4,5,6\n")
+    lines = read_export_csv(spark, str(tmp_path), n_fields=3)
+    assert {r.c01 for r in lines.where("line_no = 2").collect()} == {"a1", "b1"} and lines.count() == 6
+
+
+def test_export_csv_round_trip(spark, small_root, tmp_path):
     lines = spark.read.parquet(f"{small_root}/survey_export.parquet")
     ids = [r[0] for r in lines.select("export_id").distinct().collect()]
     for i in ids:

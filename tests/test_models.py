@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -101,7 +103,13 @@ def test_save_and_load_round_trip(spark, small_root, tmp_path):
     t = M.multi_brand_classifier(units)
     M.save_models([t], str(tmp_path))
     loaded = M.load_models(spark, str(tmp_path), [t.target, "never_stored"])
-    assert loaded["never_stored"] is None
+    assert loaded["never_stored"] is None and loaded[t.target] is not None
+    segments = M.segment_outlets(survey)
+    M.save_models([segments], str(tmp_path))
+    assert json.loads(M.model_record(spark, str(tmp_path), t.target).labels) == t.labels
+    record = M.model_record(spark, str(tmp_path), "segment_outlets")
+    assert len(json.loads(record.info)["centres"]) == 5
+    assert sum(r["n"] for r in json.loads(record.report)) == segments.predictions.count()
     rows = P.save_and_load_models(spark, small_root).collect()
     assert {r.target: r.loaded for r in rows}["dominant_brand_forest"] is False
 
