@@ -109,6 +109,7 @@ POS_OUTLET_TYPE = 4
 POS_PRODUCTS = 5
 POS_DISPLAYS = 21
 POS_PACKAGES = 27
+POS_STOCK_CONDITION = 32
 POS_SHELF_LEADER = 33
 
 STOCK_LABEL_WELL = "Well stocked"

@@ -11,12 +11,13 @@ from shelfscope.functions.constants import EARTH_RADIUS_KM
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance in km between two points given in degrees (``atan2`` form).
 
-    The inner term is clamped to [0, 1] so rounding never produces NaN for antipodal points.
+    The inner term is clamped to [0, 1] so rounding never produces NaN for antipodal points. A missing
+    coordinate gives null.
     """
     p1 = F.radians(lat1)
     p2 = F.radians(lat2)
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    a = F.when(a > 1, 1.0).when(a < 0, 0.0).otherwise(a)
     return F.lit(radius_km) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))

@@ -22,13 +22,18 @@ def located(outlets: DataFrame) -> DataFrame:
     return outlets.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
-def nearest_outlets(users: DataFrame, outlets: DataFrame, k: int = 5, materialize: Callable = cut_lineage) -> DataFrame:
-    """The k nearest outlets (great-circle) of every user with a home: user_id, rank, outlet_id, distance_km."""
+def nearest_outlets(
+    users: DataFrame, outlets: DataFrame, k: int = 5, materialize: Callable = cut_lineage, within_km: float = math.inf
+) -> DataFrame:
+    """The k nearest outlets (great-circle) of every user with a home: user_id, rank, outlet_id, distance_km.
+
+    Outlets farther than ``within_km`` are left out, and the search stops there.
+    """
     res = knn(
         homes(users), located(outlets), k, metric=HAVERSINE,
         probe_cols=("user_id", "home_latitude", "home_longitude"),
         candidate_cols=("outlet_id", "latitude", "longitude"),
-        materialize=materialize,
+        materialize=materialize, within=within_km,
     )
     return res.select(F.col("pid").alias("user_id"), "rank", F.col("cid").alias("outlet_id"), F.col("distance").alias("distance_km"))
 

@@ -1,4 +1,4 @@
-"""Exact k-nearest-neighbour joins on a grid, for great-circle or planar distance.
+"""Exact k-nearest-neighbour joins and counts within a radius on a grid.
 
 Catalyst cannot turn a distance predicate into an equi-join, so both sides get grid-cell keys:
 every probe is joined to the cells that cover a disc of radius ``r`` around it. A probe is
@@ -17,12 +17,15 @@ Skew is handled before any join:
 Per round, the exploded probe cells are broadcast only when their row count is checked to be
 small; otherwise both sides shuffle on the cell key. Lineage is cut between rounds. Results are
 ranked by (distance, candidate id), and fanned back out to every probe at a coordinate.
+
+``count_within`` adds up grid cells that lie wholly within the radius and compares single points only in
+the cells that its edge crosses.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +38,7 @@ HAVERSINE = "haversine"
 PLANAR = "planar"
 KM_PER_DEGREE = math.pi * EARTH_RADIUS_KM / 180.0
 POLAR_MARGIN_DEG = 5.0
+CELLS_PER_RADIUS = 6
 
 
 def _distance(metric: str, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -105,6 +109,52 @@ def _gap_to_box(metric: str, box) -> Column:
     return F.sqrt(F.pow(F.col("px") - cx, 2) + F.pow(F.col("py") - cy, 2))
 
 
+def _meet(probes: DataFrame, cells: DataFrame, metric: str, r: float, d: float, ncols: int, match: Sequence[str],
+          max_broadcast_rows: int) -> DataFrame:
+    """Join each probe with the rows of ``cells`` (keyed by ``kx``, ``ky``) that its disc of radius r may reach."""
+    rows, cols, polar = _probe_cells(metric, r, d, ncols)
+    base = probes.select("px", "py", *match, polar.alias("_polar"), F.explode(rows).alias("kx"), cols.alias("_cols"))
+    flat = base.where(~F.col("_polar")).select("px", "py", *match, "kx", F.explode("_cols").alias("ky"))
+    met = broadcast_if_small(flat, max_broadcast_rows).join(cells, ["kx", "ky", *match])
+    if metric != HAVERSINE:
+        return met
+    polar_rows = base.where(F.col("_polar")).select("px", "py", *match, "kx")
+    return met.unionByName(broadcast_if_small(polar_rows, max_broadcast_rows).join(cells, ["kx", *match]))
+
+
+def count_within(
+    probes: DataFrame, candidates: DataFrame, radius_km: float, *, match: Sequence[str] = (), per: Sequence[str] = (),
+    max_broadcast_rows: int = 2_000_000,
+) -> DataFrame:
+    """How many candidates lie at most ``radius_km`` from each distinct probe point, on the great circle.
+
+    ``probes`` hold ``px`` and ``py`` (latitude, longitude), ``candidates`` hold ``cx`` and ``cy``. Columns in
+    ``match`` exist on both sides and must be equal; columns in ``per`` split the count by a property of the
+    candidates. The result has ``px``, ``py``, both sets of columns and ``n``, and no row for a count of 0.
+    Candidates at one point are added up first, so a crowded point costs one comparison.
+    """
+    keys = [*match, *per]
+    d, ncols = _cells(HAVERSINE, radius_km / CELLS_PER_RADIUS)
+    kx, ky = _candidate_keys(HAVERSINE, d, ncols)
+    points = (
+        candidates.where(F.col("cx").isNotNull() & F.col("cy").isNotNull())
+        .groupBy("cx", "cy", *keys).agg(F.count(F.lit(1)).alias("n")).withColumns({"kx": kx, "ky": ky})
+    )
+    cells = points.groupBy("kx", "ky", *keys).agg(F.sum("n").alias("n"))
+    asked = probes.where(F.col("px").isNotNull() & F.col("py").isNotNull()).select("px", "py", *match).distinct()
+    centre = (F.least((F.col("kx") + 0.5) * d - 90.0, F.lit(90.0)), (F.col("ky") + 0.5) * d - 180.0)
+    reach = 0.75 * d * KM_PER_DEGREE  # a little over half a cell's diagonal
+    met = _meet(asked, cells, HAVERSINE, radius_km * 1.000001, d, ncols, match, max_broadcast_rows).withColumn(
+        "_away", haversine_km(F.col("px"), F.col("py"), *centre)
+    )
+    whole = met.where(F.col("_away") <= radius_km - reach).select("px", "py", *keys, "n")
+    edge = met.where((F.col("_away") > radius_km - reach) & (F.col("_away") <= radius_km + reach)).drop("n", "_away")
+    single = edge.join(points, ["kx", "ky", *keys]).where(
+        haversine_km(F.col("px"), F.col("py"), F.col("cx"), F.col("cy")) <= radius_km
+    )
+    return whole.unionByName(single.select("px", "py", *keys, "n")).groupBy("px", "py", *keys).agg(F.sum("n").alias("n"))
+
+
 def knn(
     probes: DataFrame,
     candidates: DataFrame,
@@ -114,6 +164,8 @@ def knn(
     probe_cols: tuple[str, str, str] = ("pid", "px", "py"),
     candidate_cols: tuple[str, str, str] = ("cid", "cx", "cy"),
     exclude_self: bool = False,
+    match: Sequence[str] = (),
+    within: float = math.inf,
     growth: float = 8.0,
     materialize: Callable[[DataFrame], DataFrame] = cut_lineage,
     max_broadcast_rows: int = 2_000_000,
@@ -122,20 +174,21 @@ def knn(
 
     Ranks run from 1 by distance, ties by candidate id. Rows with a null coordinate on either
     side take no part. With ``exclude_self`` a candidate whose id equals the probe id is skipped
-    (for self-joins). A probe gets fewer than k rows only when fewer candidates exist.
+    (for self-joins). Columns in ``match`` exist on both sides and must be equal. A probe gets fewer than
+    k rows only when fewer candidates exist at a distance of at most ``within``.
     """
     pid, pxn, pyn = probe_cols
     cid, cxn, cyn = candidate_cols
     keep = k + 1 if exclude_self else k
-    probes = probes.select(F.col(pid).alias("pid"), F.col(pxn).alias("px"), F.col(pyn).alias("py")).where(
+    probes = probes.select(F.col(pid).alias("pid"), F.col(pxn).alias("px"), F.col(pyn).alias("py"), *match).where(
         F.col("px").isNotNull() & F.col("py").isNotNull()
     )
-    cands = candidates.select(F.col(cid).alias("cid"), F.col(cxn).alias("cx"), F.col(cyn).alias("cy")).where(
+    cands = candidates.select(F.col(cid).alias("cid"), F.col(cxn).alias("cx"), F.col(cyn).alias("cy"), *match).where(
         F.col("cx").isNotNull() & F.col("cy").isNotNull()
     )
-    same_point = Window.partitionBy("cx", "cy").orderBy("cid")
+    same_point = Window.partitionBy("cx", "cy", *match).orderBy("cid")
     cands = materialize(cands.withColumn("_n", F.row_number().over(same_point)).where(F.col("_n") <= keep).drop("_n"))
-    points = materialize(probes.select("px", "py").distinct())
+    points = materialize(probes.select("px", "py", *match).distinct())
 
     stats = cands.agg(
         F.count(F.lit(1)).alias("n"), F.min("cx").alias("x0"), F.max("cx").alias("x1"), F.min("cy").alias("y0"),
@@ -165,6 +218,7 @@ def knn(
         h = max(q["qx"][1] - q["qx"][0], r_all * 1e-6)
         w = max(q["qy"][1] - q["qy"][0], r_all * 1e-6)
         floor_r = r_all * 1e-9
+    r_all = min(r_all, within * 1.000001)
     r = min(max(1.5 * math.sqrt(need * h * w / (math.pi * 0.98 * stats["n"])), floor_r), r_all)
 
     settled_parts: list[DataFrame] = []
@@ -172,32 +226,23 @@ def knn(
     while True:
         last = r >= r_all
         d, ncols = _cells(metric, r)
-        rows, cols, polar = _probe_cells(metric, r, d, ncols)
         kx, ky = _candidate_keys(metric, d, ncols)
-        cand_cells = cands.select("cid", "cx", "cy", kx.alias("kx"), ky.alias("ky"))
-        base = pending.select("px", "py", polar.alias("_polar"), F.explode(rows).alias("kx"), cols.alias("_cols"))
-        flat = base.where(~F.col("_polar")).select("px", "py", "kx", F.explode("_cols").alias("ky"))
-        pairs = broadcast_if_small(flat, max_broadcast_rows).join(cand_cells, ["kx", "ky"])
-        if metric == HAVERSINE:
-            polar_rows = base.where(F.col("_polar")).select("px", "py", "kx")
-            pairs = pairs.select("px", "py", "cid", "cx", "cy").unionByName(
-                broadcast_if_small(polar_rows, max_broadcast_rows).join(cand_cells.drop("ky"), ["kx"]).select(
-                    "px", "py", "cid", "cx", "cy"
-                )
-            )
-        pairs = pairs.select("px", "py", "cid", _distance(metric, F.col("px"), F.col("py"), F.col("cx"), F.col("cy")).alias("distance"))
-        if not last:
-            pairs = pairs.where(F.col("distance") <= r)
-        order = Window.partitionBy("px", "py").orderBy("distance", "cid")
+        pairs = _meet(pending, cands.withColumns({"kx": kx, "ky": ky}), metric, r, d, ncols, match, max_broadcast_rows)
+        pairs = pairs.select(
+            "px", "py", *match, "cid", _distance(metric, F.col("px"), F.col("py"), F.col("cx"), F.col("cy")).alias("distance")
+        )
+        if not last or within < math.inf:
+            pairs = pairs.where(F.col("distance") <= min(r, within))
+        order = Window.partitionBy("px", "py", *match).orderBy("distance", "cid")
         ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= need)
-        ranked = ranked.withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("px", "py")))
+        ranked = ranked.withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("px", "py", *match)))
         ranked = materialize(ranked)
         done = ranked.where(F.col("found") >= need).drop("found") if not last else ranked.drop("found")
         settled_parts.append(done)
         if last:
             break
         # Both inputs are already written tables, so the pending set needs no lineage cut of its own.
-        pending = pending.join(done.select("px", "py"), ["px", "py"], "left_anti")
+        pending = pending.join(done, ["px", "py", *match], "left_anti")
         gap = pending.agg(F.min(_gap_to_box(metric, stats)).alias("g")).first()["g"]
         if gap is None:
             break
@@ -207,7 +252,7 @@ def knn(
     settled = settled_parts[0]
     for part in settled_parts[1:]:
         settled = settled.unionByName(part)
-    fanned = probes.join(broadcast_if_small(settled, max_broadcast_rows), ["px", "py"])
+    fanned = probes.join(broadcast_if_small(settled, max_broadcast_rows), ["px", "py", *match])
     if exclude_self:
         fanned = fanned.where(F.col("cid") != F.col("pid"))
         fanned = fanned.withColumn("rank", F.row_number().over(Window.partitionBy("pid").orderBy("rank"))).where(

@@ -228,6 +228,13 @@ def stock_condition_forest(units: DataFrame, trees: int = FOREST_TREES, depth: i
     return t
 
 
+def score_visits(visits: DataFrame, model: PipelineModel) -> DataFrame:
+    """The stock condition that a fitted model predicts for each visit, beside the ``recorded`` one."""
+    return model.transform(with_assortment(visits)).select(
+        "export_id", "line_no", "recorded", F.col("predicted_label").alias("prediction")
+    )
+
+
 def dominant_brand_forest(units: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_MAX_DEPTH) -> Trained:
     """Balanced forest for the shelf-leading label (aliases not merged); empty with under two labels."""
     rows = unit_rows(units.where(F.col("dominant_brand") != "Unknown"), "dominant_brand").withColumn("label", F.col("dominant_brand"))
@@ -543,14 +550,15 @@ def score_brand_availability(
 ) -> DataFrame:
     """Probability that each matched consumer's favourite is available at their matched outlet.
 
-    Each outlet is scored once per brand model; matches join those scores on (outlet, brand).
+    Each brand model scores the distinct pairs of type code and brand count, and outlets look theirs up.
     """
     models = availability_models(survey)
-    feats = app_outlet_features(outlets, outlet_brands, brands)
+    outlet_features = app_outlet_features(outlets, outlet_brands, brands)
+    feats = outlet_features.drop("outlet_id").distinct()
     scored = []
     for b, (model, one) in models.items():
         prob = vector_to_array("probability")[one] if one is not None else F.lit(0.0)
-        scored.append(model.transform(feats).select("outlet_id", F.lit(b).alias("brand_column"), prob.alias("probability")))
+        scored.append(model.transform(feats).select("type_code", "n_brands", F.lit(b).alias("brand_column"), prob.alias("probability")))
     fav = users.select("user_id", "favourite_drink").where(F.col("favourite_drink").isNotNull())
     fav = fav.withColumn("brand_column", alias_lookup(title_case(strip_ws(F.col("favourite_drink"))), aliases))
     base = matches.join(fav, "user_id")
@@ -559,7 +567,8 @@ def score_brand_availability(
     table = scored[0]
     for s in scored[1:]:
         table = table.unionByName(s)
-    return base.join(table, ["outlet_id", "brand_column"], "left").select(
+    known = base.join(outlet_features.select("outlet_id", "type_code", "n_brands"), "outlet_id", "left")
+    return known.join(table, ["type_code", "n_brands", "brand_column"], "left").select(
         "user_id", "outlet_id", "favourite_drink", "brand_column", "probability"
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.catalog import MAX_BROADCAST_BRANDS, stocked_brands
-from shelfscope.operators.geo import outlet_coverage
+from shelfscope.operators.geo import nearest_outlets
 from shelfscope.session import broadcast_if_small, cut_lineage
 
 
@@ -26,12 +26,9 @@ def consumers_with_home(users: DataFrame) -> DataFrame:
 
 def consumer_matches(users: DataFrame, outlets: DataFrame, radius_km: float = 2.0, materialize: Callable = cut_lineage) -> DataFrame:
     """Per consumer with a home: the nearest outlet and its distance, null unless within the radius."""
-    cov = outlet_coverage(consumers_with_home(users), outlets, radius_km, materialize)
-    return cov.select(
-        "user_id",
-        F.when(F.col("within_2km"), F.col("outlet_id")).alias("outlet_id"),
-        F.when(F.col("within_2km"), F.col("distance_km")).alias("distance_km"),
-    )
+    consumers = consumers_with_home(users)
+    nearest = nearest_outlets(consumers, outlets, 1, materialize, within_km=radius_km)
+    return consumers.select("user_id").join(nearest.drop("rank"), "user_id", "left")
 
 
 def consumer_recommendations(
@@ -42,14 +39,17 @@ def consumer_recommendations(
     radius_km: float = 2.0,
     materialize: Callable = cut_lineage,
     max_broadcast_outlets: int = 5_000_000,
+    matches: DataFrame | None = None,
 ) -> DataFrame:
     """Rows per consumer with a home: user_id, outlet_id, distance_km, status, brand.
 
     status is ``too_far`` (no outlet within reach), ``none`` (no known favourite or an empty
     outlet), ``available`` (the favourite is stocked) or ``alternative`` (one row per stocked
-    brand of the favourite's category, or per stocked brand when none shares it).
+    brand of the favourite's category, or per stocked brand when none shares it). ``matches`` takes a result
+    of ``consumer_matches`` that is there already.
     """
-    matches = consumer_matches(users, outlets, radius_km, materialize)
+    if matches is None:
+        matches = consumer_matches(users, outlets, radius_km, materialize)
     shelf = stocked_brands(outlet_brands, brands).groupBy("outlet_id").agg(
         F.collect_list(F.struct("brand_id", "name", "category")).alias("stocked")
     )

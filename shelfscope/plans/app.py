@@ -82,7 +82,8 @@ WITH h AS (SELECT home_latitude AS ulat, home_longitude AS ulon FROM users WHERE
 sel AS (SELECT DISTINCT ob.outlet_id FROM outlet_brands ob JOIN brands b ON b.brand_id = ob.brand_id
         WHERE b.name = 'Coca-Cola')
 SELECT o.outlet_id, o.name, o.outlet_type, o.latitude, o.longitude,
-       round({_hav("h.ulat", "h.ulon", "o.latitude", "o.longitude")}, 2) AS distance_km
+       CASE WHEN h.ulat + h.ulon + o.latitude + o.longitude IS NOT NULL
+            THEN round({_hav("h.ulat", "h.ulon", "o.latitude", "o.longitude")}, 2) END AS distance_km
 FROM outlets o JOIN sel ON sel.outlet_id = o.outlet_id LEFT JOIN h ON true
 """
 

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.constants import BRAND_COLUMNS, PACKAGE_COLUMNS
 from shelfscope.operators import models as M
+from shelfscope.operators.cleaning import survey_visits
+from shelfscope.operators.geo import nearest_outlets
+from shelfscope.operators.preference import fit_preferences, held_out_rank, rank_brands
+from shelfscope.operators.prep import classification_report
 from shelfscope.operators.recommend import consumer_matches, consumer_recommendations
-from shelfscope.session import scratch_dir
+from shelfscope.session import cut_lineage, new_folder, scratch_dir
 from shelfscope.sources.tables import read_table
 
 
@@ -117,6 +121,32 @@ def segment_outlets(spark: SparkSession, root: str) -> DataFrame:
     return t.predictions
 
 
+def score_new_visits(spark: SparkSession, root: str, trees: int = M.FOREST_TREES) -> DataFrame:
+    """Predict the stock condition of every exported visit with the stored forest, and store how well it did.
+
+    The forest is fitted on the clean survey and stored first; scoring uses the copy loaded by name.
+    """
+    trained = M.stock_condition_forest(_units(spark, root, True), trees=trees)
+    _store(spark, trained)
+    scored = M.score_visits(
+        survey_visits(read_table(spark, root, "survey_export")), M.load_models(spark, model_dir(spark), [trained.target])[trained.target]
+    )
+    scored = cut_lineage(scored)
+    report = classification_report(scored.where(F.col("recorded").isNotNull()).select(F.col("recorded").alias("label"), "prediction"))
+    _store(spark, M.Trained("new_visits", None, scored, report, trained.labels))
+    return scored
+
+
+def consumer_preference_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every brand ranked for each consumer who accepted alternatives; the model and its report are stored."""
+    brands = read_table(spark, root, "brands")
+    path = new_folder(spark, "preference-tables")
+    model = fit_preferences(read_table(spark, root, "user_interactions"), brands, path)
+    ranked = rank_brands(model)
+    _store(spark, M.Trained("consumer_preferences", None, ranked, held_out_rank(ranked, model), info={"tables": path}))
+    return ranked
+
+
 def score_stock_condition(spark: SparkSession, root: str) -> DataFrame:
     """Predicted stock condition of every app outlet."""
     outlets, links, brands = (read_table(spark, root, n) for n in ("outlets", "outlet_brands", "brands"))
@@ -126,20 +156,18 @@ def score_stock_condition(spark: SparkSession, root: str) -> DataFrame:
 def score_brand_availability(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each matched consumer's favourite drink is at their matched outlet."""
     users, outlets, links, brands = (read_table(spark, root, n) for n in ("users", "outlets", "outlet_brands", "brands"))
-    from shelfscope.operators.geo import outlet_coverage
-
-    cov = outlet_coverage(users, outlets).where(F.col("within_2km")).select("user_id", "outlet_id")
-    return M.score_brand_availability(_survey(spark, root), cov, users, outlets, links, brands)
+    matches = nearest_outlets(users, outlets, 1, within_km=2.0).select("user_id", "outlet_id")
+    return M.score_brand_availability(_survey(spark, root), matches, users, outlets, links, brands)
 
 
 def consumer_dashboard_batch(spark: SparkSession, root: str) -> DataFrame:
     """Recommendations for every consumer with predicted stock and favourite availability attached."""
     users, outlets, links, brands = (read_table(spark, root, n) for n in ("users", "outlets", "outlet_brands", "brands"))
     survey = _survey(spark, root)
-    recs = consumer_recommendations(users, outlets, links, brands)
+    matches = cut_lineage(consumer_matches(users, outlets))
+    recs = consumer_recommendations(users, outlets, links, brands, matches=matches)
     stock = M.score_stock_condition(survey, outlets, links, brands).select("outlet_id", F.col("prediction").alias("predicted_stock"))
-    matches = consumer_matches(users, outlets).where(F.col("outlet_id").isNotNull())
-    avail = M.score_brand_availability(survey, matches, users, outlets, links, brands).select(
+    avail = M.score_brand_availability(survey, matches.where(F.col("outlet_id").isNotNull()), users, outlets, links, brands).select(
         "user_id", F.col("probability").alias("availability")
     )
     return recs.join(stock, "outlet_id", "left").join(avail, "user_id", "left").select(

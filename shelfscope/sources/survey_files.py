@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.functions.constants import EXPORT_FIELDS, FLAG_COLUMNS
+from shelfscope.functions.constants import BRAND_COLUMNS, DISPLAY_COLUMNS, EXPORT_FIELDS, FLAG_COLUMNS, PACKAGE_COLUMNS
+from shelfscope.functions.text import missing_to_null
 from shelfscope.operators.features import coerce_indicators
 
 
@@ -43,11 +44,30 @@ def read_export_csv(spark: SparkSession, path: str, n_fields: int = EXPORT_FIELD
     )
 
 
+#: The clean survey's columns and types, flags as whole numbers.
+CLEAN_SCHEMA = {
+    "sn": "bigint", "latitude": "double", "longitude": "double", "type_of_outlet": "string", "type_of_product_combined": "string",
+    **dict.fromkeys(BRAND_COLUMNS, "int"), "product_display_combined": "string", **dict.fromkeys(DISPLAY_COLUMNS, "int"),
+    "package_type_combined": "string", **dict.fromkeys(PACKAGE_COLUMNS, "int"), "stock_condition": "string",
+    "higher_presence_product": "string",
+}
+
+
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A clean survey written as CSV: numbers typed, flags as whole numbers (missing or unparsable as 0), the rest text."""
-    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    numbers = {"sn": "bigint", "latitude": "double", "longitude": "double"}
-    return coerce_indicators(df.withColumns({c: F.col(c).try_cast(t) for c, t in numbers.items()}), FLAG_COLUMNS)
+    """A clean survey written as CSV, with its columns found by header name and typed as in ``CLEAN_SCHEMA``.
+
+    Flags are cut to whole numbers, and blank or unparsable ones are 0. Other numbers are null where blank,
+    unparsable or NaN; text is null where it is a missing-value token and else unchanged.
+    """
+    kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    text = spark.read.options(header=True, escape='"', multiLine=True, **kept).csv(path)
+    typed = {
+        "bigint": lambda c: F.col(c).try_cast("bigint"),
+        "double": lambda c: F.nanvl(F.col(c).try_cast("double"), F.lit(None).cast("double")),
+        "int": F.col,
+        "string": missing_to_null,
+    }
+    return coerce_indicators(text.select(*[typed[t](c).alias(c) for c, t in CLEAN_SCHEMA.items()]), FLAG_COLUMNS)
 
 
 def write_clean_survey(df: DataFrame, path: str, fmt: str = "parquet") -> None:

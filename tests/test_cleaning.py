@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import normalize_name, protect_and_split, title_case
 from shelfscope.operators import cleaning
 from shelfscope.plans import survey as S
-from shelfscope.sources.survey_files import read_clean_csv, read_export_csv, write_clean_survey
+from shelfscope.sources.survey_files import CLEAN_SCHEMA, read_clean_csv, read_export_csv, write_clean_survey
 
 PAIRS = [
     (S.export_header_names, S.EXPORT_HEADER_NAMES_SQL),
@@ -171,3 +171,17 @@ def test_coerce_indicators(spark):
 
     df = spark.createDataFrame([("1",), ("1.9",), ("x",), (None,), ("2",)], "f string")
     assert [r.f for r in coerce_indicators(df, ["f"]).collect()] == [1, 1, 0, 0, 2]
+
+
+def test_clean_csv_keeps_texts(spark, tmp_path):
+    # Made-up survey rows with texts that CSV has to quote.
+    texts = ['Shop, "corner"', "two\r\nlines", " padded ", "\tKiosk", "N/A", "-", "", None, 'é"', "a\\b", "cr\ronly"]
+    rows = [(i, 6.5 if i else float("nan"), None, t, i % 3 or None) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "sn long, latitude double, longitude double, type_of_outlet string, pepsi int")
+    rest = {c: F.lit(None).cast(t) for c, t in CLEAN_SCHEMA.items() if c not in df.columns}
+    full = df.withColumns(rest)
+    write_clean_survey(full.select(*reversed(full.columns)), str(tmp_path / "odd"), "csv")
+    back = read_clean_csv(spark, str(tmp_path / "odd"))
+    assert dict(back.dtypes) == CLEAN_SCHEMA and back.columns == list(CLEAN_SCHEMA)
+    got = [(r.sn, r.latitude, r.type_of_outlet, r.pepsi, r.teem) for r in back.orderBy("sn").collect()]
+    assert got == [(i, 6.5 if i else None, None if t in ("N/A", "") else t, i % 3, 0) for i, t in enumerate(texts)]

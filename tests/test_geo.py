@@ -116,3 +116,7 @@ def test_approx_nearest_within_stated_error(spark, root):
     users = {u for u, _ in exact}
     same_first = sum(1 for u in users if abs(approx[(u, 1)] - exact[(u, 1)]) < 1e-9)
     assert same_first >= 0.95 * len(users)
+
+
+def test_distance_to_nowhere_is_null(spark):
+    assert spark.range(1).select(haversine_km(F.lit(6.5), F.lit(3.3), F.lit(None).cast("double"), F.lit(3.3))).first()[0] is None

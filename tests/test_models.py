@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import models as M
 from shelfscope.plans import models as P
+from shelfscope.sources.tables import read_table
 
 
 def _macro_recall(rows):
@@ -119,3 +120,12 @@ def test_unit_keeps_its_smallest_target(spark):
         [(1, 1, "a"), (1, 0, "z"), (2, None, "a"), (2, 1, "b"), (3, None, "c")], "sn long, coca_cola int, other string"
     )
     assert {tuple(r) for r in M.unit_rows(rows, "coca_cola").collect()} == {(1, 0, "z"), (2, 1, "b")}
+
+
+def test_new_visits_scored_with_stored_forest(spark, small_root):
+    # A small forest: the test checks the way through storage, not the quality.
+    scored = P.score_new_visits(spark, small_root, trees=5).persist()
+    record = M.model_record(spark, P.model_dir(spark), "new_visits")
+    assert scored.count() == read_table(spark, small_root, "survey_export").where("line_no >= 3").count()
+    assert {r[0] for r in scored.select("prediction").distinct().collect()} <= set(json.loads(record.labels))
+    assert {r["name"] for r in json.loads(record.report)} >= {"accuracy", "macro avg"}
