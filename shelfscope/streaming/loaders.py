@@ -31,7 +31,7 @@ def start_survey_export_stream(
     """Stream export files (one whole export per file) into the long field table at ``sink``.
 
     Banner and header lines are resolved within each batch, since a file carries its own header.
-    Exports already present in the sink are skipped.
+    Lines already present in the sink are skipped, so a batch replayed after a stop completes its files.
     """
     lines = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
@@ -39,10 +39,7 @@ def start_survey_export_stream(
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        pending = batch
-        if table_exists(spark, sink):
-            loaded = spark.read.parquet(sink).select("export_id").distinct()
-            pending = batch.join(loaded, "export_id", "left_anti")
+        pending = cleaning.lines_to_load(batch, spark.read.parquet(sink)) if table_exists(spark, sink) else batch
         cleaning.long_fields(pending).write.mode("append").parquet(sink)
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)

@@ -10,6 +10,7 @@ from shelfscope.functions.text import normalize_name, protect_and_split, title_c
 from shelfscope.operators import cleaning
 from shelfscope.plans import survey as S
 from shelfscope.sources.survey_files import CLEAN_SCHEMA, read_clean_csv, read_export_csv, write_clean_survey
+from shelfscope.sources.tables import read_table
 
 PAIRS = [
     (S.export_header_names, S.EXPORT_HEADER_NAMES_SQL),
@@ -185,3 +186,13 @@ def test_clean_csv_keeps_texts(spark, tmp_path):
     assert dict(back.dtypes) == CLEAN_SCHEMA and back.columns == list(CLEAN_SCHEMA)
     got = [(r.sn, r.latitude, r.type_of_outlet, r.pepsi, r.teem) for r in back.orderBy("sn").collect()]
     assert got == [(i, 6.5 if i else None, None if t in ("N/A", "") else t, i % 3, 0) for i, t in enumerate(texts)]
+
+
+def test_stopped_load_is_completed(spark, small_root, tmp_path):
+    lines = read_table(spark, small_root, "survey_export")
+    whole = cleaning.long_fields(lines)
+    whole.where("line_no % 3 = 0").write.parquet(str(tmp_path / "sink"))  # as if a run had stopped while it committed
+    assert S.load_survey_exports(spark, lines, str(tmp_path / "sink")) > 0
+    assert S.load_survey_exports(spark, lines, str(tmp_path / "sink")) == 0
+    loaded = spark.read.parquet(str(tmp_path / "sink"))
+    assert loaded.count() == whole.count() and not loaded.exceptAll(whole).take(1)
