@@ -15,7 +15,6 @@ from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from shelfscope.llm.arrow_columns import with_arrow_columns

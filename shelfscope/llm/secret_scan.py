@@ -91,7 +91,7 @@ def is_signed_token(text: str) -> bool:
     header = text.partition(".")[0]
     try:
         fields = json.loads(base64.urlsafe_b64decode(header + "=" * (-len(header) % 4)))
-    except (binascii.Error, ValueError):
+    except (ValueError, RecursionError):  # not base64, not JSON, or nested beyond what a header ever is
         return False
     return isinstance(fields, dict) and isinstance(fields.get("alg"), str)
 

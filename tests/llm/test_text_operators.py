@@ -110,6 +110,11 @@ def test_secrets_follow_the_patterns_and_encoded_ones_must_parse(spark):
     assert redacted[1].text == values[1] and redacted[0].score == "kept?"
 
 
+def test_endlessly_nested_token_headers_are_no_secrets():
+    header = base64.urlsafe_b64encode(b'{"a":' + b"[" * 200_000).decode().rstrip("=")  # made up for the test
+    assert find_secrets(f"{header}.abc.def") == []
+
+
 def test_secret_shortcuts_change_nothing(spark, small_root):
     assign = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
     for row in spark.read.parquet(f"{small_root}/documents.parquet").collect():
