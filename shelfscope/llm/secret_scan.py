@@ -8,9 +8,11 @@ nested lengths add up, or a signed token whose header names its algorithm.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,8 +30,16 @@ ASSIGN = re.compile(
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Encoded keys start with a DER sequence (0x30), or with the name of the OpenSSH format.
-BASE64_KEY = re.compile(r"(?:M|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{38,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Encoded keys start with a DER sequence (0x30) and its length, or with the name of the OpenSSH format.
+KEY_HEAD = re.compile("M[A-I]|b3BlbnNzaC1rZXktdjE")
+KEY_START = re.compile(r"M[A-I][A-Za-z0-9+/]{14}|b3BlbnNzaC1rZXktdjE")
+#: What may stand inside base64: a line break, real or escaped, with indentation, and the escape of a slash.
+BREAK = r"(?:[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*|\\+(?=/))"
+BREAKS = re.compile(BREAK)
+BASE64_RUN = re.compile(rf"[A-Za-z0-9+/]++(?:{BREAK}[A-Za-z0-9+/]++)*+")
+#: No private key takes fewer bytes.
+LEAST_KEY = 29
+PADDING = re.compile("={0,2}")
 HEX_KEY = re.compile(r"30[0-9a-f]{78,}|30[0-9A-F]{78,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -77,13 +87,62 @@ def is_private_key(data: bytes) -> bool:
     return tags[1] == OCTETS or len(tags) >= 6 and set(tags[:6]) == {INTEGER}
 
 
-def is_base64_key(text: str) -> bool:
-    body = re.sub(r"[\r\n=]", "", text)
-    try:
-        data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return False
-    return is_private_key(data)
+def key_size(data: bytes, start: int) -> int:
+    """How many bytes the key at ``start`` takes by its own lengths; 0 if none starts there.
+
+    An OpenSSH key that is cut off counts as far as it goes.
+    """
+    left = len(data) - start
+    if data.startswith(b"openssh-key-v1\0", start):
+        at = start + 15
+        for part in range(6):  # cipher, key derivation, its options, the number of keys, public and private part
+            at += 4 + (part != 3) * int.from_bytes(data[at : at + 4])
+        return min(at - start, left)
+    if left < LEAST_KEY or data[start] != SEQUENCE:
+        return 0
+    length = data[start + 1]
+    width = length & 0x7F if length & 0x80 else 0
+    body = start + 2 + width
+    if width > 4 or not data.startswith(bytes([INTEGER, 1]), body):  # every key begins with its version
+        return 0
+    size = 2 + width + (int.from_bytes(data[start + 2 : body]) if width else length)
+    return size if LEAST_KEY <= size <= left else 0
+
+
+def base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in base64, on one line or wrapped.
+
+    A key ends where its own length says, so text that follows it on the next line is left alone.
+    """
+    at = 0
+    while begin := KEY_START.search(text, at):
+        run = BASE64_RUN.match(text, begin.start())
+        at = run.end()
+        gaps = [m.span() for m in BREAKS.finditer(text, run.start(), at)]
+        starts, ends = [run.start(), *[end for _, end in gaps]], [*[start for start, _ in gaps], at]
+        letters = "".join([text[i:j] for i, j in zip(starts, ends, strict=True)])
+        before = [0, *accumulate(j - i for i, j in zip(starts, ends, strict=True))]
+
+        def place(letter: int, starts: list[int] = starts, before: list[int] = before) -> int:
+            line = bisect_right(before, letter) - 1
+            return starts[line] + letter - before[line]
+
+        decoded: dict[int, bytes] = {}
+        done = 0
+        for start in (m.start() for m in KEY_HEAD.finditer(letters)):
+            if start < done:
+                continue
+            shift = start % 4
+            if shift not in decoded:
+                # A single letter left over at the end holds no whole byte.
+                whole = letters[shift : len(letters) - ((len(letters) - shift) % 4 == 1)]
+                decoded[shift] = base64.b64decode(whole + "=" * (-len(whole) % 4))
+            data, first = decoded[shift], start // 4 * 3
+            size = key_size(data, first)
+            if size and is_private_key(data[first : first + size]):
+                done = start + (4 * size + 2) // 3
+                end = place(done - 1) + 1
+                yield place(start), end + len(PADDING.match(text, end)[0][: -(done - start) % 4])
 
 
 def is_signed_token(text: str) -> bool:
@@ -108,7 +167,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    found += [(m.start(), 3, m.end()) for m in BASE64_KEY.finditer(text) if is_base64_key(m[0])]
+    found += [(start, 3, end) for start, end in base64_keys(text)]
     found += [
         (m.start(), 3, m.end()) for m in HEX_KEY.finditer(text) if is_private_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2]))
     ]

@@ -110,6 +110,26 @@ def test_secrets_follow_the_patterns_and_encoded_ones_must_parse(spark):
     assert redacted[1].text == values[1] and redacted[0].score == "kept?"
 
 
+def test_wrapped_keys_are_found_whole_and_end_where_their_length_says():
+    # Made-up keys: the numbers in them are random.
+    whole = base64.b64encode(made_up_key()).decode()
+    opened = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4) + x for x in (b"none", b"none", b"")) + (1).to_bytes(4)
+    opened += b"".join(len(x).to_bytes(4) + x for x in (b"p" * 51, b"q" * 137))
+    for encoded in (whole, base64.b64encode(opened).decode()):
+        lines = re.findall(".{1,64}", encoded)
+        for break_ in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t"):
+            for padded in (True, False):
+                key = break_.join(lines)
+                key = key if padded else key.rstrip("=")
+                for before, after in (("", ""), (f"-----BEGIN KEY-----{break_}", f"{break_}-----END KEY-----"), ("key: ", f"{break_}Regards{break_}Anna")):
+                    found = [x for x in find_secrets(before + key + after) if x[1] == 3]
+                    assert found == [(len(before), 3, len(before) + len(key))], (break_, padded, after)
+    two = f"MAIN{whole}\n{whole}\nMore"
+    assert [x for x in find_secrets(two) if x[1] == 3] == [(4, 3, 4 + len(whole)), (5 + len(whole), 3, 5 + 2 * len(whole))]
+    escaped = whole.replace("/", "\\/")
+    assert "/" in whole and (0, 3, len(escaped)) in find_secrets(escaped)
+
+
 def test_endlessly_nested_token_headers_are_no_secrets():
     header = base64.urlsafe_b64encode(b'{"a":' + b"[" * 200_000).decode().rstrip("=")  # made up for the test
     assert find_secrets(f"{header}.abc.def") == []
