@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,17 @@ from shelfscope.llm.word_hashes import ALPHANUMERIC, hash_words, window_hashes
 
 LEAKS = "array<struct<item_id:bigint,covered:int,words:int>>"
 BLOCK_ITEMS = 50_000
+#: Scripts that put no spaces between words, and the bytes that begin their characters in UTF-8.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+UNSPACED_LEADS = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])
+
+
+def text_words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts and where each text's end; in scripts without spaces each character is a word."""
+    data = texts.buffers()[2]
+    if data is not None and UNSPACED_LEADS[np.frombuffer(data, dtype=np.uint8)].any():
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+    return hash_words(texts, ALPHANUMERIC)
 
 
 def longest_common_run(a: np.ndarray, b: np.ndarray, least: int, most: int) -> int:
@@ -57,11 +69,11 @@ def tiled_words(document: np.ndarray, item: np.ndarray, least: int) -> int:
 
 
 class TestItems:
-    """Test items as word hashes, with an index of their runs of ``least`` words."""
+    """Test items as word hashes, with an index of their runs of ``least`` words and one of the shorter items."""
 
     def __init__(self, items: list[tuple[int, str]], least: int, share: float):
         self.least, self.share = least, share
-        words, ends = hash_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
+        words, ends = text_words(pa.array([text for _, text in items], pa.string()))
         split = np.split(words, ends[:-1]) if items else []
         self.items = [(item_id, w) for (item_id, _), w in zip(items, split, strict=True) if len(w) >= least]
         seeds = [window_hashes(w, least) for _, w in self.items]
@@ -71,11 +83,16 @@ class TestItems:
         self.seeds, self.owner = seeds[order], owner[order]
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[seeds >> np.uint64(44)] = True
+        #: By length and hash, the ids of the items that are shorter than a run.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for (item_id, _), w in zip(items, split, strict=True):
+            if 0 < len(w) < least:
+                self.short.setdefault(len(w), {}).setdefault(int(window_hashes(w, len(w))[0]), []).append(item_id)
 
     def leaks(self, texts: pa.StringArray) -> list[list[dict[str, int]]]:
         """The items that each text covers to the threshold."""
         out: list[list[dict[str, int]]] = [[] for _ in range(len(texts))]
-        words, ends = hash_words(texts, ALPHANUMERIC)
+        words, ends = text_words(texts)
         hashes = window_hashes(words, self.least)
         at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
         first, last = (np.searchsorted(self.seeds, hashes[at], side) for side in ("left", "right"))
@@ -90,8 +107,21 @@ class TestItems:
             covered = tiled_words(words[ends[t - 1] if t else 0 : ends[t]], item, self.least)
             if covered >= self.share * len(item):
                 out[t].append({"item_id": item_id, "covered": covered, "words": len(item)})
+        for length, items in self.short.items():
+            for t, found in self.whole_runs(words, ends, length, items):
+                out[t] += [{"item_id": item_id, "covered": length, "words": length} for item_id in items[found]]
         return out
 
+    @staticmethod
+    def whole_runs(words: np.ndarray, ends: np.ndarray, length: int, items: dict[int, list[int]]) -> list[tuple[int, int]]:
+        """Each text, once, with each of the hashes in ``items`` that one of its runs of ``length`` words has."""
+        hashes = window_hashes(words, length)
+        at = np.flatnonzero(np.isin(hashes, np.array(list(items), dtype=np.uint64)))
+        text = np.searchsorted(ends, at, side="right")
+        inside = at + length <= ends[text]
+        pairs = np.unique(np.stack([text[inside].astype(np.uint64), hashes[at[inside]]]), axis=1)
+        return list(zip(*pairs.tolist(), strict=True))
+
 
 def item_blocks(tests: DataFrame, key: str, text: str) -> Iterator[list[tuple[int, str]]]:
     """The test items in blocks that a task can hold, read one partition at a time."""
@@ -111,8 +141,9 @@ def find_leaks(
     """Add ``leaks``: the test items of which a whole text covers at least ``share`` of the words.
 
     Words are runs of ASCII letters and digits and of any other characters beyond ASCII, in any case, so
-    punctuation and line breaks do not hide a passage. Only runs of ``least_run`` words or more count, and items with fewer words
-    cannot be told from chance and never match. Null texts and items hold no words; repeated rows are
+    punctuation and line breaks do not hide a passage. In scripts without spaces, such as Chinese, Japanese
+    and Thai, each character is a word. Only runs of ``least_run`` words or more count; an item with fewer
+    words matches where a text has all of them in a row. Null texts and items hold no words; repeated rows are
     judged alike. Test sets beyond ``BLOCK_ITEMS`` items take one pass over the documents per block.
     ``keep`` names the columns to carry along; a column of ``df`` named ``leaks`` is replaced.
     """

@@ -77,10 +77,19 @@ def test_leaks_are_found_whole_reordered_and_across_punctuation(spark):
         "far too short", "", None, "pad " * 30_000 + item,
     ]
     got = {r.doc_id: [tuple(x) for x in r.leaks] for r in find_leaks(texts(spark, values), tests).collect()}
-    assert got == {0: [(1, 12, 12)], 1: [(1, 12, 12)], 2: [(1, 12, 12)], 8: [(1, 12, 12)]} | {i: [] for i in (3, 4, 5, 6, 7)}
+    assert got == {0: [(1, 12, 12)], 1: [(1, 12, 12)], 2: [(1, 12, 12)], 5: [(2, 3, 3)], 8: [(1, 12, 12)]} | {i: [] for i in (3, 4, 6, 7)}
     assert all(not r.leaks for r in find_leaks(texts(spark, values), tests.limit(0)).collect())
 
 
+def test_leaks_of_short_items_and_of_scripts_without_spaces(spark):
+    chinese, thai = "北京是中国的首都也是文化中心", "กรุงเทพเป็นเมืองหลวงของไทย"
+    items = [(1, chinese), (2, thai), (3, "Who wrote Hamlet?"), (4, "who wrote hamlet"), (5, "首都")]
+    tests = spark.createDataFrame(items, "item_id bigint, text string")
+    values = [f"他说{chinese}。", f"x {thai}", "Quiz: who wrote\nHamlet", "who wrote", "hamlet who", "我们中国人", "who wrote it, Hamlet"]
+    got = {r.doc_id: sorted(x.item_id for x in r.leaks) for r in find_leaks(texts(spark, values).coalesce(1), tests).collect()}
+    assert got == {0: [1, 5], 1: [2], 2: [3, 4], 3: [], 4: [], 5: [], 6: []}
+
+
 def made_up_key() -> bytes:
     """Nested values shaped like an RSA private key; the numbers are random and open nothing."""
     pick = random.Random(1)
