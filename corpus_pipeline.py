@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.llm.arrow_columns import unused_names
 from shelfscope.llm.decontamination import find_leaks
 from shelfscope.llm.near_duplicates import near_duplicates
 from shelfscope.llm.piece_bpe import encode_pieces
@@ -27,9 +28,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    A row is known by its id and text together, so different texts under one id are judged apart, and of a
+    repeated row one copy stays.
+    """
+    (row,) = unused_names(docs, 1)
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(rows, key=row).select(F.col("doc_id").alias(row), "component_id")
+    smallest = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row)).alias("kept")
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(smallest).select(f"kept.{row}")
+    return rows.join(kept, row, "left_semi").dropDuplicates([row, "doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
