@@ -407,8 +407,8 @@ def footfall_forest(units: DataFrame, trees: int = FOREST_TREES) -> Trained:
     return footfall_model(units, rf, "footfall_forest")
 
 
-def footfall_boosted(units: DataFrame) -> Trained:
-    gbt = GBTRegressor(labelCol="footfall_score", featuresCol="features", lossType="squared", seed=SEED, **PRESENCE_BOOST)
+def footfall_boosted(units: DataFrame, trees: int = PRESENCE_BOOST["maxIter"]) -> Trained:
+    gbt = GBTRegressor(labelCol="footfall_score", featuresCol="features", lossType="squared", seed=SEED, **PRESENCE_BOOST | {"maxIter": trees})
     return footfall_model(units, gbt, "footfall_boosted")
 
 
@@ -459,7 +459,16 @@ def segment_outlets(survey: DataFrame, k: int = 5, seed: int = SEED, max_rounds:
     labelled = z.select("sn", nearest(centres).alias("cluster"))
     sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
     info = {"centres": centres, "scaling": {c: list(v) for c, v in stats.items()}}
-    return Trained("segment_outlets", None, labelled, sizes, info=info)
+    return Trained("segment_outlets", segment_model(centres, stats), labelled, sizes, info=info)
+
+
+def segment_model(centres: list[list[float]], stats: dict[str, tuple[float, float]]) -> PipelineModel:
+    """A pipeline that adds ``cluster``, the number of the nearest centre, to surveyed outlets."""
+    scaled = [f"(`{c}` - ({stats[c][0]!r}D)) / {stats[c][1]!r}D" for c in SEGMENT_FEATURES.values()]
+    distances = [" + ".join(f"power({z} - ({x!r}D), 2)" for z, x in zip(scaled, centre, strict=True)) for centre in centres]
+    squares = f"array({', '.join(distances)})"
+    nearest = f"CAST(array_position({squares}, array_min({squares})) - 1 AS INT)"
+    return PipelineModel(stages=[SQLTransformer(statement=f"SELECT *, {nearest} AS cluster FROM __THIS__")])
 
 
 # ------------------------------------------------------------------ app scoring
@@ -513,6 +522,23 @@ def stock_condition_lookup(survey: DataFrame) -> tuple[DataFrame, DataFrame, str
     return by_key, by_type, (overall[0]["stock_condition"] if overall else None)
 
 
+def stock_condition_lookup_model(survey: DataFrame) -> Trained:
+    """``stock_condition_lookup`` as a pipeline over ``type_code`` and ``num_brands_present``, so it can be stored."""
+    by_key, by_type, overall = stock_condition_lookup(survey)
+    modes = {f"{r.type_code}|{r.num_brands_present}": r.mode for r in by_key.where("type_code IS NOT NULL").collect()}
+    modes |= {f"{r.type_code}": r.mode for r in by_type.where("type_code IS NOT NULL").collect()}
+
+    def literal(value: str) -> str:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    table = f"from_json({literal(json.dumps(modes))}, 'map<string,string>')"
+    keys = ("concat(type_code, '|', num_brands_present)", "CAST(type_code AS STRING)")
+    found = ", ".join(f"try_element_at({table}, {k})" for k in keys)
+    last = "CAST(NULL AS STRING)" if overall is None else literal(overall)
+    model = PipelineModel(stages=[SQLTransformer(statement=f"SELECT *, coalesce({found}, {last}) AS predicted_label FROM __THIS__")])
+    return Trained("app_stock_condition", model, survey.limit(0), labels=sorted({*modes.values(), *filter(None, [overall])}))
+
+
 def score_stock_condition(survey: DataFrame, outlets: DataFrame, outlet_brands: DataFrame, brands: DataFrame) -> DataFrame:
     """Predicted stock condition of every app outlet from its type code and brand count."""
     by_key, by_type, overall = stock_condition_lookup(survey)
@@ -544,6 +570,14 @@ def availability_models(survey: DataFrame, brands: Sequence[str] = BRAND_COLUMNS
     return {b: m for b, m in fitted.items() if m is not None}
 
 
+def trained_availability(survey: DataFrame) -> list[Trained]:
+    """The models of ``availability_models`` under the names ``<brand column>_availability``."""
+    return [
+        Trained(f"{brand}_availability", model, survey.limit(0), labels=list(model.stages[0].labels))
+        for brand, (model, _) in availability_models(survey).items()
+    ]
+
+
 def score_brand_availability(
     survey: DataFrame, matches: DataFrame, users: DataFrame, outlets: DataFrame, outlet_brands: DataFrame, brands: DataFrame,
     aliases=LEADER_ALIASES,

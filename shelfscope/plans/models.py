@@ -8,6 +8,7 @@ one prediction per app outlet or consumer.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,22 +176,50 @@ def consumer_dashboard_batch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def save_and_load_models(spark: SparkSession, root: str) -> DataFrame:
-    """Store the survey models under one path and reload them by target name.
+def survey_models(
+    spark: SparkSession, root: str, trees: int = M.FOREST_TREES, boosted_trees: int = M.PRESENCE_BOOST["maxIter"]
+) -> list[M.Trained]:
+    """Every model that the jobs above fit on the survey, with their settings.
 
-    Returns one row per requested target: whether it was stored and reloaded, and its labels.
-    A target that was never stored reloads as missing without failing the job.
+    The forests keep the cores busy one after another; the other fits are mostly many short Spark jobs and
+    run beside them.
     """
-    units = _units(spark, root, True)
-    units_all = _units(spark, root, False)
-    trained = [M.stock_condition_forest(units), M.multi_brand_classifier(units_all),
-               *M.presence_models(units_all, PACKAGE_COLUMNS, "logistic")]
-    path = f"{model_dir(spark)}/suite"
-    M.save_models(trained, path)
-    wanted = [t.target for t in trained] + ["dominant_brand_forest"]
-    loaded = M.load_models(spark, path, wanted)
-    records = {t: M.model_record(spark, path, t) for t in wanted}
-    rows = [(t, loaded[t] is not None, ", ".join(json.loads(r.labels)) if r else None) for t, r in records.items()]
+    survey = _survey(spark, root)
+    units, rows = _units(spark, root, True), _units(spark, root, False)
+
+    def forests() -> list[M.Trained]:
+        return [M.stock_condition_forest(units, trees), M.dominant_brand_forest(rows, trees), M.footfall_forest(rows, trees)]
+
+    def others() -> list[M.Trained]:
+        return [
+            M.footfall_boosted(rows, boosted_trees), M.multi_brand_classifier(rows), M.segment_outlets(survey),
+            *M.presence_models(rows, BRAND_COLUMNS, "logistic"), *M.presence_models(rows, PACKAGE_COLUMNS, "logistic"),
+            M.stock_condition_lookup_model(survey), *M.trained_availability(survey),
+        ]
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        return [t for lane in [pool.submit(forests), pool.submit(others)] for t in lane.result()]
+
+
+def save_and_load_models(
+    spark: SparkSession, root: str, trees: int = M.FOREST_TREES, boosted_trees: int = M.PRESENCE_BOOST["maxIter"]
+) -> DataFrame:
+    """Store every survey model under one path and reload each by its target name.
+
+    Returns one row per target: whether it was reloaded, and its stored labels. Targets with a single class
+    have no model, and the grid-searched ones are not fitted here; both reload as missing without failing the job.
+    """
+    path = new_folder(spark, "models/suite")
+    trained = survey_models(spark, root, trees, boosted_trees)
+    wanted = [*[t.target for t in trained], "stock_condition_boosted", "stock_condition_categorical_boosted"]
+
+    def reload(target: str) -> tuple[str, bool, str | None]:
+        record = M.model_record(spark, path, target)
+        return target, M.load_models(spark, path, [target])[target] is not None, ", ".join(json.loads(record.labels)) if record else None
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda t: M.save_models([t], path), trained))
+        rows = list(pool.map(reload, wanted))
     return spark.createDataFrame(rows, "target string, loaded boolean, labels string")
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from shelfscope.functions.constants import BRAND_COLUMNS, PACKAGE_COLUMNS
 from shelfscope.operators import models as M
 from shelfscope.plans import models as P
 from shelfscope.sources.tables import read_table
@@ -111,8 +112,29 @@ def test_save_and_load_round_trip(spark, small_root, tmp_path):
     record = M.model_record(spark, str(tmp_path), "segment_outlets")
     assert len(json.loads(record.info)["centres"]) == 5
     assert sum(r["n"] for r in json.loads(record.report)) == segments.predictions.count()
-    rows = P.save_and_load_models(spark, small_root).collect()
-    assert {r.target: r.loaded for r in rows}["dominant_brand_forest"] is False
+
+
+def test_every_survey_model_is_stored_and_reloaded(spark, small_root):
+    # Few trees: the test checks the way through storage, not the quality.
+    got = {r.target: r for r in P.save_and_load_models(spark, small_root, trees=3, boosted_trees=3).collect()}
+    assert not got["stock_condition_boosted"].loaded
+    assert {"stock_condition_forest", "dominant_brand_forest", "multi_brand_classifier", "footfall_forest", "footfall_boosted",
+            "segment_outlets", "app_stock_condition"} <= {t for t, r in got.items() if r.loaded}
+    rows = read_table(spark, small_root, "outlet_survey")
+    for column in [*BRAND_COLUMNS, *PACKAGE_COLUMNS]:
+        if rows.select(column).na.drop().distinct().count() == 2:
+            assert got[column].loaded and got[column].labels == "0, 1", column
+
+
+def test_stored_segments_and_stock_lookup_predict_as_their_jobs(spark, small_root, tmp_path):
+    survey, outlets, links, brands = (read_table(spark, small_root, n) for n in ("outlet_survey", "outlets", "outlet_brands", "brands"))
+    segments = M.segment_outlets(survey)
+    M.save_models([segments, M.stock_condition_lookup_model(survey)], str(tmp_path))
+    loaded = M.load_models(spark, str(tmp_path), ["segment_outlets", "app_stock_condition"])
+    again = loaded["segment_outlets"].transform(M.segment_points(survey)).select("sn", "cluster")
+    assert sorted(again.collect()) == sorted(segments.predictions.collect())
+    scored = loaded["app_stock_condition"].transform(M.app_outlet_features(outlets, links, brands)).select("outlet_id", "predicted_label")
+    assert sorted(scored.collect()) == sorted(P.score_stock_condition(spark, small_root).select("outlet_id", "prediction").collect())
 
 
 def test_unit_keeps_its_smallest_target(spark):
