@@ -21,6 +21,7 @@ from shelfscope.llm.quality import fit_quality_model, score_quality
 from shelfscope.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from shelfscope.llm.sharding import assign_shards, deal_slots, load_map, slot_sizes, store_map
 from shelfscope.llm.url_filter import filter_urls
+from shelfscope.llm.vector_duplicates import near_duplicate_vectors
 from shelfscope.llm.vector_search import top_k
 from shelfscope.session import scratch_dir
 from shelfscope.sources.tables import read_table
@@ -113,6 +114,11 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return top_k(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Group embeddings of equal labels that are linked by a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Score every document's quality with a model that never saw the held-out third."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")

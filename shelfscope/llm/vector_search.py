@@ -22,15 +22,19 @@ QUERY_BLOCK = 1024
 CELLS = 256
 
 
-def integer_vectors(df: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
-    """``vec_id`` and ``exact``, every component as the floor of ``scale`` times it.
+def integer_vectors(df: DataFrame, key: str, vector: str, scale: int, **others: Column) -> DataFrame:
+    """``vec_id`` and ``exact``, every component as the floor of ``scale`` times it, and the columns ``others``.
 
-    Leaves out vectors that are null or empty or hold a null or non-finite component.
+    Leaves out vectors that are null or empty or hold a null or non-finite component, or one so large that an inner
+    product of such vectors could leave 64 bits (for 64 components, beyond 2**28 after scaling).
     """
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return df.where((F.size(vector) > 0) & finite).select(
-        F.col(key).alias("vec_id"),
+    vector = f"`{vector}`"
+    bound = F.lit(2.0**31) / F.sqrt(F.size(vector))
+    fits = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) <= bound))
+    return df.where((F.size(vector) > 0) & fits).select(
+        F.col(f"`{key}`").alias("vec_id"),
         F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("bigint")).alias("exact"),
+        *[c.alias(name) for name, c in others.items()],
     )
 
 
