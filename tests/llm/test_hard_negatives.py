@@ -53,10 +53,10 @@ def test_bounds_spare_far_rows(spark):
     points = np.array([[0.0, 0.0], [0.0, 10.0], [1.0, 10.0], [0.0, 12.0]])
     parent, length, order = H.spanning_tree(points)
     assert parent.tolist() == [-1, 0, 1, 1] and length.tolist() == [0, 10, 1, 2] and order[:2] == [0, 1]
-    best = H.BestRows(np.array([[10.0, 20.0], [50.0, 60.0]]), 1)
+    best = H.BestRows([(10, 20), (50, 60)], 1)
     least, most = np.array([0.0, 0.0, 21.0, 61.0]), np.array([9.0, 10.0, 49.0, 70.0])
     assert best.open_to(least, most).tolist() == [False, True, False, False]
-    best.add(np.array([5, 4]), np.array([15.0, 15.0]))
+    best.add(np.array([5, 4]), np.array([15, 15]))
     assert best.found[0][0].tolist() == [4] and not best.open_to(np.array([0.0]), np.array([14.0]))[0]
 
 
