@@ -12,6 +12,7 @@ fits (one per brand, one per grid point) run as concurrent Spark jobs.
 from __future__ import annotations
 
 import json
+import pickle
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,23 +22,38 @@ from functools import reduce
 from itertools import product
 from operator import add
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier,
     LogisticRegression,
-    OneVsRest,
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.constants import BRAND_COLUMNS, FLAG_COLUMNS, LEADER_ALIASES
 from shelfscope.functions.text import strip_ws, title_case
+from shelfscope.operators.boosting import (
+    TRAINING_ROWS,
+    BoostedModel,
+    Boosting,
+    Trees,
+    bounded_sample,
+    feature_array,
+    fit_trees,
+    matrix_of,
+    one_hot_features,
+    ordered_codes,
+    search_grid,
+    side_by_side,
+    to_predictions,
+)
 from shelfscope.operators.catalog import brand_lists, outlet_type_code
 from shelfscope.operators.features import alias_lookup, with_assortment, with_features
 from shelfscope.operators.prep import (
@@ -45,14 +61,16 @@ from shelfscope.operators.prep import (
     NUMERIC_BASE,
     SEGMENT_FEATURES,
     balanced_weights,
+    categories,
     classification_report,
+    plain_split,
     population_stats,
     regression_report,
     segment_points,
     standardize,
     stratified_split,
 )
-from shelfscope.session import broadcast_if_small
+from shelfscope.session import broadcast_if_small, cut_lineage
 
 MISSING = "<missing>"
 TREE_MEMORY_MB = 2048
@@ -60,12 +78,9 @@ TREE_MEMORY_MB = 2048
 # Default trainer settings: full-size forests and boosted models, and the full search grids.
 FOREST_TREES = 200
 FOREST_MAX_DEPTH = 30
-BOOST_GRID = {
-    "maxIter": [200, 300], "maxDepth": [3, 4, 5], "stepSize": [0.05, 0.1],
-    "subsamplingRate": [0.8, 1.0], "featureSubsetStrategy": ["0.8", "all"],
-}
-CATEGORICAL_BOOST_GRID = {"maxIter": [200, 300], "maxDepth": [4, 6], "stepSize": [0.03, 0.1]}
-PRESENCE_BOOST = {"maxIter": 300, "maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
+BOOST_GRID = {"trees": [200, 300], "depth": [3, 4, 5], "rate": [0.05, 0.1], "row_share": [0.8, 1.0], "column_share": [0.8, 1.0]}
+CATEGORICAL_BOOST_GRID = {"trees": [200, 300], "depth": [4, 6], "rate": [0.03, 0.1]}
+PRESENCE_BOOST = {"trees": 300, "depth": 4, "rate": 0.05, "row_share": 0.8, "column_share": 0.8}
 SEED = 42
 
 
@@ -74,7 +89,7 @@ class Trained:
     """A fitted model with its label mapping, held-out predictions and report rows."""
 
     target: str
-    model: PipelineModel | None
+    model: PipelineModel | BoostedModel | None
     predictions: DataFrame
     report: DataFrame | None = None
     labels: list[str] = field(default_factory=list)
@@ -208,6 +223,7 @@ def fit_classifier(
     stages = [indexer, *feature_stages(train, categorical, numeric, scale=scale, one_hot=one_hot), estimator,
               IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)]
     model = Pipeline(stages=stages).fit(train)
+    train.unpersist()
     scored = model.transform(test)
     cols = ["sn", F.col(label).alias("label"), F.col("predicted_label").alias("prediction")]
     if "probability" in scored.columns:
@@ -255,72 +271,64 @@ def grid_points(grid: dict[str, list]) -> list[dict]:
     return [dict(zip(keys, values)) for values in product(*[grid[k] for k in keys])]
 
 
+def class_features(units: DataFrame, columns: Sequence[str]) -> list[str]:
+    """SQL expressions of the boosted models' features: the numbers as they are, and one flag per known category."""
+    known = {c: [*found, *([None] if with_null else [])] for c in columns for found, with_null in [categories(units, c)]}
+    return [*[f"`{c}`" for c in STOCK_NUMERIC], *one_hot_features(known)]
+
+
+def fitted_trees(spark: SparkSession, *arrays: np.ndarray, settings: Boosting, classes: int = 1) -> Trees:
+    """One fit on a bounded sample, as a Spark task."""
+    fit = lambda _: {"trees": pickle.dumps(fit_trees(*arrays, settings, classes)[0])}
+    return pickle.loads(side_by_side(spark, 1, "trees binary", fit)[0].trees)
+
+
 def boosted_grid_search(
-    units: DataFrame,
-    grid: dict[str, list],
-    *,
-    categorical: Sequence[str],
-    numeric: Sequence[str],
-    weighted: bool,
-    scale: bool,
-    one_hot: bool,
-    target: str,
-    folds: int = 3,
-    parallelism: int = 4,
+    units: DataFrame, grid: dict[str, list], target: str, *, one_hot: Sequence[str] = (), coded: Sequence[str] = (), weighted: bool = False,
+    most: int = TRAINING_ROWS,
 ) -> Trained:
-    """One-vs-rest boosted trees chosen by mean 3-fold accuracy (ties to the first point), refit on all training units."""
-    units = units.withColumnRenamed("stock_condition", "label").where(F.col("label").isNotNull())
-    indexer, labels = _label_indexer(units, "label")
-    split = stratified_split(units.select("sn", "label"), "sn", "label")
-    train = units.join(split.where(F.col("split") == "train").select("sn", "fold"), "sn")
-    if weighted:
-        train = _with_weights(train, split, "label")
-    train = spread(train).persist()
-    test = units.join(split.where(F.col("split") == "test").select("sn"), "sn")
-    prep_stages = [indexer, *feature_stages(train, categorical, numeric, scale=scale, one_hot=one_hot)]
-    prepared = Pipeline(stages=prep_stages).fit(train)
-    ready = prepared.transform(train).select("features", "label_idx", "fold", *(["weight"] if weighted else [])).persist()
-
-    def ovr(point: dict) -> OneVsRest:
-        gbt = GBTClassifier(labelCol="label_idx", featuresCol="features", seed=SEED, **point)
-        if weighted:
-            gbt = gbt.setWeightCol("weight")
-        return OneVsRest(classifier=gbt, labelCol="label_idx", featuresCol="features", parallelism=len(labels),
-                         **({"weightCol": "weight"} if weighted else {}))
-
-    points = grid_points(grid)
-
-    def score(job: tuple[int, int]) -> tuple[int, int, float]:
-        i, f = job
-        model = ovr(points[i]).fit(ready.where(F.col("fold") != f))
-        held = model.transform(ready.where(F.col("fold") == f))
-        acc = held.agg(F.avg((F.col("prediction") == F.col("label_idx")).cast("double"))).first()[0]
-        return i, f, acc if acc is not None else 0.0
+    """Multiclass boosting for stock condition: the grid point with the best mean accuracy over three folds, refitted on all.
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(score, [(i, f) for i in range(len(points)) for f in range(folds)]))
-    means = [sum(a for i2, _, a in results if i2 == i) / folds for i in range(len(points))]
+    Ties go to the first point. Columns in ``one_hot`` enter as flags and those in ``coded`` as each class's share among
+    earlier rows of the same category. Fits use at most about ``most`` training units; codes, weights and
+    predictions cover all.
+    """
+    spark = units.sparkSession
+    units = cut_lineage(units.withColumnRenamed("stock_condition", "label").where(F.col("label").isNotNull()))
+    split = cut_lineage(stratified_split(units.select("sn", "label"), "sn", "label"))
+    classes = balanced_weights(split, "label").orderBy("label").collect()  # one row per stock condition
+    labels = [r.label for r in classes]
+    test = units.join(split.where(F.col("split") == "test").select("sn"), "sn")
+    if len(labels) < 2:
+        return Trained(target, None, test.select("sn", "label", F.lit(None).cast("string").alias("prediction")).limit(0), labels=labels,
+                       info={"skipped": "one class"})
+    number = F.array_position(F.array(*[F.lit(label) for label in labels]), F.col("label")).cast("int") - 1
+    train = units.join(split.where(F.col("split") == "train").select("sn", "fold"), "sn").withColumn("class", number)
+    features, codes = class_features(train, one_hot), {}
+    for column in coded:
+        train, codes[column] = ordered_codes(train, column, "class", len(labels), "sn")
+        codes[column] = cut_lineage(codes[column])
+        features += [f"`{column}_codes`[{i}]" for i in range(len(labels))]
+    sample = bounded_sample(train, features, "sn", most)
+    x, y, fold = matrix_of(sample), sample.column("class").to_numpy(), sample.column("fold").to_numpy()
+    weight = np.array([r.weight if weighted else 1.0 for r in classes])[y]
+    points = [Boosting("classes", **point) for point in grid_points(grid)]
+    means = search_grid(spark, x, y, weight, fold, points, len(labels))
     best = max(range(len(points)), key=lambda i: (means[i], -i))
-    final = ovr(points[best]).fit(ready)
-    model = PipelineModel(stages=[*prepared.stages, final, IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)])
-    pred = model.transform(test).select("sn", "label", F.col("predicted_label").alias("prediction"))
-    ready.unpersist()
-    train.unpersist()
-    info = {"best_point": points[best], "cv_accuracy": means[best], "grid_size": len(points)}
+    model = BoostedModel(fitted_trees(spark, x, y, weight, settings=points[best], classes=len(labels)), "classes", features, labels, codes)
+    pred = cut_lineage(model.transform(test).select("sn", "label", F.col("predicted_label").alias("prediction")))
+    info = {"best_point": grid_points(grid)[best], "cv_accuracy": means[best], "grid_size": len(points), "training_rows": len(y)}
     return Trained(target, model, pred, classification_report(pred.select("label", "prediction")), labels, info)
 
 
-def stock_condition_boosted(units: DataFrame, grid: dict[str, list] = BOOST_GRID, parallelism: int = 4) -> Trained:
-    """Unweighted multiclass boosting (one-vs-rest) with the 3-fold grid search."""
-    return boosted_grid_search(units, grid, categorical=STOCK_CATEGORICAL, numeric=STOCK_NUMERIC, weighted=False, scale=True,
-                               one_hot=True, target="stock_condition_boosted", parallelism=parallelism)
+def stock_condition_boosted(units: DataFrame, grid: dict[str, list] = BOOST_GRID) -> Trained:
+    """Unweighted multiclass boosting with the outlet type as flags."""
+    return boosted_grid_search(units, grid, "stock_condition_boosted", one_hot=STOCK_CATEGORICAL)
 
 
-def stock_condition_categorical_boosted(units: DataFrame, grid: dict[str, list] = CATEGORICAL_BOOST_GRID, parallelism: int = 4) -> Trained:
-    """Balanced boosting on raw categories (outlet type and shelf leader, indexed) and unscaled numbers."""
-    return boosted_grid_search(units, grid, categorical=["type_of_outlet", "dominant_brand"], numeric=STOCK_NUMERIC,
-                               weighted=True, scale=False, one_hot=False, target="stock_condition_categorical_boosted",
-                               parallelism=parallelism)
+def stock_condition_categorical_boosted(units: DataFrame, grid: dict[str, list] = CATEGORICAL_BOOST_GRID) -> Trained:
+    """Balanced boosting on the categories themselves: outlet type and shelf leader."""
+    return boosted_grid_search(units, grid, "stock_condition_categorical_boosted", coded=[*STOCK_CATEGORICAL, "dominant_brand"], weighted=True)
 
 
 # ------------------------------------------------------------------ binary presence models
@@ -363,27 +371,76 @@ def multi_brand_classifier(units: DataFrame) -> Trained:
                       target="multi_brand_classifier")
 
 
-def presence_models(units: DataFrame, columns: Sequence[str], kind: str, parallelism: int = 8) -> list[Trained]:
+def presence_models(units: DataFrame, columns: Sequence[str], parallelism: int = 8) -> list[Trained]:
     """One binary model per flag column, fitted concurrently over the persisted units."""
 
     share = min(parallelism, len(columns))
 
     def one(col: str) -> Trained:
-        if kind == "logistic":
-            return fit_binary(units, col, [], lambda n: _logistic(n), weighted=True, target=col, share=share)
-        gbt = GBTClassifier(labelCol="label_idx", featuresCol="features", seed=SEED, **PRESENCE_BOOST)
-        return fit_binary(units, col, [], lambda n: gbt, weighted=False, target=col, share=share)
+        return fit_binary(units, col, [], lambda n: _logistic(n), weighted=True, target=col, share=share)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(one, columns))
 
 
+def boosted_presence(units: DataFrame, columns: Sequence[str], settings: dict = PRESENCE_BOOST, most: int = TRAINING_ROWS) -> list[Trained]:
+    """One boosted model per flag column, each on its own split; all columns share one pass over the units.
+
+    Every unit is listed once per column with its smallest known flag. Each column's fit takes at most about ``most``
+    training units, and runs as one task. Columns with a single class among their training units get no model.
+    """
+    listed = F.explode(F.array(*[F.struct(F.lit(c).alias("target"), F.col(c).cast("int").alias("label")) for c in columns])).alias("of")
+    others = [c for c in units.columns if c != "sn"]
+    rows = units.select("sn", listed, *others).select("sn", "of.*", *others).where("label IS NOT NULL")
+    smallest = F.row_number().over(Window.partitionBy("sn", "target").orderBy("label", *others))
+    rows = rows.withColumn("_row", smallest).where("_row = 1").drop("_row")
+    rows = cut_lineage(rows.withColumn("class", F.concat_ws("=", "target", "label")))
+    split = stratified_split(rows.select("sn", "class"), "sn", "class")
+    rows = cut_lineage(rows.join(split, ["sn", "class"]))
+    train = rows.where(F.col("split") == "train")
+    known = {r.target: r for r in train.groupBy("target").agg(F.count("*").alias("n"), F.countDistinct("label").alias("classes")).collect()}
+    features = class_features(train, STOCK_CATEGORICAL)
+    share = min(1.0, most / max([r.n for r in known.values()], default=1))
+    drawn = train.where(F.pmod(F.xxhash64(F.lit("sample"), "sn"), F.lit(1 << 30)) < int((1 << 30) * share))
+    options = Boosting("binary", **settings)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("sn")
+        target, x = sample.column("target")[0].as_py(), matrix_of(sample)
+        x = np.where(np.arange(len(features)) == features.index(f"`{target}`"), np.nan, x)  # the flag itself is no feature
+        trees, _ = fit_trees(x, sample.column("label").to_numpy(), np.ones(len(x)), options)
+        return pa.table({"target": [target], "trees": [pickle.dumps(trees)]})
+
+    several = drawn.where(F.col("target").isin([t for t, r in known.items() if r.classes == 2]))
+    several = several.select("sn", "target", "label", feature_array(features).alias("features"))
+    # Ranges of equal size put about one target into each task.
+    fitted = several.repartitionByRange(max(1, len(known)), "target").groupBy("target").applyInArrow(fit, "target string, trees binary")
+    models = {r.target: BoostedModel(pickle.loads(r.trees), "binary", features, ["0", "1"]) for r in fitted.collect()}
+    trees = {target: model.trees for target, model in models.items()}
+
+    @F.arrow_udf("double")
+    def probability(target: pa.Array, values: pa.Array) -> pa.Array:
+        x = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+        names, found = target.to_numpy(zero_copy_only=False), np.empty(len(x))
+        for name in set(names):
+            found[names == name] = to_predictions(trees[name].margins(x[names == name]), "binary")[:, 0]
+        return pa.array(found)
+
+    test = rows.where((F.col("split") == "test") & F.col("target").isin(list(models)))
+    scored = cut_lineage(test.select("sn", "target", "label", probability("target", feature_array(features)).alias("probability")))
+    scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    return [
+        Trained(c, models.get(c), scored.where(F.col("target") == c).drop("target"), labels=["0", "1"] if c in models else []) for c in columns
+    ]
+
+
 def stack_presence(trained: list[Trained], name: str) -> DataFrame:
-    parts = [t.predictions.select(F.lit(t.target).alias(name), "sn", "label", "probability") for t in trained if t.model is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The predictions of all models in one table; none where no column has two classes."""
+    columns = [F.col("sn"), F.col("label").cast("int").alias("label"), F.col("probability").cast("double").alias("probability")]
+    parts = [t.predictions.select(F.lit(t.target).alias(name), *columns) for t in trained if t.model is not None]
+    if not parts:
+        return trained[0].predictions.select(F.lit(None).cast("string").alias(name), "sn", F.lit(0).alias("label"), F.lit(0.0).alias("probability")).limit(0)
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ------------------------------------------------------------------ footfall regression
@@ -397,6 +454,7 @@ def footfall_model(units: DataFrame, estimator, target: str) -> Trained:
     test = rows.join(split.where(F.col("split") == "test").select("sn"), "sn")
     stages = [*feature_stages(train, ["type_of_outlet", "variety"], STOCK_NUMERIC), estimator]
     model = Pipeline(stages=stages).fit(train)
+    train.unpersist()
     pred = model.transform(test).select("sn", F.col("footfall_score").alias("actual"), F.col("prediction").cast("double").alias("prediction"))
     return Trained(target, model, pred, regression_report(pred))
 
@@ -407,9 +465,18 @@ def footfall_forest(units: DataFrame, trees: int = FOREST_TREES) -> Trained:
     return footfall_model(units, rf, "footfall_forest")
 
 
-def footfall_boosted(units: DataFrame, trees: int = PRESENCE_BOOST["maxIter"]) -> Trained:
-    gbt = GBTRegressor(labelCol="footfall_score", featuresCol="features", lossType="squared", seed=SEED, **PRESENCE_BOOST | {"maxIter": trees})
-    return footfall_model(units, gbt, "footfall_boosted")
+def footfall_boosted(units: DataFrame, settings: dict = PRESENCE_BOOST, most: int = TRAINING_ROWS) -> Trained:
+    """Squared-error boosting on the footfall score, fitted on at most about ``most`` training units."""
+    rows = cut_lineage(unit_rows(units, "footfall_score").withColumn("variety", F.col("brand_variety_code").cast("string")))
+    split = cut_lineage(plain_split(rows))
+    train, test = (rows.join(split.where(F.col("split") == part).select("sn"), "sn") for part in ("train", "test"))
+    features = class_features(train, [*STOCK_CATEGORICAL, "variety"])
+    sample = bounded_sample(train, features, "sn", most)
+    x, y = matrix_of(sample), sample.column("footfall_score").to_numpy().astype(np.float64)
+    trees = fitted_trees(units.sparkSession, x, y, np.ones(len(y)), settings=Boosting("number", **settings))
+    model = BoostedModel(trees, "number", features, [])
+    pred = cut_lineage(model.transform(test).select("sn", F.col("footfall_score").cast("double").alias("actual"), "prediction"))
+    return Trained("footfall_boosted", model, pred, regression_report(pred))
 
 
 # ------------------------------------------------------------------ segmentation
@@ -610,7 +677,7 @@ def score_brand_availability(
 # ------------------------------------------------------------------ storage
 
 
-MODEL_RECORD = "target string, version string, saved_at timestamp, fitted boolean, labels string, info string, report string"
+MODEL_RECORD = "target string, version string, saved_at timestamp, fitted boolean, labels string, info string, report string, kind string"
 
 
 def _model_folder(path: str, target: str) -> str:
@@ -629,7 +696,7 @@ def save_models(trained: Sequence[Trained], path: str) -> None:
         if t.model is not None:
             t.model.save(f"{folder}/pipeline")
         report = [r.asDict() for r in t.report.collect()] if t.report is not None else []
-        row = (t.target, version, datetime.now(UTC), t.model is not None, json.dumps(t.labels), json.dumps(t.info, default=str), json.dumps(report))
+        row = (t.target, version, datetime.now(UTC), t.model is not None, json.dumps(t.labels), json.dumps(t.info, default=str), json.dumps(report), type(t.model).__name__)
         spark.createDataFrame([row], MODEL_RECORD).coalesce(1).write.json(f"{folder}/record")
 
 
@@ -644,10 +711,11 @@ def model_record(spark: SparkSession, path: str, target: str) -> Row | None:
     return records.orderBy(F.desc("saved_at")).first()
 
 
-def load_models(spark: SparkSession, path: str, targets: Sequence[str]) -> dict[str, PipelineModel | None]:
-    """The newest stored pipeline of each target; one that was never stored maps to None."""
-    records = {t: model_record(spark, path, t) for t in targets}
-    return {
-        t: PipelineModel.load(f"{_model_folder(path, t)}/{r.version}/pipeline") if r and r.fitted else None
-        for t, r in records.items()
-    }
+def load_models(spark: SparkSession, path: str, targets: Sequence[str]) -> dict[str, PipelineModel | BoostedModel | None]:
+    """The newest stored model of each target; one that was never stored maps to None."""
+    found = {}
+    for t in targets:
+        r = model_record(spark, path, t)
+        reader = BoostedModel if r and r.kind == "BoostedModel" else PipelineModel
+        found[t] = reader.load(f"{_model_folder(path, t)}/{r.version}/pipeline") if r and r.fitted else None
+    return found

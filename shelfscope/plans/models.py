@@ -8,8 +8,8 @@ one prediction per app outlet or consumer.
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def stock_condition_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_condition_boosted(spark: SparkSession, root: str, grid: dict | None = None) -> DataFrame:
-    """Grid-searched one-vs-rest boosting for stock condition; held-out predictions."""
+    """Grid-searched multiclass boosting for stock condition; held-out predictions."""
     t = M.stock_condition_boosted(_units(spark, root, True), grid or M.BOOST_GRID)
     _store(spark, t)
     return t.predictions
@@ -79,24 +79,21 @@ def multi_brand_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def brand_presence_logistic(spark: SparkSession, root: str) -> DataFrame:
     """One balanced logistic presence model per survey brand; held-out probabilities."""
-    trained = M.presence_models(_units(spark, root, False), BRAND_COLUMNS, "logistic")
+    trained = M.presence_models(_units(spark, root, False), BRAND_COLUMNS)
     _store(spark, *trained)
     return M.stack_presence(trained, "brand")
 
 
 def brand_presence_boosted(spark: SparkSession, root: str) -> DataFrame:
-    """One boosted presence model per survey brand; held-out probabilities."""
-    trained = M.presence_models(_units(spark, root, False), BRAND_COLUMNS, "boosted")
-    for t in trained:
-        t.target = f"{t.target}_boosted"
-    _store(spark, *trained)
-    out = M.stack_presence(trained, "brand")
-    return out.withColumn("brand", F.regexp_replace("brand", "_boosted$", ""))
+    """One boosted presence model per survey brand, stored as ``<brand>_boosted``; held-out probabilities."""
+    trained = M.boosted_presence(_units(spark, root, False), BRAND_COLUMNS)
+    _store(spark, *[replace(t, target=f"{t.target}_boosted") for t in trained])
+    return M.stack_presence(trained, "brand")
 
 
 def package_presence_logistic(spark: SparkSession, root: str) -> DataFrame:
     """One balanced logistic model per package type; held-out probabilities."""
-    trained = M.presence_models(_units(spark, root, False), PACKAGE_COLUMNS, "logistic")
+    trained = M.presence_models(_units(spark, root, False), PACKAGE_COLUMNS)
     _store(spark, *trained)
     return M.stack_presence(trained, "package")
 
@@ -176,90 +173,44 @@ def consumer_dashboard_batch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def survey_models(
-    spark: SparkSession, root: str, trees: int = M.FOREST_TREES, boosted_trees: int = M.PRESENCE_BOOST["maxIter"]
-) -> list[M.Trained]:
-    """Every model that the jobs above fit on the survey, with their settings.
-
-    The forests keep the cores busy one after another; the other fits are mostly many short Spark jobs and
-    run beside them.
-    """
-    survey = _survey(spark, root)
-    units, rows = _units(spark, root, True), _units(spark, root, False)
-
-    def forests() -> list[M.Trained]:
-        return [M.stock_condition_forest(units, trees), M.dominant_brand_forest(rows, trees), M.footfall_forest(rows, trees)]
-
-    def others() -> list[M.Trained]:
-        return [
-            M.footfall_boosted(rows, boosted_trees), M.multi_brand_classifier(rows), M.segment_outlets(survey),
-            *M.presence_models(rows, BRAND_COLUMNS, "logistic"), *M.presence_models(rows, PACKAGE_COLUMNS, "logistic"),
-            M.stock_condition_lookup_model(survey), *M.trained_availability(survey),
-        ]
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        return [t for lane in [pool.submit(forests), pool.submit(others)] for t in lane.result()]
-
-
-def save_and_load_models(
-    spark: SparkSession, root: str, trees: int = M.FOREST_TREES, boosted_trees: int = M.PRESENCE_BOOST["maxIter"]
-) -> DataFrame:
-    """Store every survey model under one path and reload each by its target name.
-
-    Returns one row per target: whether it was reloaded, and its stored labels. Targets with a single class
-    have no model, and the grid-searched ones are not fitted here; both reload as missing without failing the job.
+def suite_jobs(spark: SparkSession, root: str) -> dict[str, Callable[[], list[M.Trained]]]:
+    """The fits of all survey models, by the name of their job."""
+    survey, units, rows = _survey(spark, root), _units(spark, root, True), _units(spark, root, False)
+    return {
+        "segment_outlets": lambda: [M.segment_outlets(survey)],
+        "multi_brand_classifier": lambda: [M.multi_brand_classifier(rows)],
+        "footfall_boosted": lambda: [M.footfall_boosted(rows)],
+        "brand_presence_boosted": lambda: [replace(t, target=f"{t.target}_boosted") for t in M.boosted_presence(rows, BRAND_COLUMNS)],
+        "package_presence_logistic": lambda: M.presence_models(rows, PACKAGE_COLUMNS),
+        "brand_presence_logistic": lambda: M.presence_models(rows, BRAND_COLUMNS),
+        "app_scoring": lambda: [M.stock_condition_lookup_model(survey), *M.trained_availability(survey)],
+        "stock_condition_boosted": lambda: [M.stock_condition_boosted(units)],
+        "stock_condition_categorical_boosted": lambda: [M.stock_condition_categorical_boosted(units)],
+        "stock_condition_forest": lambda: [M.stock_condition_forest(units)],
+        "dominant_brand_forest": lambda: [M.dominant_brand_forest(rows)],
+        "footfall_forest": lambda: [M.footfall_forest(rows)],
+    }
+
+
+def train_model_suite(spark: SparkSession, root: str, jobs: Mapping[str, Callable[[], list[M.Trained]]] | None = None) -> DataFrame:
+    """Fit and store every survey model, and return their reports: ``job``, ``target`` and ``report`` as JSON.
+
+    A job's models are stored as soon as they are fitted, followed by a record under the job's name and a digest of the
+    survey. A run that was stopped, or that is started again over the same survey, skips the jobs with such a record.
     """
-    path = new_folder(spark, "models/suite")
-    trained = survey_models(spark, root, trees, boosted_trees)
-    wanted = [*[t.target for t in trained], "stock_condition_boosted", "stock_condition_categorical_boosted"]
-
-    def reload(target: str) -> tuple[str, bool, str | None]:
-        record = M.model_record(spark, path, target)
-        return target, M.load_models(spark, path, [target])[target] is not None, ", ".join(json.loads(record.labels)) if record else None
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(lambda t: M.save_models([t], path), trained))
-        rows = list(pool.map(reload, wanted))
-    return spark.createDataFrame(rows, "target string, loaded boolean, labels string")
-
-
-def train_model_suite(spark: SparkSession, root: str, boost_grid: dict | None = None, categorical_grid: dict | None = None) -> DataFrame:
-    """Train and evaluate every survey model from one load; store them and return a metrics table."""
-    survey = _survey(spark, root).persist()
-    units = M.survey_units(survey, with_stock=True).persist()
-    units_all = M.survey_rows(survey).persist()
-    trained = [
-        M.stock_condition_forest(units),
-        M.stock_condition_boosted(units, boost_grid or M.BOOST_GRID),
-        M.stock_condition_categorical_boosted(units, categorical_grid or M.CATEGORICAL_BOOST_GRID),
-        M.dominant_brand_forest(units_all),
-        M.multi_brand_classifier(units_all),
-        M.footfall_forest(units_all),
-        M.footfall_boosted(units_all),
-    ]
-    logistic = M.presence_models(units_all, BRAND_COLUMNS, "logistic")
-    boosted = M.presence_models(units_all, BRAND_COLUMNS, "boosted")
-    for t in boosted:
-        t.target = f"{t.target}_boosted"
-    packages = M.presence_models(units_all, PACKAGE_COLUMNS, "logistic")
-    segments = M.segment_outlets(survey)
-    M.save_models([*trained, *logistic, *boosted, *packages, segments], f"{model_dir(spark)}/suite")
-    metrics = []
-    for t in trained:
-        if t.report is None:
-            continue
-        if "r2" in t.report.columns:
-            metrics.append(t.report.select(F.lit(t.target).alias("model"), F.explode(F.array(
-                F.struct(F.lit("r2").alias("metric"), F.col("r2").alias("value")),
-                F.struct(F.lit("mae").alias("metric"), F.col("mae").alias("value")))).alias("m")).select("model", "m.*"))
-        else:
-            metrics.append(t.report.where(F.col("name").isin("accuracy", "macro avg")).select(
-                F.lit(t.target).alias("model"), F.concat(F.col("name"), F.lit(" recall")).alias("metric"), F.col("recall").alias("value")))
-    for group, name in ((logistic, "brand_presence_logistic"), (boosted, "brand_presence_boosted"), (packages, "package_presence_logistic")):
-        for t in group:
-            if t.model is not None:
-                metrics.append(t.predictions.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("value")).select(
-                    F.lit(f"{name}:{t.target}").alias("model"), F.lit("accuracy").alias("metric"), "value"))
-    metrics.append(segments.report.select(F.lit("segment_outlets").alias("model"), F.concat(F.lit("size:"), F.col("cluster").cast("string")).alias("metric"),
-                                          F.col("n").cast("double").alias("value")))
-    return reduce(DataFrame.unionByName, metrics)
+    survey, path = _survey(spark, root), f"{model_dir(spark)}/suite"
+    n, mixed = survey.agg(F.count("*"), F.sum(F.xxhash64(*survey.columns).cast("decimal(38,0)"))).first()
+    reports = []
+    for job, fit in (jobs or suite_jobs(spark, root)).items():
+        name = f"{job}-{n}-{mixed}"
+        done = M.model_record(spark, path, name)
+        if done is None:
+            trained = fit()
+            for t in trained:
+                if t.report is None and t.model is not None and "prediction" in t.predictions.columns:
+                    t.report = classification_report(t.predictions)
+            M.save_models(trained, path)
+            M.save_models([M.Trained(name, None, survey.limit(0), info={"targets": [t.target for t in trained]})], path)
+            done = M.model_record(spark, path, name)
+        reports += [(job, target, M.model_record(spark, path, target).report) for target in json.loads(done.info)["targets"]]
+    return spark.createDataFrame(reports, "job string, target string, report string")

@@ -8,7 +8,6 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from shelfscope.functions.constants import BRAND_COLUMNS, PACKAGE_COLUMNS
 from shelfscope.operators import models as M
 from shelfscope.plans import models as P
 from shelfscope.sources.tables import read_table
@@ -78,14 +77,23 @@ def test_segments_are_converged(spark, small_root):
         assert d[r.cluster] <= min(d.values()) + 1e-9
 
 
-def test_grid_search_mechanics(spark, small_root):
-    survey = spark.read.parquet(f"{small_root}/outlet_survey.parquet")
-    units = M.survey_units(survey, with_stock=True)
-    grid = {"maxIter": [3], "maxDepth": [2, 3]}
-    t = M.boosted_grid_search(units, grid, categorical=["type_of_outlet"], numeric=["num_brands_present"], weighted=False,
-                              scale=True, one_hot=True, target="tiny")
-    assert t.info["grid_size"] == 2 and t.info["best_point"] in M.grid_points(grid)
-    assert {r.prediction for r in t.predictions.collect()} <= set(t.labels)
+def test_grid_search_picks_and_stores_a_point(spark, small_root, tmp_path):
+    units = M.survey_units(read_table(spark, small_root, "outlet_survey"), with_stock=True)
+    grid = {"trees": [5, 10], "depth": [2], "rate": [0.1, 0.3]}
+    t = M.boosted_grid_search(units, grid, "tiny", coded=["type_of_outlet"], weighted=True)
+    assert t.info["grid_size"] == 4 and t.info["best_point"] in M.grid_points(grid)
+    rows = sorted(t.predictions.collect())
+    assert rows and {r.prediction for r in rows} <= set(t.labels)
+    M.save_models([t], str(tmp_path))
+    loaded = M.load_models(spark, str(tmp_path), ["tiny"])["tiny"]
+    again = loaded.transform(units.withColumnRenamed("stock_condition", "label").join(t.predictions.select("sn"), "sn"))
+    assert sorted(again.select("sn", "label", "predicted_label").collect()) == rows
+
+
+def test_boosted_presence_obeys_its_law(spark, small_root):
+    trained = M.boosted_presence(M.survey_rows(read_table(spark, small_root, "outlet_survey")), ["coca_cola", "pepsi"])
+    for t in trained:
+        assert _auc(spark, t.predictions.collect()) >= 0.8, t.target
 
 
 def test_app_scoring_laws(spark, small_root):
@@ -114,16 +122,24 @@ def test_save_and_load_round_trip(spark, small_root, tmp_path):
     assert sum(r["n"] for r in json.loads(record.report)) == segments.predictions.count()
 
 
-def test_every_survey_model_is_stored_and_reloaded(spark, small_root):
-    # Few trees: the test checks the way through storage, not the quality.
-    got = {r.target: r for r in P.save_and_load_models(spark, small_root, trees=3, boosted_trees=3).collect()}
-    assert not got["stock_condition_boosted"].loaded
-    assert {"stock_condition_forest", "dominant_brand_forest", "multi_brand_classifier", "footfall_forest", "footfall_boosted",
-            "segment_outlets", "app_stock_condition"} <= {t for t, r in got.items() if r.loaded}
-    rows = read_table(spark, small_root, "outlet_survey")
-    for column in [*BRAND_COLUMNS, *PACKAGE_COLUMNS]:
-        if rows.select(column).na.drop().distinct().count() == 2:
-            assert got[column].loaded and got[column].labels == "0, 1", column
+def test_stopped_suite_continues(spark, small_root):
+    survey, fitted = read_table(spark, small_root, "outlet_survey"), []
+
+    def segments():
+        fitted.append("segments")
+        return [M.segment_outlets(survey)]
+
+    def broken():
+        fitted.append("broken")
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        P.train_model_suite(spark, small_root, {"segments": segments, "lookup": broken})
+    reports = P.train_model_suite(spark, small_root, {"segments": segments, "lookup": lambda: [M.stock_condition_lookup_model(survey)]})
+    assert [tuple(r)[:2] for r in reports.collect()] == [("segments", "segment_outlets"), ("lookup", "app_stock_condition")]
+    assert fitted == ["segments", "broken"]
+    loaded = M.load_models(spark, f"{P.model_dir(spark)}/suite", ["segment_outlets", "app_stock_condition", "never_stored"])
+    assert loaded["segment_outlets"] and loaded["app_stock_condition"] and loaded["never_stored"] is None
 
 
 def test_stored_segments_and_stock_lookup_predict_as_their_jobs(spark, small_root, tmp_path):
