@@ -153,7 +153,7 @@ def fit_language_model(
     order = np.random.default_rng(0).permutation(len(examples))
     held, used = order[: len(order) // 5], order[len(order) // 5 :]
     weights, bias = follow_the_leader([examples[i] for i in used], len(languages), epochs, rate, l1, l2)
-    scores = np.array([x @ weights[b] + bias for b, x, _ in (examples[i] for i in held)]).reshape(len(held), -1)
+    scores = np.array([x @ weights[b] + bias for b, x, _ in (examples[i] for i in held)]).reshape(len(held), len(languages))
     truth = np.array([examples[i][2] for i in held], dtype=np.int64)
     temperature = calibrate(scores, truth)
     return LanguageModel(languages, np.ascontiguousarray((weights * idf[:, None]).T), bias, temperature)

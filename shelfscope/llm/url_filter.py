@@ -33,11 +33,11 @@ def digest_file(rules: Iterable[tuple[str, str]]) -> bytes:
     """Lay out ``(rule, verdict)`` pairs for ``RuleFile``; a rule given twice keeps its last verdict.
 
     The entries are the rules and, so that most hosts are dismissed by one look-up, their bare
-    hosts. Layout: entry count, count of distinct path lengths, then sorted digests, text ends,
-    path lengths, verdicts and the texts themselves.
+    hosts. Layout: entry count, count of distinct path lengths, most labels of a host, then sorted digests,
+    text ends, path lengths, verdicts and the texts themselves.
     """
     entries: dict[bytes, int] = {}
-    lengths = set()
+    lengths, labels = set(), 0
     for rule, verdict in rules:
         host, slash, path = rule.partition("/")
         if not slash or not host:
@@ -45,10 +45,11 @@ def digest_file(rules: Iterable[tuple[str, str]]) -> bytes:
         entries.setdefault(host.lower().encode(), 0)
         entries[(host.lower() + slash + path).encode()] = VERDICTS.index(verdict)
         lengths.add(len(path) + 1)
+        labels = max(labels, host.count(".") + 1)
     ordered = sorted((xxhash.xxh64_intdigest(text), text) for text in entries)
     texts = [text for _, text in ordered]
     return b"".join([
-        np.array([len(texts), len(lengths)], "<i8").tobytes(),
+        np.array([len(texts), len(lengths), labels], "<i8").tobytes(),
         np.array([key for key, _ in ordered], "<u8").tobytes(),
         np.cumsum([len(t) for t in texts], dtype="<i8").tobytes(),
         np.array(sorted(lengths), "<i8").tobytes(),
@@ -78,8 +79,8 @@ class RuleFile:
 
     def __init__(self, path: str):
         raw = np.memmap(path, dtype="u1", mode="r")
-        n, n_lengths = (int(x) for x in raw[:16].view("<i8"))
-        at = 16
+        n, n_lengths, self.labels = (int(x) for x in raw[:24].view("<i8"))
+        at = 24
         self.keys = raw[at : (at := at + 8 * n)].view("<u8")
         self.ends = raw[at : (at := at + 8 * n)].view("<i8")
         self.path_lengths = raw[at : (at := at + 8 * n_lengths)].view("<i8").tolist()
@@ -111,10 +112,10 @@ class RuleFile:
         """The longest fitting rule and its verdict for each host and path."""
         suffixes, owner = [], []
         for i, (host, _) in enumerate(places):
-            while host:
-                suffixes.append(host)
-                owner.append(i)
-                host = host.partition(".")[2]
+            # No rule fits a longer end of the host than the rule with the most labels.
+            ends = host.rsplit(".", self.labels)[-self.labels :] if host and self.labels else []
+            suffixes += [".".join(ends[k:]) for k in range(len(ends))]
+            owner += [i] * len(ends)
         known = np.flatnonzero(self.find([s.encode() for s in suffixes]) >= 0)
         tried, whose = [], []
         for k in known:

@@ -16,7 +16,7 @@ def byte_fold(separators: list[int]) -> np.ndarray:
     """A table that lower-cases A-Z and turns the given bytes into 0, which separates words."""
     fold = np.arange(256, dtype=np.uint8)
     fold[ord("A") : ord("Z") + 1] += 32
-    fold[[0]] = 1
+    fold[0] = ord("A")  # no letter needs this code any more
     fold[separators] = 0
     return fold
 
@@ -33,6 +33,15 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def place_weights(place: np.ndarray) -> np.ndarray:
+    """A random odd factor for every place of a word; those beyond the table are derived from it."""
+    weights = PLACE[place & 1023]
+    far = place >= len(PLACE)
+    if far.any():
+        weights[far] = scramble(weights[far] + (place[far] >> 10).astype(np.uint64) * FACTOR) | np.uint64(1)
+    return weights
+
+
 def hash_words(column: pa.StringArray, fold: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of every text, and where each text's words end; nulls have none."""
     n = len(column)
@@ -53,7 +62,7 @@ def hash_words(column: pa.StringArray, fold: np.ndarray = SPACED) -> tuple[np.nd
     if not len(first):
         return np.zeros(0, dtype=np.uint64), ends
     place = np.arange(len(kept)) - np.repeat(first, np.diff(np.r_[first, len(kept)]))
-    return scramble(np.add.reduceat(MIX[kept] * PLACE[place & 1023], first)), ends
+    return scramble(np.add.reduceat(MIX[kept] * place_weights(place), first)), ends
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
