@@ -7,7 +7,7 @@ back, so a lost executor costs the work of one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.arrow_columns import unused_names
@@ -21,10 +21,20 @@ from shelfscope.session import cut_lineage
 from shelfscope.sources.tables import read_table
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Rename all columns but the text, so that no operator overwrites one; the second value names them back."""
+    names = {c: "text" if c == "text" else new for c, new in zip(docs.columns, unused_names(docs, len(docs.columns)), strict=True)}
+    return docs.select([F.col(f"`{c}`").alias(new) for c, new in names.items()]), [F.col(new).alias(c) for c, new in names.items()]
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that the quality model, fitted on all labelled ones, rates below one half."""
+    """Drop the documents that the quality model, fitted on all labelled ones, rates below one half.
+
+    Null and empty texts are rated like any other; repeated rows share their fate.
+    """
     model = fit_quality_model(docs, read_table(spark, root, "labels"))
-    return score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    renamed, columns = set_aside(docs)
+    return score_quality(renamed, model).where("predicted = 1").select(columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,13 +47,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
     rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
     groups = near_duplicates(rows, key=row).select(F.col("doc_id").alias(row), "component_id")
     smallest = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row)).alias("kept")
-    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(smallest).select(f"kept.{row}")
+    kept = groups.distinct().join(rows.select(row, "doc_id").distinct(), row).groupBy("component_id").agg(smallest).select(f"kept.{row}")
     return rows.join(kept, row, "left_semi").dropDuplicates([row, "doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that give away an item of the benchmark."""
-    return find_leaks(docs, read_table(spark, root, "benchmark")).where(F.size("leaks") == 0).select(docs.columns)
+    """Drop the documents that give away an item of the benchmark; null and empty texts stay."""
+    renamed, columns = set_aside(docs)
+    return find_leaks(renamed, read_table(spark, root, "benchmark")).where(F.size("leaks") == 0).select(columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -52,7 +63,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token ids of every text that is left, packed as unsigned 32-bit integers."""
+    """The token ids of every text that is left, packed as unsigned 32-bit integers; a null text is encoded as an empty one."""
     return encode_pieces(docs, piece_model(spark), keep=["doc_id", "lang", "source"])
 
 
