@@ -22,7 +22,8 @@ from shelfscope.llm.arrow_columns import with_arrow_columns
 SPACE = "\u2581"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 LONG_WORD = 400
-CACHED_WORDS = 250_000
+CACHED_BYTES = 32 << 20
+ENTRY_BYTES = 170  # what Python needs for a cached word besides its characters and ids
 UNKNOWN, BEGIN, END = 0, 1, 2
 
 
@@ -184,21 +185,24 @@ def words_of(text: str) -> list[str]:
 
 
 class WordCachingEncoder:
-    """Encodes texts, remembering the packed ids of recent words."""
+    """Encodes texts, remembering the packed ids of recent words in about ``CACHED_BYTES`` of memory."""
 
     def __init__(self, vocabulary: PieceVocabulary):
         self.vocabulary = vocabulary
         self.packed: dict[str, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids between the begin and end ids, packed as little-endian unsigned 32-bit integers."""
         split = [words_of(t) for t in texts]
         words = set().union(*split)
-        new = list(words.difference(self.packed))
-        if len(self.packed) + len(new) > CACHED_WORDS:
+        if self.size > CACHED_BYTES:
             self.packed.clear()
-            new = list(words)
-        self.packed.update(zip(new, self.vocabulary.encode_words([SPACE + w for w in new]), strict=True))
+            self.size = 0
+        new = list(words.difference(self.packed))
+        ids = self.vocabulary.encode_words([SPACE + w for w in new])
+        self.packed.update(zip(new, ids, strict=True))
+        self.size += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, ids))
         begin, end = (np.array([i], "<u4").tobytes() for i in (BEGIN, END))
         return [b"".join([begin, *map(self.packed.__getitem__, words), end]) for words in split]
 
