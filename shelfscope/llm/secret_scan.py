@@ -11,8 +11,9 @@ import base64
 import json
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,22 +31,54 @@ ASSIGN = re.compile(
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Encoded keys start with a DER sequence (0x30) and its length, or with the name of the OpenSSH format.
-KEY_HEAD = re.compile("M[A-I]|b3BlbnNzaC1rZXktdjE")
-KEY_START = re.compile(r"M[A-I][A-Za-z0-9+/]{14}|b3BlbnNzaC1rZXktdjE")
-#: What may stand inside base64: a line break, real or escaped, with indentation, and the escape of a slash.
+#: What may stand inside an encoded key: a line break, real or escaped, with indentation, and the escape of a slash.
 BREAK = r"(?:[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*|\\+(?=/))"
 BREAKS = re.compile(BREAK)
-BASE64_RUN = re.compile(rf"[A-Za-z0-9+/]++(?:{BREAK}[A-Za-z0-9+/]++)*+")
 #: No private key takes fewer bytes.
 LEAST_KEY = 29
 PADDING = re.compile("={0,2}")
-HEX_KEY = re.compile(r"30[0-9a-f]{78,}|30[0-9A-F]{78,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
+class Encoding(NamedTuple):
+    """How bytes are written as letters, ``letters`` of them for every ``size`` bytes.
+
+    ``start`` finds a key in a text, ``head`` each place in unbroken letters where one may begin.
+    """
+
+    start: re.Pattern
+    head: re.Pattern
+    run: re.Pattern
+    letters: int
+    size: int
+    decode: Callable[[str], bytes]
+
+
+def decode_base64(letters: str) -> bytes:
+    # A single letter left over at the end holds no whole byte.
+    whole = letters[: len(letters) - (len(letters) % 4 == 1)]
+    return base64.b64decode(whole + "=" * (-len(whole) % 4))
+
+
+def unbroken(letter: str) -> re.Pattern:
+    """Letters of an encoding, on one line or wrapped."""
+    return re.compile(f"{letter}++(?:{BREAK}{letter}++)*+")
+
+
+#: Encoded keys start with a DER sequence (0x30) and its length, or with the name of the OpenSSH format.
+BASE64 = Encoding(
+    re.compile(r"M[A-I][A-Za-z0-9+/]{14}|b3BlbnNzaC1rZXktdjE"), re.compile("M[A-I]|b3BlbnNzaC1rZXktdjE"),
+    unbroken("[A-Za-z0-9+/]"), 4, 3, decode_base64,
+)
+#: In hexadecimal digits the version that follows the length (0x02 0x01) can be asked for as well.
+HEX_HEAD = re.compile("30(?=(?:[0-7]D|81DD|82D{4}|83D{6}|84D{8})0201)".replace("D", "[0-9A-Fa-f]"))
+HEXADECIMAL = Encoding(
+    HEX_HEAD, HEX_HEAD, unbroken("[0-9A-Fa-f]"), 2, 1, lambda digits: bytes.fromhex(digits[: len(digits) // 2 * 2])
+)
+
+
 def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
     """The tagged values that make up ``data``; None unless their lengths fill it exactly."""
     items, at = [], 0
@@ -109,14 +142,14 @@ def key_size(data: bytes, start: int) -> int:
     return size if LEAST_KEY <= size <= left else 0
 
 
-def base64_keys(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of every private key in base64, on one line or wrapped.
+def encoded_keys(text: str, encoding: Encoding) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in base64 or hexadecimal digits, on one line or wrapped.
 
     A key ends where its own length says, so text that follows it on the next line is left alone.
     """
     at = 0
-    while begin := KEY_START.search(text, at):
-        run = BASE64_RUN.match(text, begin.start())
+    while begin := encoding.start.search(text, at):
+        run = encoding.run.match(text, begin.start())
         at = run.end()
         gaps = [m.span() for m in BREAKS.finditer(text, run.start(), at)]
         starts, ends = [run.start(), *[end for _, end in gaps]], [*[start for start, _ in gaps], at]
@@ -129,20 +162,18 @@ def base64_keys(text: str) -> Iterator[tuple[int, int]]:
 
         decoded: dict[int, bytes] = {}
         done = 0
-        for start in (m.start() for m in KEY_HEAD.finditer(letters)):
+        for start in (m.start() for m in encoding.head.finditer(letters)):
             if start < done:
                 continue
-            shift = start % 4
+            block, shift = divmod(start, encoding.letters)
             if shift not in decoded:
-                # A single letter left over at the end holds no whole byte.
-                whole = letters[shift : len(letters) - ((len(letters) - shift) % 4 == 1)]
-                decoded[shift] = base64.b64decode(whole + "=" * (-len(whole) % 4))
-            data, first = decoded[shift], start // 4 * 3
+                decoded[shift] = encoding.decode(letters[shift:])
+            data, first = decoded[shift], block * encoding.size
             size = key_size(data, first)
             if size and is_private_key(data[first : first + size]):
-                done = start + (4 * size + 2) // 3
+                done = start - (-size * encoding.letters // encoding.size)
                 end = place(done - 1) + 1
-                yield place(start), end + len(PADDING.match(text, end)[0][: -(done - start) % 4])
+                yield place(start), end + len(PADDING.match(text, end)[0][: -(done - start) % encoding.letters])
 
 
 def is_signed_token(text: str) -> bool:
@@ -167,10 +198,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    found += [(start, 3, end) for start, end in base64_keys(text)]
-    found += [
-        (m.start(), 3, m.end()) for m in HEX_KEY.finditer(text) if is_private_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2]))
-    ]
+    found += [(start, 3, end) for encoding in (BASE64, HEXADECIMAL) for start, end in encoded_keys(text, encoding)]
     if "eyJ" in text:
         found += [(m.start(), 4, m.end()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
     return sorted(found)

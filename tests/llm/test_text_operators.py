@@ -139,6 +139,18 @@ def test_wrapped_keys_are_found_whole_and_end_where_their_length_says():
     assert "/" in whole and (0, 3, len(escaped)) in find_secrets(escaped)
 
 
+def test_hexadecimal_keys_are_found_among_other_digits_wrapped_and_in_mixed_case():
+    # A made-up key: the numbers in it are random.
+    key = made_up_key().hex()
+    keys = lambda text: [(start, end) for start, kind, end in find_secrets(text) if kind == 3]
+    half = key[: len(key) // 2].upper() + key[len(key) // 2 :]
+    for written in (key, key.upper(), half, *(b.join(re.findall(".{1,60}", key)) for b in ("\n", "\r\n", "\\n", "\n    "))):
+        for before, after in (("", ""), ("", "0123abc"), ("30", ""), ("a30", "30"), ("308201", "f"), ("key=", "\nbe well")):
+            assert keys(before + written + after) == [(len(before), len(before) + len(written))]
+    assert keys(f"{key} {key}") == [(0, len(key)), (len(key) + 1, 2 * len(key) + 1)]
+    assert keys(key[:-2]) == [] and keys("30" * 5000) == []
+
+
 def test_endlessly_nested_token_headers_are_no_secrets():
     header = base64.urlsafe_b64encode(b'{"a":' + b"[" * 200_000).decode().rstrip("=")  # made up for the test
     assert find_secrets(f"{header}.abc.def") == []
