@@ -16,6 +16,8 @@ chains of clashing forms need more than one. No pass pairs forms with each other
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -397,43 +399,34 @@ def schema_rows(spark, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows breaking each key, unique, not-null and reference rule: (table_name, rule, n)."""
-    parts: list[DataFrame] = []
-
-    def key_rule(table: str, rule: str, cols: Sequence[str]) -> DataFrame:
-        df = tables[table]
-        any_null = F.lit(False)
-        for c in cols:
-            any_null = any_null | F.col(c).isNull()
-        nulls = df.where(any_null).select(F.count(F.lit(1)).alias("n"))
-        dups = (
-            df.where(~any_null).groupBy(*cols).agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
-            .select(F.coalesce(F.sum("c"), F.lit(0)).alias("n"))
-        )
-        return nulls.unionByName(dups).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "n") \
-            .groupBy("table_name", "rule").agg(F.sum("n").cast("bigint").alias("n"))
-
-    for table, cols in PRIMARY_KEYS.items():
-        parts.append(key_rule(table, "pk", cols))
-    for table, cols in UNIQUE_COLUMNS.items():
-        for c in cols:
-            parts.append(key_rule(table, f"unique:{c}", [c]))
-    for table, cols in REQUIRED_COLUMNS.items():
-        df = tables[table]
-        parts.append(
-            df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).select(
-                F.lit(table).alias("table_name"),
-                F.explode(F.array(*[F.struct(F.lit(f"not_null:{c}").alias("rule"), F.col(c).cast("bigint").alias("n")) for c in cols])).alias("r"),
-            ).select("table_name", "r.rule", "r.n")
-        )
-    for table, refs in REFERENCES.items():
-        for col, parent, pcol in refs:
-            # Pre-aggregate the child values so a hot parent id is one row before the anti join.
-            values = tables[table].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-            parents = tables[parent].select(F.col(pcol).alias("v")).where(F.col("v").isNotNull()).distinct()
-            orphans = values.join(parents, "v", "left_anti").agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n"))
-            parts.append(orphans.select(F.lit(table).alias("table_name"), F.lit(f"fk:{col}").alias("rule"), "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows breaking each key, unique, not-null and reference rule: (table_name, rule, n).
+
+    Every table is read once. Each row names the values that its rules look at, a column's values in one domain whether
+    they identify a row or refer to one. Equal values are counted before they meet, so a value that a third of all rows
+    refer to arrives as one row per task; a missing value breaks a rule by itself.
+    """
+    rules: list[tuple[int, str, str]] = []
+    facts = []
+    for table, df in tables.items():
+        known = []
+
+        def look(rule: str, domain: str, identifies: bool, key: Column, when: Column | None = None, table=table, known=known) -> None:
+            fact = F.struct(F.lit(len(rules)).alias("id"), F.lit(domain).alias("domain"), F.lit(identifies).alias("identifies"), key.alias("key"))
+            known.append(fact if when is None else F.when(when, fact))
+            rules.append((len(rules), table, rule))
+
+        for rule, cols in [("pk", PRIMARY_KEYS[table]), *((f"unique:{c}", [c]) for c in UNIQUE_COLUMNS.get(table, []))]:
+            text = F.col(cols[0]).cast("string") if len(cols) == 1 else F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))
+            look(rule, f"{table}.{'+'.join(cols)}", True, F.when(~reduce(or_, [F.isnull(c) for c in cols]), text))
+        for c in REQUIRED_COLUMNS.get(table, []):
+            look(f"not_null:{c}", "", False, F.lit(None).cast("string"), F.isnull(c))
+        for c, parent, parent_key in REFERENCES.get(table, []):
+            look(f"fk:{c}", f"{parent}.{parent_key}", False, F.col(c).cast("string"), F.isnotnull(c))
+        facts.append(df.select(F.inline(F.array_compact(F.array(*known)))))
+    counted = reduce(DataFrame.unionByName, facts).groupBy("domain", "key", "id", "identifies").agg(F.count("*").alias("n"))
+    # A handful of rows per value: one for each rule that looks at it.
+    exists = F.max("identifies").over(Window.partitionBy("domain", "key"))
+    breaks = F.isnull("key") | F.when(F.col("identifies"), F.col("n") > 1).otherwise(~F.col("exists"))
+    found = counted.withColumn("exists", exists).where(breaks).groupBy("id").agg(F.sum("n").alias("n"))
+    names = next(iter(tables.values())).sparkSession.createDataFrame(rules, "id int, table_name string, rule string")
+    return names.join(found, "id", "left").select("table_name", "rule", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

@@ -24,6 +24,29 @@ def test_job_matches_sql(spark, root, duck, job, sql):
     assert_same_rows(job(spark, root), duck, sql)
 
 
+def test_audit_counts_broken_rules_in_one_scan_per_table(spark, root):
+    tables = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in M.APP_TABLES}
+    plan = ops.constraint_violations(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == len(tables)
+
+    def some(name, columns, rows):
+        given = spark.createDataFrame(rows, columns)
+        return given.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in tables[name].schema if f.name not in given.columns])
+
+    # Made-up rows: two users share an id, one has none; an outlet and most of its brands refer to nobody.
+    odd = {name: df.limit(0) for name, df in tables.items()} | {
+        "users": some("users", "user_id long, email string", [(1, "a"), (1, "b"), (2, "b"), (None, None)]),
+        "outlets": some("outlets", "outlet_id long, owner_id long, name string", [(1, 1, "x"), (2, 9, None), (3, None, "y")]),
+        "outlet_brands": some("outlet_brands", "outlet_id long, brand_id long", [(1, 5), (1, 5), (1, 6), (8, None)]),
+    }
+    found = {(r.table_name, r.rule): r.n for r in ops.constraint_violations(odd).collect()}
+    assert len(found) == len(ops.constraint_violations(tables).collect())
+    wanted = {("users", "pk"): 3, ("users", "unique:email"): 3, ("users", "unique:display_name"): 4, ("users", "not_null:email"): 1,
+              ("outlets", "pk"): 0, ("outlets", "fk:owner_id"): 1, ("outlets", "not_null:name"): 1, ("outlet_brands", "pk"): 3,
+              ("outlet_brands", "fk:outlet_id"): 1, ("outlet_brands", "fk:brand_id"): 3, ("outlet_ratings", "pk"): 0}
+    assert {rule: found[rule] for rule in wanted} == wanted
+
+
 def _blank(v):
     return v is None or v == ""
 
