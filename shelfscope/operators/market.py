@@ -32,6 +32,7 @@ from shelfscope.operators.features import (
     leader_label,
     with_assortment,
 )
+from shelfscope.session import cut_lineage
 
 KEYS = ["type_of_outlet", "stock_condition", "leader", "variety_code"]
 
@@ -169,7 +170,23 @@ def stock_condition_distribution(summary: DataFrame) -> DataFrame:
 
 
 def shelf_leader_distribution(summary: DataFrame) -> DataFrame:
-    return category_distribution(summary, "leader")
+    """As ``category_distribution``, for shelf leaders: free text, of which there may be more than one task can rank.
+
+    Leaders are dealt out by ranges of the ranking, and each range starts where the ones before it end.
+    """
+    counted = summary.groupBy(F.col("leader").alias("value")).agg(F.sum("n").cast("bigint").alias("n"))
+    order = [F.isnull("value"), F.desc("n"), F.asc("value")]
+    ranged = cut_lineage(counted.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    # One row per partition, whatever the number of leaders.
+    parts = ranged.groupBy("part").agg(F.count("*").alias("leaders"), F.sum("n").alias("outlets"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(
+        "part", F.coalesce(F.sum("leaders").over(before), F.lit(0)).alias("start"), F.sum("outlets").over(Window.partitionBy()).alias("total")
+    )
+    placed = ranged.withColumn("place", _rank(order, ["part"])).join(F.broadcast(starts), "part")
+    return placed.where(F.col("value").isNotNull()).select(
+        (F.col("start") + F.col("place")).cast("int").alias("rank"), "value", "n", pct(F.col("n"), F.col("total")).alias("pct")
+    )
 
 
 def brand_presence(summary: DataFrame, brands: Sequence[str] = BRAND_COLUMNS) -> DataFrame:

@@ -78,6 +78,8 @@ TREE_MEMORY_MB = 2048
 # Default trainer settings: full-size forests and boosted models, and the full search grids.
 FOREST_TREES = 200
 FOREST_MAX_DEPTH = 30
+#: Each tree of a forest draws at most about this many labelled rows, so a model does not grow with the survey.
+TREE_ROWS = 20_000
 BOOST_GRID = {"trees": [200, 300], "depth": [3, 4, 5], "rate": [0.05, 0.1], "row_share": [0.8, 1.0], "column_share": [0.8, 1.0]}
 CATEGORICAL_BOOST_GRID = {"trees": [200, 300], "depth": [4, 6], "rate": [0.03, 0.1]}
 PRESENCE_BOOST = {"trees": 300, "depth": 4, "rate": 0.05, "row_share": 0.8, "column_share": 0.8}
@@ -193,6 +195,12 @@ def _forest(weighted: bool, seed: int = SEED, trees: int = FOREST_TREES, depth:
     return rf.setWeightCol("weight") if weighted else rf
 
 
+def bound_trees(estimator, train: DataFrame, most: int) -> None:
+    """Let each tree of a forest draw about ``most`` of the training rows, or as many as there are; others stay as they are."""
+    if isinstance(estimator, RandomForestClassifier | RandomForestRegressor):
+        estimator.setSubsamplingRate(min(1.0, most / max(train.count(), 1)))
+
+
 def fit_classifier(
     units: DataFrame,
     label: str,
@@ -206,6 +214,7 @@ def fit_classifier(
     one_hot: bool = True,
     split: DataFrame | None = None,
     share: int = 1,
+    tree_rows: int = TREE_ROWS,
 ) -> Trained:
     """Split units by label, fit feature stages + estimator on training units, predict test units."""
     units = units.where(F.col(label).isNotNull())
@@ -220,6 +229,7 @@ def fit_classifier(
     if weighted:
         train = _with_weights(train, split, label)
     train = spread(train, share).persist()
+    bound_trees(estimator, train, tree_rows)
     stages = [indexer, *feature_stages(train, categorical, numeric, scale=scale, one_hot=one_hot), estimator,
               IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)]
     model = Pipeline(stages=stages).fit(train)
@@ -236,10 +246,12 @@ STOCK_CATEGORICAL = ["type_of_outlet"]
 STOCK_NUMERIC = [*NUMERIC_BASE, *FLAG_COLUMNS, *DERIVED]
 
 
-def stock_condition_forest(units: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_MAX_DEPTH) -> Trained:
+def stock_condition_forest(
+    units: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_MAX_DEPTH, tree_rows: int = TREE_ROWS
+) -> Trained:
     """Class-balanced random forest for stock condition (one-hot type, standardised numbers)."""
     t = fit_classifier(units.withColumnRenamed("stock_condition", "label"), "label", _forest(True, trees=trees, depth=depth),
-                       STOCK_CATEGORICAL, STOCK_NUMERIC, target="stock_condition_forest", weighted=True)
+                       STOCK_CATEGORICAL, STOCK_NUMERIC, target="stock_condition_forest", weighted=True, tree_rows=tree_rows)
     t.predictions = t.predictions.select("sn", "label", "prediction")
     return t
 
@@ -451,6 +463,7 @@ def footfall_model(units: DataFrame, estimator, target: str) -> Trained:
     rows = unit_rows(units, "footfall_score").withColumn("variety", F.col("brand_variety_code").cast("string"))
     split = stratified_split(rows.select("sn").withColumn("_all", F.lit(0)), "sn", "_all").drop("_all")
     train = spread(rows.join(split.where(F.col("split") == "train").select("sn"), "sn")).persist()
+    bound_trees(estimator, train, TREE_ROWS)
     test = rows.join(split.where(F.col("split") == "test").select("sn"), "sn")
     stages = [*feature_stages(train, ["type_of_outlet", "variety"], STOCK_NUMERIC), estimator]
     model = Pipeline(stages=stages).fit(train)

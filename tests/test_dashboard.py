@@ -92,3 +92,19 @@ def test_dashboard_facts_cover_every_figure(spark, root):
     assert {"overview_kpis", "brand_cooccurrence", "top_combinations", "filter_options"} <= figures
     n = facts.where((F.col("figure") == "overview_kpis") & (F.col("measure") == "n_outlets")).collect()[0].value
     assert n == D.overview_kpis(spark, root).collect()[0].n_outlets
+
+
+def test_leaders_are_ranked_by_many_tasks(spark):
+    # Made-up leaders: many share a count, and some outlets have none.
+    rows = [(f"brand {i}", 1 + i % 7) for i in range(500)] + [(None, 40)]
+    summary = spark.createDataFrame(rows, "leader string, n bigint")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = market.shelf_leader_distribution(summary)
+        got = [(r.rank, r.value, r.n) for r in ranked.orderBy("rank").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    best = sorted(rows[:-1], key=lambda r: (-r[1], r[0]))
+    assert got == [(i, *row) for i, row in enumerate(best, 1)]
+    total = sum(n for _, n in rows)
+    assert ranked.where("rank = 1").first().pct == pytest.approx(100 * 7 / total, abs=0.051)

@@ -29,6 +29,17 @@ def test_stock_forest_predicts_training_labels(spark, small_root):
     assert rows and {r.prediction for r in rows} <= labels
 
 
+def test_forest_finds_every_label_and_stays_small(spark, small_root):
+    units = M.survey_units(read_table(spark, small_root, "outlet_survey"), with_stock=True)
+    # Invented conditions that follow from the number of brands, so that a forest can learn them.
+    clear = units.withColumn("stock_condition", F.when(F.col("num_brands_present") > 3, "Well stocked").otherwise("Low"))
+    t = M.stock_condition_forest(clear, trees=10)
+    assert _macro_recall(t.predictions.collect()) > 0.9
+    nodes = lambda trained: trained.model.stages[-2].totalNumNodes
+    few = M.stock_condition_forest(units, trees=10, tree_rows=40)
+    assert nodes(few) < 10 * 2 * 80 and nodes(few) < nodes(M.stock_condition_forest(units, trees=10))
+
+
 def test_multi_brand_accuracy(spark, small_root):
     rows = P.multi_brand_classifier(spark, small_root).collect()
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
