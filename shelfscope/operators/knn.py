@@ -18,8 +18,9 @@ Per round, the exploded probe cells are broadcast only when their row count is c
 small; otherwise both sides shuffle on the cell key. Lineage is cut between rounds. Results are
 ranked by (distance, candidate id), and fanned back out to every probe at a coordinate.
 
-``count_within`` adds up grid cells that lie wholly within the radius and compares single points only in
-the cells that its edge crosses.
+``count_within`` brings the probes that reach a grid cell together with the cell's points and compares them there as
+matrices. Where columns must match, it joins on them, adds up cells that lie wholly within the radius and
+compares single points only in the cells that its edge crosses.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +41,9 @@ HAVERSINE = "haversine"
 PLANAR = "planar"
 KM_PER_DEGREE = math.pi * EARTH_RADIUS_KM / 180.0
 POLAR_MARGIN_DEG = 5.0
-CELLS_PER_RADIUS = 6
+CELLS_PER_RADIUS = 2
+#: Numbers in one block of a comparison between probes and points, so that memory stays bounded.
+BLOCK = 2_000_000
 
 
 def _distance(metric: str, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -122,9 +127,46 @@ def _meet(probes: DataFrame, cells: DataFrame, metric: str, r: float, d: float,
     return met.unionByName(broadcast_if_small(polar_rows, max_broadcast_rows).join(cells, ["kx", *match]))
 
 
+def _on_sphere(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
+    lat, lon = np.radians(latitude), np.radians(longitude)
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def _counts_in_cell(radius_km: float, per: Sequence[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For the probes and points of one cell: how many candidates with each value of ``per`` lie in reach of each probe."""
+    chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
+
+    def count(probes: pa.Table, points: pa.Table) -> pa.Table:
+        if not len(probes) or not len(points):
+            return pa.table([*probes.select(["px", "py"]).slice(0, 0).columns, *points.select(list(per)).slice(0, 0).columns, pa.array([], pa.int64())], names=["px", "py", *per, "n"])
+        value = np.zeros(len(points), dtype=np.int64)
+        for column in per:
+            codes = points.column(column).combine_chunks().dictionary_encode(null_encoding="encode")
+            value = np.unique(value * len(codes.dictionary) + codes.indices.to_numpy(), return_inverse=True)[1]
+        _, first, value = np.unique(value, return_index=True, return_inverse=True)
+        place, at = np.unique(np.stack([points.column(c).to_numpy() for c in ("cx", "cy")]), axis=1, return_inverse=True)
+        asked, there, n = _on_sphere(*[probes.column(c).to_numpy() for c in ("px", "py")]), _on_sphere(*place), points.column("n").to_numpy()
+        step = wide = max(1, BLOCK // place.shape[1])
+        parts = []
+        for v in range(0, len(first), wide):
+            mine = (value >= v) & (value < v + wide)
+            held = np.zeros((place.shape[1], min(wide, len(first) - v)))
+            np.add.at(held, (at.ravel()[mine], value[mine] - v), n[mine])
+            for i in range(0, len(probes), step):
+                away = sum((a[i : i + step, None] - b) ** 2 for a, b in zip(asked, there))
+                found = (away <= chord**2).astype(np.float64) @ held
+                row, column = np.nonzero(found)
+                kinds = points.select(list(per)).take(first[v + column])
+                near = probes.select(["px", "py"]).take(i + row)
+                parts.append(pa.table([*near.columns, *kinds.columns, pa.array(found[row, column].astype(np.int64))], names=["px", "py", *per, "n"]))
+        return pa.concat_tables(parts)
+
+    return count
+
+
 def count_within(
     probes: DataFrame, candidates: DataFrame, radius_km: float, *, match: Sequence[str] = (), per: Sequence[str] = (),
-    max_broadcast_rows: int = 2_000_000,
+    max_broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """How many candidates lie at most ``radius_km`` from each distinct probe point, on the great circle.
 
@@ -134,17 +176,26 @@ def count_within(
     Candidates at one point are added up first, so a crowded point costs one comparison.
     """
     keys = [*match, *per]
-    d, ncols = _cells(HAVERSINE, radius_km / CELLS_PER_RADIUS)
+    d, ncols = _cells(HAVERSINE, radius_km / (CELLS_PER_RADIUS if match else 1))
     kx, ky = _candidate_keys(HAVERSINE, d, ncols)
     points = (
         candidates.where(F.col("cx").isNotNull() & F.col("cy").isNotNull())
         .groupBy("cx", "cy", *keys).agg(F.count(F.lit(1)).alias("n")).withColumns({"kx": kx, "ky": ky})
     )
-    cells = points.groupBy("kx", "ky", *keys).agg(F.sum("n").alias("n"))
     asked = probes.where(F.col("px").isNotNull() & F.col("py").isNotNull()).select("px", "py", *match).distinct()
+    reached = radius_km * 1.000001
+    if not match:
+        known = points.select("kx", "ky").distinct()
+        flat = _meet(asked, known, HAVERSINE, reached, d, ncols, match, max_broadcast_rows)
+        kinds = "".join(f", `{c}` {points.schema[c].dataType.simpleString()}" for c in per)
+        counted = flat.groupBy("kx", "ky").cogroup(points.groupBy("kx", "ky")).applyInArrow(
+            _counts_in_cell(radius_km, per), f"px double, py double{kinds}, n long"
+        )
+        return counted.groupBy("px", "py", *keys).agg(F.sum("n").alias("n"))
+    cells = points.groupBy("kx", "ky", *keys).agg(F.sum("n").alias("n"))
     centre = (F.least((F.col("kx") + 0.5) * d - 90.0, F.lit(90.0)), (F.col("ky") + 0.5) * d - 180.0)
     reach = 0.75 * d * KM_PER_DEGREE  # a little over half a cell's diagonal
-    met = _meet(asked, cells, HAVERSINE, radius_km * 1.000001, d, ncols, match, max_broadcast_rows).withColumn(
+    met = _meet(asked, cells, HAVERSINE, reached, d, ncols, match, max_broadcast_rows).withColumn(
         "_away", haversine_km(F.col("px"), F.col("py"), *centre)
     )
     whole = met.where(F.col("_away") <= radius_km - reach).select("px", "py", *keys, "n")
@@ -168,7 +219,7 @@ def knn(
     within: float = math.inf,
     growth: float = 8.0,
     materialize: Callable[[DataFrame], DataFrame] = cut_lineage,
-    max_broadcast_rows: int = 2_000_000,
+    max_broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """The k nearest candidates of every probe: (pid, rank, cid, distance).
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from conftest import assert_same_rows
@@ -54,3 +55,13 @@ def test_rivals_by_hand(spark):
     links = spark.createDataFrame([(1, 1), (3, 1), (3, 1), (3, 2), (3, 6), (4, 2)], "outlet_id long, brand_id long")
     gaps = {tuple(r) for r in supply.competitor_gaps(outlets, links, brands).collect()}
     assert gaps == {(7, 1, 2, "Teem", 1), (7, 2, 1, "Pepsi", 1), (7, 2, 2, "Teem", 1)}
+
+
+def test_many_probe_cells_are_not_broadcast(spark):
+    # The planner takes these few numbers for a small table, whatever they grow to.
+    probes = spark.range(2000).select((F.col("id") / 1e4).alias("px"), (F.col("id") / 1e4).alias("py"), F.lit(1).alias("owner_id"))
+    cands = probes.select(F.col("px").alias("cx"), F.col("py").alias("cy"), "owner_id")
+    for match in ([], ["owner_id"]):
+        plan = count_within(probes, cands, 2.0, match=match, max_broadcast_rows=100)._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if re.search(r"BroadcastHashJoin \[kx#\d+L, ky", line)]
+        assert not joins, joins
