@@ -18,6 +18,9 @@ from shelfscope.operators.tables import interaction_rows, label_actions, rating_
 from shelfscope.session import broadcast_if_small
 from shelfscope.sources.tables import append_new, table_exists
 
+#: Compressed size of the export files that one batch takes.
+BATCH_BYTES = 256 << 20
+
 
 def start_survey_export_stream(
     spark: SparkSession,
@@ -25,18 +28,17 @@ def start_survey_export_stream(
     sink: str,
     checkpoint: str,
     schema: T.StructType,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream export files (one whole export per file) into the long field table at ``sink``.
 
-    Banner and header lines are resolved within each batch, since a file carries its own header.
+    A batch takes as many waiting files as ``BATCH_BYTES`` hold, so a backlog of small files loads in few batches, or
+    ``files_per_batch`` where that is given. Banner and header lines are resolved within each batch, since a file carries its own header.
     Lines already present in the sink are skipped, so a batch replayed after a stop completes its files.
     """
-    lines = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
-        .parquet(source)
-    )
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    lines = spark.readStream.schema(schema).option(*limit).option("recursiveFileLookup", "true").parquet(source)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         pending = cleaning.lines_to_load(batch, spark.read.parquet(sink)) if table_exists(spark, sink) else batch
