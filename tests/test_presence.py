@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shelfscope.operators import models as M
+from shelfscope.operators.logistic import fit_logistic
 from shelfscope.operators.prep import stratified_split
 from shelfscope.sources.tables import read_table
 
@@ -18,3 +20,14 @@ def test_columns_share_one_row_per_unit_and_keep_their_splits(spark, small_root)
         own = M.unit_rows(units, column).select("sn", F.col(column).alias("label"))
         want = stratified_split(own).select("sn", "label", (F.col("split") == "test").alias("test"))
         assert sorted(listed.where(F.col("place") == i).select("sn", "label", "test").collect()) == sorted(want.collect())
+
+
+def test_fit_reaches_the_optimum(spark):
+    draw = np.random.default_rng(3)
+    x = np.round(draw.normal(size=(300, 2)), 3)
+    y = (x[:, 0] + draw.normal(size=300) > 0.5).astype(int)
+    train = spark.createDataFrame([(r.tolist(), [int(label)]) for r, label in zip(x, y)], "features array<double>, labels array<int>")
+    fit = fit_logistic(train, np.array([[True, True]]), np.array([True, True]), [0.0, 0.0])
+    z, p = (x - x.mean(axis=0)) / x.std(axis=0), fit.probabilities(x)[:, 0]
+    weight = np.where(y == 1, 150 / y.sum(), 150 / (300 - y.sum()))
+    assert np.abs(z.T @ (weight * (p - y)) + fit.coefficient[0]).max() < 1e-2 and abs((weight * (p - y)).sum()) < 1e-2
