@@ -200,7 +200,7 @@ def count_within(
     )
     whole = met.where(F.col("_away") <= radius_km - reach).select("px", "py", *keys, "n")
     edge = met.where((F.col("_away") > radius_km - reach) & (F.col("_away") <= radius_km + reach)).drop("n", "_away")
-    single = edge.join(points, ["kx", "ky", *keys]).where(
+    single = edge.join(broadcast_if_small(points, max_broadcast_rows), ["kx", "ky", *keys]).where(
         haversine_km(F.col("px"), F.col("py"), F.col("cx"), F.col("cy")) <= radius_km
     )
     return whole.unionByName(single.select("px", "py", *keys, "n")).groupBy("px", "py", *keys).agg(F.sum("n").alias("n"))
