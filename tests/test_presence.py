@@ -22,6 +22,22 @@ def test_columns_share_one_row_per_unit_and_keep_their_splits(spark, small_root)
         assert sorted(listed.where(F.col("place") == i).select("sn", "label", "test").collect()) == sorted(want.collect())
 
 
+def test_only_rows_that_share_their_sn_are_ranked(spark, small_root, monkeypatch):
+    units, ranked, cut = M.survey_rows(read_table(spark, small_root, "outlet_survey")), [], M.cut_lineage
+
+    def written(df):
+        done = cut(df)
+        if "_sn" in done.columns:
+            ranked.extend(r[0] for r in done.collect())
+        return done
+
+    monkeypatch.setattr(M, "cut_lineage", written)
+    alone = units.where("sn IS NOT NULL").dropDuplicates(["sn"])
+    again = alone.orderBy("sn").limit(3)
+    assert M.presence_rows(alone.unionByName(again), ["pepsi"]).count() == alone.where("pepsi IS NOT NULL").count()
+    assert sorted(ranked) == [r.sn for r in again.orderBy("sn").collect()]
+
+
 def test_fit_reaches_the_optimum(spark):
     draw = np.random.default_rng(3)
     x = np.round(draw.normal(size=(300, 2)), 3)
