@@ -1,7 +1,8 @@
 """Logistic regression for many yes-or-no targets at once.
 
 All targets share every pass over the rows. A pass sums each target's loss, slopes and curvature, which fit into a
-small table whatever the number of rows, and Newton's method takes the next step from them.
+small table whatever the number of rows, and Newton's method takes the next step from them. Curvature costs the most and
+changes little near the optimum, so most passes leave it out.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 MOST_STEPS = 1000
+#: A fit over all rows starts from one over about this many of them, after at most so many steps.
+START_ROWS = 40_000
+START_STEPS = 30
 #: A fit has converged when the next step would lower the loss by less than this share of it.
 PRECISE = 1e-9
 
@@ -34,6 +38,17 @@ class Logistic:
         return 1 / (1 + np.exp(-np.clip(margins, -700, 700)))
 
 
+def _matrices(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    whole = [rows.column(c) for c in ("features", "labels")]
+    flat = [(c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c).flatten() for c in whole]
+    return tuple(c.to_numpy(zero_copy_only=False).reshape(len(rows), -1) for c in flat)
+
+
+def _some(train: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """About this share of the rows."""
+    return _matrices(train.sample(share, seed=1).toArrow())
+
+
 def _sums(train: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Add up what ``measure`` gives per target. ``train`` has ``features`` and ``labels``: per target 0, 1, or -1 for a row it leaves out."""
 
@@ -41,7 +56,7 @@ def _sums(train: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarr
         found = None
         for batch in batches:
             if len(batch):
-                x, y = (batch.column(c).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1) for c in ("features", "labels"))
+                x, y = _matrices(batch)
                 found = measure(x, y) if found is None else found + measure(x, y)
         if found is not None:
             yield pa.RecordBatch.from_pydict({"target": pa.array(range(len(found)), pa.int32()), "sums": pa.array(list(found), pa.list_(pa.float64()))})
@@ -80,7 +95,7 @@ def fit_logistic(train: DataFrame, used: np.ndarray, scaled: np.ndarray, around:
     to_own[:, :width, -1] = used * (around - centre) / scale
     to_own[:, -1, -1] = 1
 
-    def slopes_at(at: np.ndarray) -> Callable:
+    def sums_at(at: np.ndarray, curved: bool) -> Callable:
         raw = np.einsum("tij,ti->tj", to_own, at)
 
         def measure(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -92,27 +107,44 @@ def fit_logistic(train: DataFrame, used: np.ndarray, scaled: np.ndarray, around:
                 margin, w = z @ raw[t], weight[t][y[:, t]]
                 p = 1 / (1 + np.exp(-np.clip(margin, -700, 700)))
                 loss = (w * (np.logaddexp(0, margin) - y[:, t] * margin)).sum()
-                sums.append(np.concatenate([[loss], z.T @ (w * (p - y[:, t])), (z.T @ (z * (w * p * (1 - p))[:, None])).ravel()]))
+                curve = (z.T @ (z * (w * p * (1 - p))[:, None])).ravel() if curved else []
+                sums.append(np.concatenate([[loss], z.T @ (w * (p - y[:, t])), curve]))
             return np.array(sums)
 
         return measure
 
     penalty = np.append(np.ones(width), 0.0)
-    best, trial = np.zeros((targets, width + 1)), np.zeros((targets, width + 1))
-    least, step, done = np.full(targets, np.inf), np.zeros((targets, width + 1)), np.zeros(targets, dtype=bool)
-    for _ in range(MOST_STEPS):
-        sums = _sums(train, slopes_at(trial))
-        for t in np.flatnonzero(~done):
-            loss = sums[t][0] + (penalty * trial[t] ** 2).sum() / 2
-            if loss > least[t] * (1 + 1e-12):
-                step[t] /= 2  # too far: the loss has grown
-            else:
-                slope = to_own[t] @ sums[t][1 : width + 2] + penalty * trial[t]
-                curve = to_own[t] @ sums[t][width + 2 :].reshape(width + 1, -1) @ to_own[t].T + np.diag(penalty + 1e-12)
-                best[t], least[t], step[t] = trial[t], loss, -np.linalg.solve(curve, slope)
-                done[t] = -slope @ step[t] / 2 < PRECISE * max(loss, 1.0)
-            trial[t] = best[t] if done[t] else best[t] + step[t]
-            done[t] |= np.abs(step[t]).max() < 1e-12
-        if done.all():
-            break
+
+    def descend(add_up: Callable[[Callable], np.ndarray], start: np.ndarray, steps: int) -> np.ndarray:
+        """Newton's method from ``start``; a curvature is kept for as long as it brings each target nearer at a good rate."""
+        best, trial, step, curve = start.copy(), start.copy(), np.zeros_like(start), np.zeros_like(to_own)
+        least, left, done, curved = np.full(targets, np.inf), np.full(targets, np.inf), np.zeros(targets, dtype=bool), True
+        for _ in range(steps):
+            sums, slow = add_up(sums_at(trial, curved)), False
+            for t in np.flatnonzero(~done):
+                loss = sums[t][0] + (penalty * trial[t] ** 2).sum() / 2
+                if loss > least[t] * (1 + 1e-12):
+                    step[t] /= 2  # too far: the loss has grown
+                    slow = True
+                else:
+                    slope = to_own[t] @ sums[t][1 : width + 2] + penalty * trial[t]
+                    if curved:
+                        curve[t] = to_own[t] @ sums[t][width + 2 :].reshape(width + 1, -1) @ to_own[t].T + np.diag(penalty + 1e-12)
+                    best[t], least[t], step[t] = trial[t], loss, -np.linalg.solve(curve[t], slope)
+                    gain = -slope @ step[t] / 2
+                    done[t] = gain < PRECISE * max(loss, 1.0)
+                    slow |= not done[t] and gain > left[t] / 10
+                    left[t] = gain
+                trial[t] = best[t] if done[t] else best[t] + step[t]
+                done[t] |= np.abs(step[t]).max() < 1e-12
+            if done.all():
+                break
+            curved = slow
+        return best
+
+    # A few rows lead near the optimum, so that few passes over all rows are left.
+    x, y = _some(train, min(1.0, START_ROWS / max(n.max(), 1)))
+    share = len(x) / max(n.max(), 1)
+    near = descend(lambda measure: measure(x, y) / share, np.zeros((targets, width + 1)), START_STEPS)
+    best = descend(lambda measure: _sums(train, measure), near, MOST_STEPS)
     return Logistic(centre, scale, best[:, :-1] * used, best[:, -1])

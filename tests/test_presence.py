@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from shelfscope.operators import logistic
 from shelfscope.operators import models as M
 from shelfscope.operators.logistic import fit_logistic
 from shelfscope.operators.prep import stratified_split
@@ -38,6 +39,16 @@ def test_only_rows_that_share_their_sn_are_ranked(spark, small_root, monkeypatch
     assert sorted(ranked) == [r.sn for r in again.orderBy("sn").collect()]
 
 
+def test_few_passes_read_all_rows(spark, monkeypatch):
+    passes, sums = [], logistic._sums
+    monkeypatch.setattr(logistic, "_sums", lambda *a: passes.append(1) or sums(*a))
+    draw = np.random.default_rng(5)
+    x = np.round(draw.normal(size=(400, 2)), 3)
+    rows = [(r.tolist(), [int(r[0] + noise > 0)]) for r, noise in zip(x, draw.normal(size=400) / 5)]
+    fit_logistic(spark.createDataFrame(rows, "features array<double>, labels array<int>"), np.array([[True, True]]), np.array([True, True]), [0.0, 0.0])
+    assert len(passes) <= 4
+
+
 def test_fit_reaches_the_optimum(spark):
     draw = np.random.default_rng(3)
     x = np.round(draw.normal(size=(300, 2)), 3)
