@@ -19,7 +19,7 @@ MOST_STEPS = 1000
 START_ROWS = 40_000
 START_STEPS = 30
 #: A fit has converged when the next step would lower the loss by less than this share of it.
-PRECISE = 1e-9
+PRECISE = 1e-12
 
 
 @dataclass
