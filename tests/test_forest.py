@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
-from shelfscope.operators.forest import Forest, grow_tree
+from shelfscope.operators.forest import Forest, _flag_purity, _purity, grow_tree
 
 
 @pytest.mark.parametrize("classes", [3, 0])
@@ -22,6 +22,19 @@ def test_tree_separates_all_rows(classes):
     assert (tree["value"][node] == y).all()
 
 
+def test_flags_need_no_order():
+    """A split by a flag is as pure as one found by sorting each node's rows; a flag that all rows of a node share splits nothing."""
+    draw = np.random.default_rng(3)
+    node, y, w, flag = np.sort(draw.integers(0, 5, 400)), draw.integers(0, 3, 400), draw.random(400) + 0.1, draw.random(400) < 0.4
+    flag[node == 2] = True
+    sums = np.bincount(node * 3 + y, weights=w, minlength=15).reshape(5, 3)
+    order = np.lexsort((flag, node))
+    behind = np.flatnonzero((node[order][1:] == node[order][:-1]) & (flag[order][1:] != flag[order][:-1]))
+    found = _flag_purity(node, y, w, flag, sums)
+    assert found[2] == -1
+    np.testing.assert_allclose(np.delete(found, 2), _purity(node[order], y[order], w[order], 3)[behind])
+
+
 @pytest.mark.parametrize("classes", [True, False])
 def test_forest_learns_and_is_stored(spark, tmp_path, classes):
     rows = [(float(i % 17), float(i % 2), float(i % 17 > 8)) for i in range(600)]
