@@ -6,6 +6,10 @@ every probe is joined to the cells that cover a disc of radius ``r`` around it.
 cells is not enough: a closer one could sit just outside them). Unsettled probes retry with a
 larger radius and coarser cells until the radius covers every candidate, so the answer is exact.
 
+Most probes never get that far. Tiles that hold about equally many points each, however dense they lie, first bring
+every probe together with the candidates of its own tile, and a probe whose k-th nearest one there is nearer than the
+tile's edge is settled. So it travels once, and only probes near an edge are sent to several cells.
+
 Skew is handled before any join:
 
 * probes are reduced to their distinct coordinates (many users share one home point), and
@@ -16,7 +20,7 @@ Skew is handled before any join:
 
 Per round, the exploded probe cells are broadcast only when their row count is checked to be
 small; otherwise both sides shuffle on the cell key. Lineage is cut between rounds. Results are
-ranked by (distance, candidate id), and fanned back out to every probe at a coordinate.
+ranked by (distance, candidate id), kept as one row per coordinate and fanned back out to every probe there.
 
 ``count_within`` brings the probes that reach a grid cell together with the cell's points and compares them there as
 matrices. Where columns must match, it joins on them, adds up cells that lie wholly within the radius and
@@ -27,6 +31,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +50,8 @@ POLAR_MARGIN_DEG = 5.0
 CELLS_PER_RADIUS = 2
 #: Numbers in one block of a comparison between probes and points, so that memory stays bounded.
 BLOCK = 2_000_000
+#: Probes and candidates in one tile, about.
+TILE_POINTS = 4_000
 
 
 def _distance(metric: str, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -132,6 +140,79 @@ def _on_sphere(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
     return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
 
+@dataclass(frozen=True)
+class Tiles:
+    """Rectangles with about equally many points: slices by x (``x`` has their inner bounds), each cut by y (a row of ``y``)."""
+
+    x: np.ndarray
+    y: np.ndarray
+
+    def column(self, x: str, y: Column | str) -> Column:
+        @F.arrow_udf("long")
+        def tile(x: pa.Array, y: pa.Array) -> pa.Array:
+            of = np.searchsorted(self.x, x.to_numpy(zero_copy_only=False), side="right")
+            return pa.array(of * (self.y.shape[1] + 1) + (self.y[of] <= y.to_numpy(zero_copy_only=False)[:, None]).sum(axis=1))
+
+        return tile(x, y)
+
+    def room(self, tile: int, metric: str, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """How far each point of a tile is from the nearest place outside it, at least."""
+        if not self.x.size:
+            return np.full(len(x), np.inf)
+        i, j = divmod(tile, self.y.shape[1] + 1)
+        end = 180.0 if metric == HAVERSINE else np.inf  # beyond 180 degrees the map goes on at the other end
+        (x0, x1), (y0, y1) = np.array([-np.inf, *self.x, np.inf])[i : i + 2], np.array([-end, *self.y[i], end])[j : j + 2]
+        across, along = np.minimum(x - x0, x1 - x), np.stack([y - y0, y1 - y])
+        if metric == HAVERSINE:
+            along = EARTH_RADIUS_KM * np.arcsin(np.clip(np.cos(np.radians(x)) * np.sin(np.radians(along)), -1, 1))
+            across = across * KM_PER_DEGREE
+        return np.minimum(across, along.min(axis=0))
+
+
+def _tiles(points: DataFrame, n: int) -> Tiles:
+    """Tiles for ``n`` points with ``x`` and ``y``."""
+    slices = math.ceil(math.sqrt(n / TILE_POINTS))
+    if slices < 2:
+        return Tiles(np.empty(0), np.empty((1, 0)))
+    cuts = [i / slices for i in range(1, slices)]
+    x = np.array(points.agg(F.percentile_approx("x", cuts)).first()[0])
+    slice_of = Tiles(x, np.empty((slices, 0))).column("x", "y")
+    found = points.groupBy(slice_of.alias("slice")).agg(F.percentile_approx("y", cuts).alias("y")).collect()
+    y = np.full((slices, slices - 1), np.inf)
+    for row in found:
+        y[row["slice"]] = row["y"]
+    return Tiles(x, y)
+
+
+def _nearest_in_tile(tiles: Tiles, metric: str, need: int, within: float) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """For the probes and candidates of one tile: the ``need`` nearest ones of each probe and any that tie, if none outside can be nearer."""
+    to_km = lambda chord: 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / 2, 1))
+    to_chord = lambda km: 2 * np.sin(np.minimum(km / EARTH_RADIUS_KM, math.pi) / 2)
+
+    def find(key: tuple, probes: pa.Table, points: pa.Table) -> pa.Table:
+        px, py = (probes.column(c).to_numpy() for c in ("px", "py"))
+        cx, cy = (points.column(c).to_numpy() for c in ("cx", "cy"))
+        asked, there = (_on_sphere(px, py), _on_sphere(cx, cy)) if metric == HAVERSINE else ((px, py), (cx, cy))
+        room, settled, sizes, places = tiles.room(key[0].as_py(), metric, px, py), np.zeros(len(px), dtype=bool), np.zeros(len(px), dtype=np.int32), []
+        step = max(1, BLOCK // max(len(cx), 1))
+        for i in range(0, len(px), step):
+            away = sum((a[i : i + step, None] - b) ** 2 for a, b in zip(asked, there))
+            far = np.sqrt(np.partition(away, need - 1, axis=1)[:, need - 1]) if len(cx) >= need else np.full(len(away), np.inf)
+            reach = np.minimum(to_km(far) if metric == HAVERSINE else far, within)
+            done = room[i : i + step] > reach * (1 + 1e-9)
+            most = (to_chord(reach) if metric == HAVERSINE else reach) * (1 + 1e-9) + 1e-12
+            row, place = np.nonzero((away <= most[:, None] ** 2) & done[:, None])
+            settled[i : i + step], sizes[i : i + step] = done, np.bincount(row, minlength=len(away))
+            places.append(place)
+        near = points.select(["cid", "cx", "cy"]).take(np.concatenate([np.empty(0, dtype=np.int64), *places])).combine_chunks()
+        fields = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in near.columns]
+        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+        lists = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, names=["cid", "cx", "cy"]))
+        return pa.table({"px": px, "py": py, "settled": settled, "near": lists})
+
+    return find
+
+
 def _counts_in_cell(radius_km: float, per: Sequence[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """For the probes and points of one cell: how many candidates with each value of ``per`` lie in reach of each probe."""
     chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
@@ -246,7 +327,7 @@ def knn(
         F.max("cy").alias("y1"),
         F.percentile_approx("cx", [0.01, 0.99], 1000).alias("qx"), F.percentile_approx("cy", [0.01, 0.99], 1000).alias("qy"),
     ).first()
-    pstats = points.agg(F.min("px").alias("x0"), F.max("px").alias("x1"), F.min("py").alias("y0"), F.max("py").alias("y1")).first()
+    pstats = points.agg(F.count(F.lit(1)).alias("n"), F.min("px").alias("x0"), F.max("px").alias("x1"), F.min("py").alias("y0"), F.max("py").alias("y1")).first()
     empty = probes.sparkSession.createDataFrame([], "pid long, rank int, cid long, distance double")
     if not stats["n"] or pstats["x0"] is None:
         return empty.select(F.col("pid").cast(probes.schema["pid"].dataType), "rank",
@@ -273,8 +354,22 @@ def knn(
     r = min(max(1.5 * math.sqrt(need * h * w / (math.pi * 0.98 * stats["n"])), floor_r), r_all)
 
     settled_parts: list[DataFrame] = []
-    pending = points
-    while True:
+    pending, near = points, None
+    if not match:
+        turned = lambda y: F.when(F.abs(y) > 180, F.pmod(F.col(y) + 180, F.lit(360.0)) - 180).otherwise(F.col(y)) if metric == HAVERSINE else F.col(y)
+        both = points.select(F.col("px").alias("x"), turned("py").alias("y")).unionByName(cands.select(F.col("cx").alias("x"), turned("cy").alias("y")))
+        tiles = _tiles(both, pstats["n"] + stats["n"])
+        found = f"px double, py double, settled boolean, near array<struct<cid: {cands.schema['cid'].dataType.simpleString()}, cx: double, cy: double>>"
+        met = points.groupBy(tiles.column("px", turned("py")).alias("tile")).cogroup(cands.groupBy(tiles.column("cx", turned("cy")).alias("tile")))
+        away = lambda c: _distance(metric, F.col("px"), F.col("py"), c["cx"], c["cy"])
+        ranked = F.sort_array(F.transform("near", lambda c: F.struct(away(c).alias("distance"), c["cid"].alias("cid"))))
+        if within < math.inf:
+            ranked = F.filter(ranked, lambda c: c["distance"] <= within)
+        searched = materialize(met.applyInArrow(_nearest_in_tile(tiles, metric, need, within), found).withColumn("near", F.slice(ranked, 1, need)))
+        near = searched.where("settled").select("px", "py", "near")
+        pending = searched.where("NOT settled").select("px", "py")
+    searching = near is None or not pending.isEmpty()
+    while searching:
         last = r >= r_all
         d, ncols = _cells(metric, r)
         kx, ky = _candidate_keys(metric, d, ncols)
@@ -300,14 +395,12 @@ def knn(
         # No candidate lies nearer than the gap to the candidates' box, so skip straight to it.
         r = min(max(r * growth, gap * 1.000001), r_all)
 
-    settled = settled_parts[0]
-    for part in settled_parts[1:]:
-        settled = settled.unionByName(part)
-    fanned = probes.join(broadcast_if_small(settled, max_broadcast_rows), ["px", "py", *match])
-    if exclude_self:
-        fanned = fanned.where(F.col("cid") != F.col("pid"))
-        fanned = fanned.withColumn("rank", F.row_number().over(Window.partitionBy("pid").orderBy("rank"))).where(
-            F.col("rank") <= k
-        )
-    return fanned.select("pid", F.col("rank").cast("int").alias("rank"), "cid", "distance")
+    if settled_parts:
+        rest = reduce(DataFrame.unionByName, settled_parts).groupBy("px", "py", *match)
+        rest = rest.agg(F.sort_array(F.collect_list(F.struct("distance", "cid"))).alias("near"))
+        near = near.unionByName(rest) if near else rest
+    fanned = probes.join(broadcast_if_small(near, max_broadcast_rows // keep), ["px", "py", *match])
+    others = F.filter("near", lambda c: c["cid"] != F.col("pid")) if exclude_self else F.col("near")
+    ranks = fanned.select("pid", F.posexplode(F.slice(others, 1, k)).alias("place", "found"))
+    return ranks.select("pid", (F.col("place") + 1).cast("int").alias("rank"), "found.cid", "found.distance")
 

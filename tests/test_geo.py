@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.geo import haversine_km
 from shelfscope.operators import geo
+from shelfscope.operators import knn as grid
 from shelfscope.operators.knn import HAVERSINE, PLANAR, _distance, knn
 from shelfscope.plans import geo as G
 
@@ -66,6 +67,18 @@ def test_grid_knn_equals_all_pairs(spark, metric):
     assert _rows(got) == _rows(want)
 
 
+@pytest.mark.parametrize("metric", [PLANAR, HAVERSINE])
+def test_search_in_tiles_is_exact_at_their_edges(spark, metric, monkeypatch):
+    """Tiles of about 40 points, dense and sparse, up to the poles and across 180 degrees."""
+    monkeypatch.setattr(grid, "TILE_POINTS", 40)
+    rnd = random.Random(5)
+    places = [(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(250)] + [(rnd.gauss(6, 0.1), rnd.gauss(179.95, 0.1)) for _ in range(250)]
+    cands = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "cid long, cx double, cy double")
+    probes = cands.select(F.col("cid").alias("pid"), F.col("cx").alias("px"), F.col("cy").alias("py"))
+    got = knn(probes, cands, 3, metric=metric, exclude_self=True)
+    assert _rows(got) == _rows(all_pairs_knn(probes, cands, 3, metric, exclude_self=True))
+
+
 def test_grid_knn_self_join_excludes_self(spark):
     pts = _points(spark, 250, 3)
     probes = pts.select(F.col("cid").alias("pid"), F.col("cx").alias("px"), F.col("cy").alias("py"))
