@@ -39,6 +39,16 @@ def test_only_rows_that_share_their_sn_are_ranked(spark, small_root, monkeypatch
     assert sorted(ranked) == [r.sn for r in again.orderBy("sn").collect()]
 
 
+def test_many_repeated_numbers_give_the_same_rows(spark, small_root, monkeypatch):
+    units = M.survey_rows(read_table(spark, small_root, "outlet_survey"))
+    units, found = units.unionByName(units.limit(50)), []
+    for most in (M.SHARED_NUMBERS, 1):
+        monkeypatch.setattr(M, "SHARED_NUMBERS", most)
+        rows, known = M.split_flags(units, ["pepsi"])
+        found.append((sorted(map(str, rows.collect())), known))
+    assert found[0] == found[1]
+
+
 def test_few_passes_read_all_rows(spark, monkeypatch):
     passes, sums = [], logistic._sums
     monkeypatch.setattr(logistic, "_sums", lambda *a: passes.append(1) or sums(*a))
