@@ -354,7 +354,7 @@ def knn(
     r = min(max(1.5 * math.sqrt(need * h * w / (math.pi * 0.98 * stats["n"])), floor_r), r_all)
 
     settled_parts: list[DataFrame] = []
-    pending, near = points, None
+    pending = points
     if not match:
         turned = lambda y: F.when(F.abs(y) > 180, F.pmod(F.col(y) + 180, F.lit(360.0)) - 180).otherwise(F.col(y)) if metric == HAVERSINE else F.col(y)
         both = points.select(F.col("px").alias("x"), turned("py").alias("y")).unionByName(cands.select(F.col("cx").alias("x"), turned("cy").alias("y")))
@@ -366,9 +366,9 @@ def knn(
         if within < math.inf:
             ranked = F.filter(ranked, lambda c: c["distance"] <= within)
         searched = materialize(met.applyInArrow(_nearest_in_tile(tiles, metric, need, within), found).withColumn("near", F.slice(ranked, 1, need)))
-        near = searched.where("settled").select("px", "py", "near")
+        settled_parts.append(searched.where("settled").select("px", "py", "near"))
         pending = searched.where("NOT settled").select("px", "py")
-    searching = near is None or not pending.isEmpty()
+    searching = not settled_parts or not pending.isEmpty()
     while searching:
         last = r >= r_all
         d, ncols = _cells(metric, r)
@@ -381,24 +381,20 @@ def knn(
             pairs = pairs.where(F.col("distance") <= min(r, within))
         order = Window.partitionBy("px", "py", *match).orderBy("distance", "cid")
         ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= need)
-        ranked = ranked.withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("px", "py", *match)))
-        ranked = materialize(ranked)
-        done = ranked.where(F.col("found") >= need).drop("found") if not last else ranked.drop("found")
+        found = materialize(ranked.groupBy("px", "py", *match).agg(F.sort_array(F.collect_list(F.struct("distance", "cid"))).alias("near")))
+        done = found if last else found.where(F.size("near") >= need)
         settled_parts.append(done)
         if last:
             break
-        # Both inputs are already written tables, so the pending set needs no lineage cut of its own.
-        pending = pending.join(done, ["px", "py", *match], "left_anti")
+        # The next round reads the pending set several times, and it is much smaller than what it is made from.
+        pending = materialize(pending.join(done, ["px", "py", *match], "left_anti"))
         gap = pending.agg(F.min(_gap_to_box(metric, stats)).alias("g")).first()["g"]
         if gap is None:
             break
         # No candidate lies nearer than the gap to the candidates' box, so skip straight to it.
         r = min(max(r * growth, gap * 1.000001), r_all)
 
-    if settled_parts:
-        rest = reduce(DataFrame.unionByName, settled_parts).groupBy("px", "py", *match)
-        rest = rest.agg(F.sort_array(F.collect_list(F.struct("distance", "cid"))).alias("near"))
-        near = near.unionByName(rest) if near else rest
+    near = reduce(DataFrame.unionByName, settled_parts)
     fanned = probes.join(broadcast_if_small(near, max_broadcast_rows // keep), ["px", "py", *match])
     others = F.filter("near", lambda c: c["cid"] != F.col("pid")) if exclude_self else F.col("near")
     ranks = fanned.select("pid", F.posexplode(F.slice(others, 1, k)).alias("place", "found"))

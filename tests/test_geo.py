@@ -79,6 +79,21 @@ def test_search_in_tiles_is_exact_at_their_edges(spark, metric, monkeypatch):
     assert _rows(got) == _rows(all_pairs_knn(probes, cands, 3, metric, exclude_self=True))
 
 
+def test_later_rounds_read_the_pending_probes_from_a_table(spark, monkeypatch):
+    """Probes ever farther out, some repeated or without coordinates, need several rounds; none repeats the joins of earlier ones."""
+    plans, meet = [], grid._meet
+    monkeypatch.setattr(grid, "TILE_POINTS", 40)
+    monkeypatch.setattr(grid, "_meet", lambda pending, *a: plans.append(pending._jdf.queryExecution().optimizedPlan().toString()) or meet(pending, *a))
+    cands = _points(spark, 300, 7)
+    far = [(i, 4.0**i, 0.0) for i in range(8)]
+    probes = spark.createDataFrame([*far, *far[:2], (8, None, 0.0), (None, 2.0, 2.0)], "pid long, px double, py double")
+    got = knn(probes, cands, 3, metric=PLANAR).collect()
+    assert len(plans) > 2 and not any("Join" in p for p in plans)
+    assert len(got) == 3 * 11
+    one_each = probes.where("pid IS NOT NULL").distinct()
+    assert sorted({(r.pid, r.rank, r.cid, round(r.distance, 9)) for r in got if r.pid is not None}) == _rows(all_pairs_knn(one_each, cands, 3, PLANAR))
+
+
 def test_grid_knn_self_join_excludes_self(spark):
     pts = _points(spark, 250, 3)
     probes = pts.select(F.col("cid").alias("pid"), F.col("cx").alias("px"), F.col("cy").alias("py"))
