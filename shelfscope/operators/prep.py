Stratified split: rank units once, and shuffle only ids and labels

Symptom: balanced_weights shuffled 275 MB for a survey of 20 MB.
Evidence: the split worked out all units three times (bucket sizes twice, then ranks), each time with 35 feature columns that it never reads, and sent a 32-letter hash along with every unit.
Fix: ranked units and bucket sizes are written once and read from there; a unit's label is an aggregate of its own, so unread features drop out; hashes are computed after the shuffle, which keeps its partition count so that tasks don't grow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 629 -> 407 s, shuffle 2.74 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.07 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 336 -> 101 MB; at 6 GB of input CPU 2393 -> 798 s, shuffle 16.47 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 0.43 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 872 -> 503 MB; with hot keys, at 1 GB of input CPU 752 -> 335 s, shuffle 2.74 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.07 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 336 -> 101 MB.

@@ -2,7 +2,7 @@
 
 The split is reproducible and independent of partitioning: units are ordered inside their class
 by an MD5 hash of ``seed:id``. To avoid ranking a whole class in one task, units are ranked
-within (class, first two hex digits of the hash) buckets and the bucket sizes, a small table,
+within (class, first three hex digits of the hash) buckets and the bucket sizes, a small table,
 give each bucket's offset; a unit's position is its bucket offset plus its rank in the bucket.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.constants import FLAG_COLUMNS
 from shelfscope.operators.features import with_assortment, with_features
-from shelfscope.session import broadcast_if_small
+from shelfscope.session import broadcast_if_small, cut_lineage
 
 DERIVED = ["num_brands_present", "num_package_types", "num_display_methods", "is_multiple_brands", "brand_variety_code"]
 NUMERIC_BASE = ["latitude", "longitude"]
@@ -106,10 +106,14 @@ def stratified_split(
     Within each class, units ordered by (md5(seed:id), id): the first floor(test_share * n + 0.5)
     are test, the rest train with fold = position among training units mod ``folds``.
     """
-    h = units.select(F.col(id_col), F.col(class_col), _hash(seed, id_col).alias("_h")).withColumn("_b", F.substring("_h", 1, 2))
+    bucket = F.substring(_hash(seed, id_col), 1, 3)
+    # Units travel to their bucket without the hash, which is longer than they are. The number of partitions is given, as adaptive
+    # execution would go by the size without it and put too many units into one task.
+    parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = units.select(id_col, class_col).repartition(parts, bucket).withColumns({"_b": bucket, "_h": _hash(seed, id_col)})
     in_bucket = Window.partitionBy(class_col, "_b").orderBy("_h", id_col)
-    ranked = h.withColumn("_r", F.row_number().over(in_bucket) - 1)
-    sizes = ranked.groupBy(class_col, "_b").agg(F.count(F.lit(1)).alias("_size"))
+    ranked = cut_lineage(dealt.withColumn("_r", F.row_number().over(in_bucket) - 1).drop("_h"))
+    sizes = cut_lineage(ranked.groupBy(class_col, "_b").agg(F.count(F.lit(1)).alias("_size")))
     before = Window.partitionBy(class_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumns(
         {
@@ -163,11 +167,14 @@ def last_test_units(units: DataFrame, class_cols: Sequence[str], id_col: str = "
 
 
 def stock_units(survey: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per sn with a stock condition: its smallest condition as ``label`` and that row's features."""
+    """One row per sn with a stock condition: its smallest condition as ``label`` and that row's features.
+
+    The label is an aggregate of its own, so the features are neither derived nor shuffled where only labels are read.
+    """
     df = with_features(survey).where(F.col("stock_condition").isNotNull())
-    cols = ["stock_condition", *NUMERIC_BASE, "type_of_outlet", *FLAG_COLUMNS, *DERIVED, "dominant_brand", "footfall_score", *extra]
-    first = df.groupBy("sn").agg(F.min(F.struct(*cols)).alias("u"))
-    return first.select("sn", "u.*").withColumnRenamed("stock_condition", "label")
+    cols = [*NUMERIC_BASE, "type_of_outlet", *FLAG_COLUMNS, *DERIVED, "dominant_brand", "footfall_score", *extra]
+    first = df.groupBy("sn").agg(F.min("stock_condition").alias("label"), F.min(F.struct("stock_condition", *cols)).alias("u"))
+    return first.select("sn", "label", *[f"u.{c}" for c in cols])
 
 
 def stock_split(survey: DataFrame, seed: int = 42) -> DataFrame:

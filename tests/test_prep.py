@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
+
 import pytest
 from conftest import assert_same_rows
 from pyspark.sql import functions as F
@@ -42,6 +45,27 @@ def test_single_unit_class_trains(spark):
     assert got[1] == "train" and sum(v == "test" for v in got.values()) == 1
 
 
+def test_split_keeps_repeated_and_missing_ids_in_their_places(spark):
+    """Repeated ids take one place each; a missing id takes the first place of its class without a row, and a missing class has no rows."""
+    rows = [(i % 30, "x") for i in range(50)] + [(i, "y") for i in range(21)] + [(None, "y"), (None, None), (7, None)]
+    order = lambda r: ("", 0) if r[0] is None else (hashlib.md5(f"42:{r[0]}".encode()).hexdigest(), r[0])
+    want = []
+    for label in ("x", "y"):
+        units = sorted((r for r in rows if r[1] == label), key=order)
+        n_test = math.floor(len(units) * 0.25 + 0.5)
+        want += [(*r, "test", None) if k < n_test else (*r, "train", (k - n_test) % 3) for k, r in enumerate(units) if r[0] is not None]
+    got = prep.stratified_split(spark.createDataFrame(rows, "sn long, label string")).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+    assert prep.stratified_split(spark.createDataFrame([], "sn long, label string")).count() == 0
+
+
+def test_split_reads_the_survey_once_and_only_for_labels(spark, root):
+    survey = spark.read.parquet(f"{root}/outlet_survey.parquet")
+    assert not any("outlet_survey" in f for f in prep.stock_split(survey).inputFiles())
+    labels = prep.stock_units(survey).select("sn", "label")
+    assert "struct" not in labels._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_weighted_totals_are_equal(spark, root):
     rows = P.balanced_weights(spark, root).collect()
     totals = {round(r.n_train * r.weight, 6) for r in rows}
