Regression report: read predictions once, and shuffle only scores

Symptom: regression_report shuffled 219 MB for a survey of 20 MB (349 MB before the split ranked its units once).
Evidence: each pass over the predictions shuffled 35 feature columns per outlet to find its smallest score, and the report made two passes, the first one only for the mean.
Fix: an outlet's score is an aggregate of its own, so unread features drop out; the report takes the deviations from the mean in the same pass as the errors, and gives no R-squared for equal scores by comparing them, not by a rounded sum.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 423 s, shuffle 3.46 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.33 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 3119 -> 1120 s, shuffle 20.89 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 2.28 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 668 -> 424 s, shuffle 3.46 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.33 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -250,18 +250,14 @@ def classification_report(pred: DataFrame, label: str = "label", prediction: str
 
 def regression_report(pred: DataFrame, actual: str = "actual", prediction: str = "prediction") -> DataFrame:
     """n_test, R-squared (null when the test scores are constant) and mean absolute error."""
-    m = pred.agg(F.avg(actual).alias("mean")).first()["mean"]
-    agg = pred.agg(
+    # Summed deviations from the mean, without a pass of their own for it; rounding must not make those of equal scores differ from 0.
+    sst = F.when(F.min(actual) != F.max(actual), F.var_pop(actual) * F.count(actual))
+    sse = F.sum(F.pow(F.col(actual) - F.col(prediction), 2))
+    return pred.agg(
         F.count(F.lit(1)).alias("n_test"),
-        F.sum(F.pow(F.col(actual) - F.col(prediction), 2)).alias("sse"),
-        F.sum(F.pow(F.col(actual) - F.lit(m if m is not None else 0.0), 2)).alias("sst"),
+        (1 - F.try_divide(sse, sst)).alias("r2"),
         F.avg(F.abs(F.col(actual) - F.col(prediction))).alias("mae"),
     )
-    return agg.select(
-        F.col("n_test").cast("bigint"),
-        (1 - F.try_divide(F.col("sse"), F.when(F.col("sst") != 0, F.col("sst")))).alias("r2"),
-        "mae",
-    )
 
 
 def stand_in_stock_predictions(survey: DataFrame) -> DataFrame:
@@ -284,10 +280,14 @@ def stand_in_stock_predictions(survey: DataFrame) -> DataFrame:
 
 
 def footfall_units(survey: DataFrame) -> DataFrame:
-    """One row per sn with its smallest footfall score and that row's features."""
+    """One row per sn with its smallest footfall score, where a missing score comes first, and that row's features.
+
+    The score is an aggregate of its own, so the features are not shuffled where only scores are read.
+    """
     df = with_features(survey)
-    cols = ["footfall_score", *NUMERIC_BASE, "type_of_outlet", *FLAG_COLUMNS, *DERIVED, "stock_condition"]
-    return df.groupBy("sn").agg(F.min(F.struct(*cols)).alias("u")).select("sn", "u.*")
+    cols = [*NUMERIC_BASE, "type_of_outlet", *FLAG_COLUMNS, *DERIVED, "stock_condition"]
+    first = df.groupBy("sn").agg(F.min(F.struct("footfall_score")).alias("s"), F.min(F.struct("footfall_score", *cols)).alias("u"))
+    return first.select("sn", "s.footfall_score", *[f"u.{c}" for c in cols])
 
 
 def plain_split(units: DataFrame, id_col: str = "sn", seed: int = 42, test_share: float = 0.25) -> DataFrame:

@@ -79,3 +79,29 @@ def test_report_zero_division(spark):
     only = spark.createDataFrame([("a", "c")], "label string, prediction string")
     got = {r.name: r for r in prep.classification_report(only).collect()}
     assert got["c"].precision == 0.0 and got["c"].support == 0
+
+
+def test_regression_report_reads_predictions_once(spark):
+    """Nothing is read before the report itself is, and equal scores give no R-squared, however they are spread."""
+    unread = spark.range(3).select(F.raise_error(F.lit("read")).cast("double").alias("actual"), F.lit(1.0).alias("prediction"))
+    assert prep.regression_report(unread).columns == ["n_test", "r2", "mae"]
+    equal = spark.range(0, 147, 1, 3).select(F.lit(5.1).alias("actual"), F.lit(4.1).alias("prediction"))
+    (row,) = prep.regression_report(equal).collect()
+    assert row.n_test == 147 and row.r2 is None and abs(row.mae - 1) < 1e-9
+    some = spark.createDataFrame([(1.0, 2.0), (3.0, 2.0), (5.0, 5.0), (None, 1.0)], "actual double, prediction double")
+    (row,) = prep.regression_report(some).collect()
+    assert row.n_test == 4 and abs(row.r2 - 0.75) < 1e-12 and abs(row.mae - 2 / 3) < 1e-12
+    (row,) = prep.regression_report(some.limit(0)).collect()
+    assert tuple(row) == (0, None, None)
+
+
+def test_footfall_scores_come_without_the_features(spark, root):
+    """A repeated outlet has its smallest score, or none where one of its rows lacks a flag."""
+    survey = spark.read.parquet(f"{root}/outlet_survey.parquet")
+    scores = prep.footfall_units(survey).select("sn", "footfall_score")
+    assert scores._jdf.queryExecution().optimizedPlan().toString().count("min(") == 1
+    one = survey.limit(1).withColumns({"sn": F.lit(1), "coca_cola": F.lit(1)})
+    fewer, unknown = one.withColumn("coca_cola", F.lit(0)), one.withColumn("coca_cola", F.lit(None).cast("int"))
+    score = lambda rows: prep.footfall_units(rows).first().footfall_score
+    assert score(one.unionByName(fewer)) == score(one) - 1
+    assert score(one.unionByName(unknown)) is None
